@@ -8,7 +8,7 @@ from tidemark.functions.naming import (
     report_key,
 )
 from tidemark.functions.timecols import (
-    EPOCH,
+    epoch,
     col,
     epoch_micros,
     floor_micros,
@@ -19,7 +19,7 @@ from tidemark.functions.timecols import (
 )
 
 __all__ = [
-    "EPOCH",
+    "epoch",
     "col",
     "destination_name",
     "epoch_micros",

@@ -20,8 +20,9 @@ def ntz_literal(value: datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-#: 1970-01-01 00:00:00 as a TIMESTAMP_NTZ literal.
-EPOCH = ntz_literal(datetime(1970, 1, 1))
+def epoch() -> Column:
+    """1970-01-01 00:00:00 as a TIMESTAMP_NTZ literal."""
+    return ntz_literal(datetime(1970, 1, 1))
 
 MICROS_PER_MINUTE = 60_000_000
 
@@ -45,7 +46,7 @@ def width_micros(width: timedelta) -> int:
 
 def epoch_micros(time: str | Column) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ column (BIGINT)."""
-    return F.timestamp_diff("MICROSECOND", EPOCH, _as_col(time))
+    return F.timestamp_diff("MICROSECOND", epoch(), _as_col(time))
 
 
 def floor_micros(time: str | Column, width: timedelta, origin: Column | None = None) -> Column:
@@ -90,4 +91,4 @@ def to_event_time(time: str | Column) -> Column:
 
 def from_event_time(ts: str | Column) -> Column:
     """Inverse of :func:`to_event_time`: TIMESTAMP instant to UTC TIMESTAMP_NTZ."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_as_col(ts)), EPOCH)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_as_col(ts)), epoch())

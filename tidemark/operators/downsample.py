@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType
 
 from tidemark.functions.timecols import (
-    EPOCH,
+    epoch,
     col,
     floor_micros,
     retention_cutoff,
@@ -161,7 +161,7 @@ def downsample_from_first_day(
 
 def micros_to_ntz(us: Column) -> Column:
     """Microseconds since the epoch as a TIMESTAMP_NTZ."""
-    return F.timestamp_add("MICROSECOND", us, EPOCH)
+    return F.timestamp_add("MICROSECOND", us, epoch())
 
 
 def minute_maxima(

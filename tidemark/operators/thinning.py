@@ -77,7 +77,8 @@ def join_latest_times(
     ``latest`` has one row per (keys, time), so a semi-join never multiplies rows.
     """
     on = [*keys, time_col]
-    return df.join(latest.select(*[col(c) for c in on]), on=on, how="left_semi")
+    joined = df.join(latest.select(*[col(c) for c in on]), on=on, how="left_semi")
+    return joined.select(*[col(c) for c in df.columns])
 
 
 def thinning_dropped_series(

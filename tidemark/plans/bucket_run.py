@@ -106,7 +106,12 @@ class BucketRun:
     # -- journal -----------------------------------------------------------------
     def finished(self) -> dict[str, TableStatus]:
         try:
-            rows = self.spark.read.schema(STATUS_SCHEMA).json(self.journal).collect()
+            rows = (
+                self.spark.read.schema(STATUS_SCHEMA)
+                .option("recursiveFileLookup", "true")
+                .json(self.journal)
+                .collect()
+            )
         except AnalysisException:
             return {}
         return {r.measurement: TableStatus(*r) for r in rows}
