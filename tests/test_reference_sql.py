@@ -10,6 +10,7 @@ import pytest
 from tests.conftest import as_multiset, norm_rows
 from tidemark.plans import jobs
 from tidemark.plans.sql import reference_sql
+from tidemark.streaming import jobs as stream_jobs
 
 TABLES = (
     "cpu", "mem", "disk", "win_cpu", "syslog", "service_status", "kernel",
@@ -19,7 +20,11 @@ ORDERED = {"order_by_host_time": ("host", "time"), "order_by_time": ("time",), "
 
 
 def job(name: str):
-    return getattr(jobs, f"{name}_job", None) or getattr(jobs, name)
+    for module in (jobs, stream_jobs):
+        fn = getattr(module, f"{name}_job", None) or getattr(module, name, None)
+        if fn is not None:
+            return fn
+    raise KeyError(name)
 
 
 def duck(bucket_dir: str, sql: str):

@@ -85,44 +85,56 @@ class RollupStore:
         """
         on = [*keys, time_col]
         new = rows if one_per_key else one_row_per_key(rows, on)
-        new = self._partitioned(new, time_col)
-        stored = self._raw(table)
-        if stored is None:
-            new.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(self.path(table))
-            return
-        # The touched dates: one value per day the new rows span.
-        dates = [r[0] for r in new.select(PARTITION_COL).distinct().collect()]
-        if not dates:
-            return
-        old = stored.where(F.col(PARTITION_COL).isin(dates))
-        merged = old.join(new.select(*[col(c) for c in on]), on=on, how="left_anti").unionByName(
-            new, allowMissingColumns=True
-        )
-        staging = f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
-        merged.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(staging)
-        (
-            self.spark.read.parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION_COL)
-            .parquet(self.path(table))
-        )
+        self.merge(table, new.select(*[col(c) for c in on]), new, keys, time_col)
 
     def delete_keys(
         self, table: str, doomed: DataFrame, keys: Sequence[str] = ("host",), time_col: str = "time"
     ) -> None:
         """Remove the stored rows whose (keys, time) appear in ``doomed``."""
+        self.merge(table, doomed, None, keys, time_col)
+
+    def merge(
+        self,
+        table: str,
+        remove: DataFrame,
+        add: DataFrame | None,
+        keys: Sequence[str] = ("host",),
+        time_col: str = "time",
+    ) -> None:
+        """Drop stored rows whose (keys, time) occur in ``remove``, then add ``add``.
+
+        Only the dates that ``remove`` and ``add`` touch are read and rewritten.
+        """
         on = [*keys, time_col]
+        remove = self._partitioned(remove.select(*[col(c) for c in on]), time_col)
+        add_p = None if add is None else self._partitioned(add, time_col)
         stored = self._raw(table)
         if stored is None:
+            if add_p is not None:
+                add_p.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(self.path(table))
             return
-        doomed = self._partitioned(doomed.select(*[col(c) for c in on]), time_col)
-        dates = [r[0] for r in doomed.select(PARTITION_COL).distinct().collect()]
+        touched = remove.select(PARTITION_COL)
+        if add_p is not None:
+            touched = touched.union(add_p.select(PARTITION_COL))
+        # The touched dates: one value per day the change spans.
+        dates = [r[0] for r in touched.distinct().collect()]
         if not dates:
             return
-        kept = stored.where(F.col(PARTITION_COL).isin(dates)).join(doomed.drop(PARTITION_COL), on=on, how="left_anti")
+        kept = stored.where(F.col(PARTITION_COL).isin(dates)).join(
+            remove.drop(PARTITION_COL), on=on, how="left_anti"
+        )
+        merged = kept if add_p is None else kept.unionByName(add_p, allowMissingColumns=True)
+        self.swap_in(table, merged)
+
+    def swap_in(self, table: str, rows: DataFrame) -> None:
+        """Replace the date partitions present in ``rows`` (which carry ``bin_date``).
+
+        The rows are first written to a staging folder, since a table cannot be
+        read and overwritten by the same job; the staged dates then replace the
+        stored ones with a dynamic partition overwrite.
+        """
         staging = f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
-        kept.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(staging)
+        rows.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(staging)
         (
             self.spark.read.parquet(staging)
             .write.mode("overwrite")
@@ -131,6 +143,13 @@ class RollupStore:
             .parquet(self.path(table))
         )
 
+    def read_dates(self, table: str, dates: list) -> DataFrame | None:
+        """Stored rows of the given dates, with ``bin_date``; None if the table is new."""
+        stored = self._raw(table)
+        if stored is None:
+            return None
+        return stored.where(F.col(PARTITION_COL).isin(dates))
+
 
 def one_row_per_key(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """One row per key: the least of the other columns, compared as a struct.

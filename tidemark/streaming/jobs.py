@@ -1 +1,122 @@
-"""Streaming jobs, each taking (spark, bucket_dir)."""
+"""Streaming jobs, each taking ``(spark, bucket_dir)``.
+
+The bucket's ``cpu`` table is read as a stream of files (each file one or more
+micro-batches, in file order) and processed until no input is left
+(``availableNow``). State and checkpoints go to a fresh run folder below the
+shared checkpoint folder; a job started again on the same folders resumes from
+its checkpoint.
+"""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidemark.operators.schema import field_plan
+from tidemark.plans.settings import RunSettings, run_dir
+from tidemark.sinks.store import RollupStore
+from tidemark.sources.bucket import Bucket
+from tidemark.streaming.sources import measurement_stream
+from tidemark.streaming.state import StreamingRollup
+from tidemark.streaming.watermark import watermarked_rollup
+
+
+def run_streaming_rollup(
+    spark: SparkSession,
+    source_folder: str,
+    pattern: str,
+    schema,
+    work: str,
+    settings: RunSettings,
+    publish: RollupStore | None = None,
+    publish_table: str | None = None,
+    base_table: str | None = None,
+    max_files_per_trigger: int | None = 1,
+) -> StreamingRollup:
+    """Run (or resume) a streaming rollup until the source has no new files."""
+    handler = StreamingRollup(
+        RollupStore(spark, f"{work}/state"),
+        settings.now,
+        settings.retention,
+        settings.interval,
+        settings.agg,
+        settings.keys,
+        settings.time_col,
+        numeric=field_plan(schema, settings.time_col, settings.keys).numeric,
+        publish=publish,
+        publish_table=publish_table,
+        base_table=base_table,
+    )
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    stream = measurement_stream(spark, source_folder, schema, pattern, max_files_per_trigger)
+    query = (
+        stream.writeStream.foreachBatch(each_batch)
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return handler
+
+
+def _cpu_stream_setup(spark: SparkSession, bucket_dir: str, job: str):
+    s = RunSettings.from_session(spark)
+    b = Bucket(spark, bucket_dir, s.bucket)
+    schema = b.scan_measurement("cpu").schema
+    return s, b, schema, run_dir(spark, job)
+
+
+def stream_last_per_minute(spark: SparkSession, bucket_dir: str) -> DataFrame:
+    """cpu thinned as it arrives; the thinned rows after all input."""
+    s, b, schema, work = _cpu_stream_setup(spark, bucket_dir, "stream-thin")
+    handler = run_streaming_rollup(spark, b.root, "cpu.parquet", schema, work, s)
+    return handler.thinned.read().select(*schema.fieldNames())
+
+
+def stream_downsample_measurement(spark: SparkSession, bucket_dir: str) -> DataFrame:
+    """Ten-minute cpu means maintained from a stream; the complete bins after all input."""
+    s, b, schema, work = _cpu_stream_setup(spark, bucket_dir, "stream-rollup")
+    handler = run_streaming_rollup(spark, b.root, "cpu.parquet", schema, work, s)
+    fields = field_plan(schema, s.time_col, s.keys).numeric
+    return handler.bins.read(fields=fields).select(*s.keys, s.time_col, *fields)
+
+
+def stream_rollup_upsert(spark: SparkSession, bucket_dir: str) -> DataFrame:
+    """The stored cpu rollup kept current from a stream, bins upserted per batch."""
+    s, b, schema, work = _cpu_stream_setup(spark, bucket_dir, "stream-upsert")
+    table = f"cpu_{s.agg}_downsampled"
+    store = RollupStore(spark, f"{work}/store")
+    base = f"_base_{table}"
+    if b.exists(table):
+        stored = b.read(table)
+        store.replace(table, stored)
+        store.replace(base, stored)
+    run_streaming_rollup(spark, b.root, "cpu.parquet", schema, work, s, store, table, base)
+    return store.read(table)
+
+
+def stream_downsample_watermark(
+    spark: SparkSession, bucket_dir: str, delay: timedelta = timedelta(days=3)
+) -> DataFrame:
+    """Ten-minute cpu means, each bin emitted once when the watermark passes it."""
+    s, b, schema, work = _cpu_stream_setup(spark, bucket_dir, "stream-watermark")
+    stream = measurement_stream(spark, b.root, schema, "cpu.parquet", 1)
+    out = watermarked_rollup(stream, delay, s.interval, s.keys, s.time_col)
+    query = (
+        out.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", f"{work}/bins")
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(out.schema).parquet(f"{work}/bins")
