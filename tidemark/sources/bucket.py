@@ -64,7 +64,7 @@ class Bucket:
         try:
             return self.spark.read.parquet(self.path(table))
         except AnalysisException as e:
-            raise MeasurementError(table, f"cannot be read ({e.getErrorClass() or 'error'})") from e
+            raise MeasurementError(table, f"cannot be read ({e.getCondition() or 'error'})") from e
 
     def exists(self, table: str) -> bool:
         try:
