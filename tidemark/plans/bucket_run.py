@@ -23,12 +23,16 @@ key), so a table stopped part-way is simply done again.
 from __future__ import annotations
 
 import hashlib
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import astuple, dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tidemark.functions.timecols import col, retention_cutoff
 from tidemark.operators.downsample import retention_filter
 from tidemark.operators.thinning import last_per_minute
 from tidemark.plans.measurement import rollup_or_passthrough
@@ -94,7 +98,9 @@ class BucketRun:
         store: RollupStore,
         snapshot_root: str,
         settings: RunSettings,
+        parallel_tables: int = 4,
     ):
+        self.parallel_tables = parallel_tables
         self.spark = spark
         self.bucket = bucket
         self.store = store
@@ -126,35 +132,41 @@ class BucketRun:
         )
 
     # -- one table ---------------------------------------------------------------
-    def snapshot(self, table: str) -> str:
-        s = self.settings
-        df = self.bucket.scan_measurement(table, s.time_col, s.keys)
-        path = snapshot_path(self.snapshot_root, self.bucket.name, table)
-        write_snapshot(last_per_minute(df, s.keys, s.time_col), path, s.keys, s.time_col, s.compression)
-        return path
-
     def roll_up(self, table: str) -> TableStatus:
+        """Snapshot, retain, aggregate and store one table; never raises."""
         s = self.settings
         try:
-            path = self.snapshot(table)
+            df = self.bucket.scan_measurement(table, s.time_col, s.keys)
         except MeasurementError as e:
             return TableStatus(table, "failed", error=str(e))
         try:
-            snap = self.spark.read.parquet(path)
-            thinned = snap.count()
-            retained = retention_filter(snap, s.now, s.retention, s.time_col)
-            kept = retained.count()
-            if kept == 0:
-                return TableStatus(table, "empty", thinned, 0)
+            path = snapshot_path(self.snapshot_root, self.bucket.name, table)
+            # Both counts are gathered while the snapshot is written: no extra pass.
+            counts = Observation(f"snapshot-{uuid.uuid4().hex[:8]}")
+            metrics = [
+                F.count(F.lit(1)).alias("thinned"),
+                F.count(F.when(col(s.time_col) > retention_cutoff(s.now, s.retention), 1)).alias("retained"),
+            ]
+            thinned = last_per_minute(df, s.keys, s.time_col)
+            write_snapshot(thinned, path, s.keys, s.time_col, s.compression, observe=(counts, metrics))
+            got = counts.get
+            n_thinned, n_retained = int(got["thinned"]), int(got["retained"])
+            if n_retained == 0:
+                return TableStatus(table, "empty", n_thinned, 0)
+            retained = retention_filter(self.spark.read.parquet(path), s.now, s.retention, s.time_col)
             status, rows = rollup_or_passthrough(retained, s.interval, s.agg, s.keys, s.time_col)
             sent = sent_path(self.store, self.key, table)
-            rows.write.mode("overwrite").parquet(sent)
-            sent_rows = self.spark.read.parquet(sent)
-            written = sent_rows.count()
+            sent_count = Observation(f"sent-{uuid.uuid4().hex[:8]}")
+            rows.observe(sent_count, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(sent)
+            written = int(sent_count.get["n"])
             self.store.upsert(
-                destination(table, s), sent_rows, s.keys, s.time_col, one_per_key=status == "written"
+                destination(table, s),
+                self.spark.read.parquet(sent),
+                s.keys,
+                s.time_col,
+                one_per_key=status == "written",
             )
-            return TableStatus(table, status, thinned, kept, written)
+            return TableStatus(table, status, n_thinned, n_retained, written)
         except Exception as e:  # any failure of this table is recorded and the run goes on
             return TableStatus(table, "failed", error=f"{type(e).__name__}: {e}")
 
@@ -162,22 +174,26 @@ class BucketRun:
     def run(self, stop_after: int | None = None) -> DataFrame:
         """Roll up every table not yet finished; return one status row per table.
 
-        ``stop_after`` ends the call with :class:`RunStopped` once that many
-        tables were processed in it, leaving the rest to a restart.
+        Up to ``parallel_tables`` tables are rolled up at once: their Spark jobs
+        are independent and share the cluster. ``stop_after`` ends the call with
+        :class:`RunStopped` once that many tables were processed in it, leaving
+        the rest to a restart.
         """
         done = self.finished()
-        out = []
-        processed = 0
-        for table in discovered_names(self.bucket, self.settings):
-            if table in done:
-                out.append(done[table])
-                continue
-            if stop_after is not None and processed >= stop_after:
-                raise RunStopped(f"stopped after {processed} tables")
+        names = discovered_names(self.bucket, self.settings)
+        pending = [t for t in names if t not in done]
+        todo = pending if stop_after is None else pending[:stop_after]
+
+        def one(table: str) -> TableStatus:
             st = self.roll_up(table)
             self._record(st)
-            out.append(st)
-            processed += 1
+            return st
+
+        with ThreadPoolExecutor(max_workers=max(1, self.parallel_tables)) as pool:
+            results = dict(zip(todo, pool.map(one, todo)))
+        if len(todo) < len(pending):
+            raise RunStopped(f"stopped after {len(todo)} tables")
+        out = [done.get(t) or results[t] for t in names]
         return self.spark.createDataFrame([astuple(st) for st in out], STATUS_SCHEMA)
 
     def reports(self) -> DataFrame | None:

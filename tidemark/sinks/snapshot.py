@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.naming import render_markdown, report_key
@@ -21,14 +21,20 @@ def write_snapshot(
     keys: Sequence[str] = ("host",),
     time_col: str = "time",
     compression: str = "gzip",
+    observe: tuple[Observation, list[Column]] | None = None,
 ) -> DataFrame:
     """Replace ``path`` with the rows ordered by key then time, compressed; return the rows read back.
 
     The write replaces the folder as a whole, so rerunning after a failure
-    leaves no mix of old and new files.
+    leaves no mix of old and new files. ``observe`` gathers metrics while
+    writing; it is applied after the sort, whose sampling pass would otherwise
+    count rows twice.
     """
+    ordered = order_by_host_time(df, keys, time_col)
+    if observe is not None:
+        ordered = ordered.observe(observe[0], *observe[1])
     (
-        order_by_host_time(df, keys, time_col)
+        ordered
         .write.mode("overwrite")
         .option("compression", compression)
         .parquet(path)
