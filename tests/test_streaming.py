@@ -143,3 +143,14 @@ def test_watermark_rollup_matches_batch_for_closed_bins(spark, tmp_path, rows):
     for r in emitted:
         w = want[(r.host, r.time)]
         assert norm_rows([tuple(r)]) == norm_rows([tuple(w)])
+
+
+def test_bins_wider_than_an_hour(spark, tmp_path, rows):
+    folder = str(tmp_path / "landing")
+    settings = RunSettings(now=NOW, interval=timedelta(minutes=90))
+    write_files(folder, rows, 5)
+    handler = run_streaming_rollup(spark, folder, "*.parquet", SCHEMA, str(tmp_path / "work"), settings)
+    batch = spark.createDataFrame(rows, SCHEMA)
+    want = as_multiset(norm_rows(downsample_measurement(batch, NOW, interval=timedelta(minutes=90)).collect()))
+    got = as_multiset(norm_rows(handler.bins.read(fields=("u", "s")).select("host", "time", "u", "s").collect()))
+    assert got == want

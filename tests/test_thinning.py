@@ -182,3 +182,33 @@ def test_odd_tables_roll_up(spark):
     for r in out.collect():
         assert r.host is not None
         assert all(v is not None and not math.isnan(v) for v in r[2:])
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kathmandu", "America/St_Johns", "Pacific/Chatham"])
+def test_time_functions_ignore_session_zone(spark, zone):
+    from tidemark.functions.timecols import epoch_micros, from_event_time, time_bin, to_event_time, truncate_minute
+
+    times = [
+        datetime(2024, 3, 10, 2, 30, 15, 123456),
+        datetime(1969, 12, 31, 23, 59, 59, 500000),
+        datetime(1986, 1, 1, 0, 10, 0),
+        datetime(2026, 11, 1, 1, 59, 59, 999999),
+    ]
+    df = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        rows = df.select(
+            epoch_micros("t").alias("us"),
+            truncate_minute("t").alias("m"),
+            time_bin("t", timedelta(minutes=7)).alias("b7"),
+            from_event_time(to_event_time("t")).alias("back"),
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    for t, r in zip(times, rows):
+        us = (t - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+        assert r.us == us
+        assert r.m == t.replace(second=0, microsecond=0)
+        assert r.b7 == datetime(1970, 1, 1) + timedelta(microseconds=us - us % 420_000_000)
+        assert r.back == t

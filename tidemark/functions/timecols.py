@@ -44,9 +44,20 @@ def width_micros(width: timedelta) -> int:
     return us
 
 
+def _micros_between(start: Column, end: Column) -> Column:
+    """Exact microseconds from ``start`` to ``end`` (both TIMESTAMP_NTZ), as BIGINT.
+
+    NTZ minus NTZ is a day-time interval computed without any time zone; it is
+    read out as seconds with six decimals. (``timestampdiff`` would cast both
+    sides through the session time zone.)
+    """
+    seconds = (end - start).cast("interval second").cast("decimal(20,6)")
+    return (seconds * F.lit(1_000_000)).cast("bigint")
+
+
 def epoch_micros(time: str | Column) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ column (BIGINT)."""
-    return F.timestamp_diff("MICROSECOND", epoch(), _as_col(time))
+    return _micros_between(epoch(), _as_col(time))
 
 
 def floor_micros(time: str | Column, width: timedelta, origin: Column | None = None) -> Column:
@@ -57,7 +68,7 @@ def floor_micros(time: str | Column, width: timedelta, origin: Column | None = N
     """
     w = width_micros(width)
     t = _as_col(time)
-    d = epoch_micros(t) if origin is None else F.timestamp_diff("MICROSECOND", origin, t)
+    d = epoch_micros(t) if origin is None else _micros_between(origin, t)
     # d - pmod(d, w) is an exact multiple of w, so the division is exact.
     return ((d - F.pmod(d, F.lit(w))) / F.lit(w)).cast("bigint")
 
@@ -70,8 +81,8 @@ def time_bin(time: str | Column, width: timedelta, origin: Column | None = None)
     """
     w = width_micros(width)
     t = _as_col(time)
-    d = epoch_micros(t) if origin is None else F.timestamp_diff("MICROSECOND", origin, t)
-    return F.timestamp_add("MICROSECOND", -F.pmod(d, F.lit(w)), t)
+    d = epoch_micros(t) if origin is None else _micros_between(origin, t)
+    return add_micros(t, -F.pmod(d, F.lit(w)))
 
 
 def truncate_minute(time: str | Column) -> Column:
@@ -79,6 +90,17 @@ def truncate_minute(time: str | Column) -> Column:
     return time_bin(time, timedelta(minutes=1))
 
 
+def add_micros(time: Column, micros: Column) -> Column:
+    """A TIMESTAMP_NTZ moved by a number of microseconds, without any time zone."""
+    seconds = (micros.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(20,6)")
+    return time + F.make_dt_interval(secs=seconds)
+
+
+def micros_to_ntz(micros: Column) -> Column:
+    """Microseconds since the epoch as a TIMESTAMP_NTZ."""
+    return add_micros(epoch(), micros)
+
+
 def retention_cutoff(now: datetime, retention: timedelta = timedelta(days=29)) -> Column:
     """``now - retention`` as a TIMESTAMP_NTZ literal, fixed once per run."""
     return ntz_literal(now - retention)
@@ -91,4 +113,4 @@ def to_event_time(time: str | Column) -> Column:
 
 def from_event_time(ts: str | Column) -> Column:
     """Inverse of :func:`to_event_time`: TIMESTAMP instant to UTC TIMESTAMP_NTZ."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_as_col(ts)), epoch())
+    return micros_to_ntz(F.unix_micros(_as_col(ts)))

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType
 
 from tidemark.functions.timecols import (
-    epoch,
     col,
     floor_micros,
+    micros_to_ntz,
     retention_cutoff,
     time_bin,
     width_micros,
@@ -159,11 +159,6 @@ def downsample_from_first_day(
     return drop_incomplete_bins(out, required) if drop_incomplete else out
 
 
-def micros_to_ntz(us: Column) -> Column:
-    """Microseconds since the epoch as a TIMESTAMP_NTZ."""
-    return F.timestamp_add("MICROSECOND", us, epoch())
-
-
 def minute_maxima(
     df: DataFrame,
     aliases: Sequence[tuple[str, str]],

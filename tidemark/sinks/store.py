@@ -24,17 +24,24 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.timecols import col
+from tidemark.functions.timecols import col, epoch_micros
 
 PARTITION_COL = "bin_date"
+HOUR_COL = "bin_hour"
 
 
 class RollupStore:
-    """Upsert-able tables below one root folder."""
+    """Upsert-able tables below one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Tables are partitioned by UTC date; with ``hourly=True`` also by hour of
+    day, for tables so large that rewriting a whole day per change would cost
+    too much (such as streaming state that holds thinned samples).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, hourly: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.parts = [PARTITION_COL, HOUR_COL] if hourly else [PARTITION_COL]
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -53,19 +60,38 @@ class RollupStore:
         raw = self._raw(table)
         if raw is None:
             raise FileNotFoundError(f"no stored table {table!r} in {self.root}")
-        return raw.drop(PARTITION_COL)
+        return raw.drop(*self.parts)
 
     def _partitioned(self, rows: DataFrame, time_col: str) -> DataFrame:
-        if PARTITION_COL in rows.columns:
-            raise ValueError(f"column name {PARTITION_COL!r} is reserved by the store")
-        return rows.withColumn(PARTITION_COL, col(time_col).cast("date"))
+        """``rows`` with the partition columns added (they must not exist yet)."""
+        for p in self.parts:
+            if p in rows.columns:
+                raise ValueError(f"column name {p!r} is reserved by the store")
+        out = rows.withColumn(PARTITION_COL, col(time_col).cast("date"))
+        if HOUR_COL in self.parts:
+            day_us = 86_400_000_000
+            hour = F.floor(F.pmod(epoch_micros(col(time_col)), F.lit(day_us)) / F.lit(3_600_000_000))
+            out = out.withColumn(HOUR_COL, hour.cast("int"))
+        return out
+
+    def touched(self, rows: DataFrame) -> list[tuple]:
+        """The partitions ``rows`` (with partition columns) fall in: one tuple per date or hour."""
+        return [tuple(r) for r in rows.select(*self.parts).distinct().collect()]
+
+    def _in(self, df: DataFrame, parts: list[tuple]) -> DataFrame:
+        """Rows of the listed partitions; a filter on partition columns only, so it prunes files."""
+        if len(self.parts) == 1:
+            return df.where(F.col(PARTITION_COL).isin([p[0] for p in parts]))
+        key = F.concat_ws("/", *[F.col(c).cast("string") for c in self.parts])
+        days = sorted({p[0] for p in parts})
+        return df.where(F.col(PARTITION_COL).isin(days) & key.isin(["/".join(str(v) for v in p) for p in parts]))
 
     def replace(self, table: str, rows: DataFrame, time_col: str = "time") -> None:
         """Write ``rows`` as the whole table (used to load a table into the store)."""
         (
             self._partitioned(rows, time_col)
             .write.mode("overwrite")
-            .partitionBy(PARTITION_COL)
+            .partitionBy(*self.parts)
             .parquet(self.path(table))
         )
 
@@ -111,44 +137,42 @@ class RollupStore:
         stored = self._raw(table)
         if stored is None:
             if add_p is not None:
-                add_p.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(self.path(table))
+                add_p.write.mode("overwrite").partitionBy(*self.parts).parquet(self.path(table))
             return
-        touched = remove.select(PARTITION_COL)
+        touched = remove.select(*self.parts)
         if add_p is not None:
-            touched = touched.union(add_p.select(PARTITION_COL))
-        # The touched dates: one value per day the change spans.
-        dates = [r[0] for r in touched.distinct().collect()]
-        if not dates:
+            touched = touched.union(add_p.select(*self.parts))
+        # The touched partitions: one per day (or hour) the change spans.
+        parts = self.touched(touched)
+        if not parts:
             return
-        kept = stored.where(F.col(PARTITION_COL).isin(dates)).join(
-            remove.drop(PARTITION_COL), on=on, how="left_anti"
-        )
+        kept = self._in(stored, parts).join(remove.drop(*self.parts), on=on, how="left_anti")
         merged = kept if add_p is None else kept.unionByName(add_p, allowMissingColumns=True)
         self.swap_in(table, merged)
 
     def swap_in(self, table: str, rows: DataFrame) -> None:
-        """Replace the date partitions present in ``rows`` (which carry ``bin_date``).
+        """Replace the partitions present in ``rows`` (which carry the partition columns).
 
         The rows are first written to a staging folder, since a table cannot be
         read and overwritten by the same job; the staged dates then replace the
         stored ones with a dynamic partition overwrite.
         """
         staging = f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
-        rows.write.mode("overwrite").partitionBy(PARTITION_COL).parquet(staging)
+        rows.write.mode("overwrite").partitionBy(*self.parts).parquet(staging)
         (
             self.spark.read.parquet(staging)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION_COL)
+            .partitionBy(*self.parts)
             .parquet(self.path(table))
         )
 
-    def read_dates(self, table: str, dates: list) -> DataFrame | None:
-        """Stored rows of the given dates, with ``bin_date``; None if the table is new."""
+    def read_parts(self, table: str, parts: list[tuple]) -> DataFrame | None:
+        """Stored rows of the given partitions, partition columns included; None if the table is new."""
         stored = self._raw(table)
         if stored is None:
             return None
-        return stored.where(F.col(PARTITION_COL).isin(dates))
+        return self._in(stored, parts)
 
 
 def one_row_per_key(rows: DataFrame, on: Sequence[str]) -> DataFrame:

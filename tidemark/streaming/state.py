@@ -8,15 +8,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.timecols import col, retention_cutoff, time_bin
+from tidemark.functions.timecols import col, epoch_micros, retention_cutoff, time_bin, width_micros
 from tidemark.operators.downsample import RETENTION, TEN_MINUTES, downsample, drop_incomplete_bins
 from tidemark.operators.schema import field_plan
 from tidemark.operators.thinning import keys_present, last_per_minute
-from tidemark.sinks.store import PARTITION_COL, RollupStore
+from tidemark.sinks.store import RollupStore
 
 #: Hidden column naming the micro-batch that stored a thinned row.
 BATCH_COL = "_batch"
 
+HOUR_US = 3_600_000_000
+
 
 class ThinnedTable:
     """Every series' latest rows per minute over all rows seen so far.
@@ -34,24 +36,24 @@ class ThinnedTable:
         self.keys = tuple(keys)
         self.time_col = time_col
 
-    def merge(self, batch: DataFrame, batch_id: int) -> list:
-        """Merge one batch; return the dates it touched."""
+    def merge(self, batch: DataFrame, batch_id: int) -> list[tuple]:
+        """Merge one batch; return the partitions (hours) it touched."""
         rows = batch.where(keys_present(self.keys, self.time_col)).withColumn(BATCH_COL, F.lit(batch_id))
-        rows = rows.withColumn(PARTITION_COL, col(self.time_col).cast("date"))
-        dates = [r[0] for r in rows.select(PARTITION_COL).distinct().collect()]
-        if not dates:
+        rows = self.store._partitioned(rows, self.time_col)
+        parts = self.store.touched(rows)
+        if not parts:
             return []
-        old = self.store.read_dates(self.table, dates)
+        old = self.store.read_parts(self.table, parts)
         combined = rows if old is None else old.where(F.col(BATCH_COL) != batch_id).unionByName(rows)
         self.store.swap_in(self.table, last_per_minute(combined, self.keys, self.time_col))
-        return dates
+        return parts
 
     def read(self) -> DataFrame:
         return self.store.read(self.table).drop(BATCH_COL)
 
-    def read_dates(self, dates: list) -> DataFrame | None:
-        old = self.store.read_dates(self.table, dates)
-        return None if old is None else old.drop(BATCH_COL, PARTITION_COL)
+    def read_parts(self, parts: list[tuple]) -> DataFrame | None:
+        old = self.store.read_parts(self.table, parts)
+        return None if old is None else old.drop(BATCH_COL, *self.store.parts)
 
 
 class BinTable:
@@ -90,10 +92,17 @@ class BinTable:
             .distinct()
         )
 
-    def recompute(self, thinned: ThinnedTable, batch: DataFrame, dates: list) -> tuple[DataFrame, DataFrame]:
-        """Refresh the touched bins; return (touched bin keys, their new aggregates)."""
+    def recompute(self, thinned: ThinnedTable, batch: DataFrame, parts: list[tuple]) -> tuple[DataFrame, DataFrame]:
+        """Refresh the touched bins; return (touched bin keys, their new aggregates).
+
+        A bin of a width dividing an hour lies within one of the touched hours;
+        wider bins also need the thinned rows of the other hours they span.
+        """
         touched = self.touched_bins(batch)
-        rows = thinned.read_dates(dates)
+        width = width_micros(self.interval)
+        if HOUR_US % width != 0:
+            parts = sorted(set(parts) | set(self._covering_hours(touched, width)))
+        rows = thinned.read_parts(parts)
         cutoff = retention_cutoff(self.now, self.retention)
         on = [*self.keys, self.time_col]
         in_window = rows.where(col(self.time_col) > cutoff)
@@ -104,6 +113,18 @@ class BinTable:
         self.store.merge(self.table, touched, fresh, self.keys, self.time_col)
         return touched.select(*[col(c) for c in on]), fresh
 
+    def _covering_hours(self, bins: DataFrame, width: int) -> list[tuple]:
+        """(date, hour) partitions spanned by the given bins (a few per batch)."""
+        start = F.floor(epoch_micros(self.time_col) / F.lit(HOUR_US))
+        end = F.floor((epoch_micros(self.time_col) + F.lit(width - 1)) / F.lit(HOUR_US))
+        hours = bins.select(F.explode(F.sequence(start.cast("bigint"), end.cast("bigint"))).alias("h")).distinct()
+        day = F.floor(F.col("h") / F.lit(24))
+        out = hours.select(
+            F.date_add(F.lit("1970-01-01").cast("date"), day.cast("int")).alias("d"),
+            (F.col("h") - day * F.lit(24)).cast("int").alias("hr"),
+        )
+        return [tuple(r) for r in out.collect()]
+
     def read(self, complete_only: bool = True, fields: Sequence[str] | None = None) -> DataFrame:
         out = self.store.read(self.table)
         if complete_only:
@@ -136,7 +157,7 @@ class StreamingRollup:
         publish_table: str | None = None,
         base_table: str | None = None,
     ):
-        self.thinned = ThinnedTable(state, "thinned", keys, time_col)
+        self.thinned = ThinnedTable(RollupStore(state.spark, state.root, hourly=True), "thinned", keys, time_col)
         self.bins = BinTable(state, "bins", now, retention, interval, agg, keys, time_col)
         self.numeric = tuple(numeric)
         self.publish = publish
@@ -146,10 +167,10 @@ class StreamingRollup:
         self.time_col = time_col
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        dates = self.thinned.merge(batch, batch_id)
-        if not dates:
+        parts = self.thinned.merge(batch, batch_id)
+        if not parts:
             return
-        touched, fresh = self.bins.recompute(self.thinned, batch, dates)
+        touched, fresh = self.bins.recompute(self.thinned, batch, parts)
         if self.publish is not None:
             self._publish(touched, fresh)
 
