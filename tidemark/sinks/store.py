@@ -150,15 +150,22 @@ class RollupStore:
         merged = kept if add_p is None else kept.unionByName(add_p, allowMissingColumns=True)
         self.swap_in(table, merged)
 
-    def swap_in(self, table: str, rows: DataFrame) -> None:
+    def swap_in(self, table: str, rows: DataFrame, order: Sequence[str] = ("host", "time")) -> None:
         """Replace the partitions present in ``rows`` (which carry the partition columns).
 
         The rows are first written to a staging folder, since a table cannot be
         read and overwritten by the same job; the staged dates then replace the
-        stored ones with a dynamic partition overwrite.
+        stored ones with a dynamic partition overwrite. A range partitioning on
+        (partition, ``order``) before the write gives each task a narrow band of
+        partitions, so a change spanning many days or hours writes few files,
+        each sorted for row-group pruning, while a large partition still spreads
+        over several tasks.
         """
         staging = f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
-        rows.write.mode("overwrite").partitionBy(*self.parts).parquet(staging)
+        order = [c for c in order if c in rows.columns]
+        clustered = rows.repartitionByRange(*[F.col(p) for p in self.parts], *[col(c) for c in order])
+        clustered.sortWithinPartitions(*[F.col(p) for p in self.parts], *[col(c) for c in order]) \
+            .write.mode("overwrite").partitionBy(*self.parts).parquet(staging)
         (
             self.spark.read.parquet(staging)
             .write.mode("overwrite")
