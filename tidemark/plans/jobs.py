@@ -23,6 +23,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
 from tidemark.functions.naming import destination_name, format_bytes, name_matches, report_key
@@ -44,8 +45,10 @@ from tidemark.operators.ordering import (
 )
 from tidemark.operators.quality import (
     daily_series_cardinality,
+    incomplete_bins,
     null_key_rows,
     repeated_rows,
+    series_inventory as inventory,
     series_percentiles,
 )
 from tidemark.operators.schema import field_plan, numeric_fields as numeric_columns
@@ -449,6 +452,47 @@ def quarantine_null_hosts(spark: SparkSession, bucket_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def dropped_bins_report(spark: SparkSession, bucket_dir: str) -> DataFrame:
+    """Per table, the ten-minute bins the rollup drops because a mean is missing, and which.
+
+    Shows why hosts vanish from a rollup (a host that never reports swap, a
+    field null in every row of a bin) before anyone wonders where they went.
+    """
+    s, b = _setup(spark, bucket_dir)
+    frames = []
+    for name, df in existing_measurements(b, s):
+        plan = field_plan(df.schema, s.time_col, s.keys)
+        if not plan.can_roll_up:
+            continue
+        means = downsample(thin_and_retain(df, s.now, s.retention), s.interval, s.agg, drop_incomplete=False)
+        frames.append(
+            incomplete_bins(means, plan.numeric).select(F.lit(name).alias("measurement"), "host", "time", "missing")
+        )
+    schema = StructType(
+        [
+            StructField("measurement", StringType()),
+            StructField("host", StringType()),
+            StructField("time", TimestampNTZType()),
+            StructField("missing", ArrayType(StringType())),
+        ]
+    )
+    return _union(frames, schema, spark)
+
+
+def series_inventory(spark: SparkSession, bucket_dir: str) -> DataFrame:
+    """Per table and host: first and last sample, row count, and whether it still reports inside retention."""
+    s, b = _setup(spark, bucket_dir)
+    cutoff = retention_cutoff(s.now, s.retention)
+    frames = [
+        inventory(df, cutoff, "host", s.time_col).select(
+            F.lit(n).alias("measurement"), "host", "first_time", "last_time", "rows", "active"
+        )
+        for n, df in existing_measurements(b, s)
+        if "host" in df.columns
+    ]
+    return reduce(lambda x, y: x.unionByName(y), frames)
+
+
 # ---------------------------------------------------------------- snapshots and reports
 def snapshot_measurement(spark: SparkSession, bucket_dir: str, table: str = "cpu") -> DataFrame:
     """Thinned cpu rows written as a GZIP Parquet snapshot ordered by host and time, read back."""
