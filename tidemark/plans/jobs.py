@@ -608,9 +608,11 @@ def _bucket_run(spark: SparkSession, bucket_dir: str, job: str) -> BucketRun:
     s, b = _setup(spark, bucket_dir)
     base = run_dir(spark, job)
     store = RollupStore(spark, f"{base}/store")
-    for t in ("cpu_mean_downsampled",):
-        if b.exists(t):
-            store.replace(t, b.read(t))
+    # The store starts from the rollups the bucket already holds.
+    for table in discovered_names(b, s):
+        stored = f"{table}_{s.agg}_downsampled"
+        if b.exists(stored):
+            store.replace(stored, b.read(stored))
     return BucketRun(spark, b, store, f"{base}/snapshots", s)
 
 
