@@ -88,12 +88,24 @@ class RollupStore:
 
     def replace(self, table: str, rows: DataFrame, time_col: str = "time") -> None:
         """Write ``rows`` as the whole table (used to load a table into the store)."""
-        (
-            self._partitioned(rows, time_col)
-            .write.mode("overwrite")
-            .partitionBy(*self.parts)
-            .parquet(self.path(table))
-        )
+        self._write(self._partitioned(rows, time_col), self.path(table))
+
+    def _clustered(self, rows: DataFrame, order: Sequence[str] = ("host", "time")) -> DataFrame:
+        """Rows range-partitioned and sorted by (partition columns, ``order``).
+
+        Each task then covers a narrow band of partitions, so a write spanning
+        many days or hours makes few files, each sorted for row-group pruning,
+        while a large partition still spreads over several tasks.
+        """
+        order = [c for c in order if c in rows.columns]
+        keys = [*[F.col(p) for p in self.parts], *[col(c) for c in order]]
+        return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+    def _write(self, rows: DataFrame, path: str, dynamic: bool = False) -> None:
+        writer = self._clustered(rows).write.mode("overwrite")
+        if dynamic:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.parts).parquet(path)
 
     def upsert(
         self,
@@ -111,7 +123,7 @@ class RollupStore:
         """
         on = [*keys, time_col]
         new = rows if one_per_key else one_row_per_key(rows, on)
-        self.merge(table, new.select(*[col(c) for c in on]), new, keys, time_col)
+        self.merge(table, None, new, keys, time_col)
 
     def delete_keys(
         self, table: str, doomed: DataFrame, keys: Sequence[str] = ("host",), time_col: str = "time"
@@ -122,53 +134,61 @@ class RollupStore:
     def merge(
         self,
         table: str,
-        remove: DataFrame,
+        remove: DataFrame | None,
         add: DataFrame | None,
         keys: Sequence[str] = ("host",),
         time_col: str = "time",
     ) -> None:
-        """Drop stored rows whose (keys, time) occur in ``remove``, then add ``add``.
+        """Drop stored rows whose (keys, time) occur in ``remove`` (default: in ``add``), then add ``add``.
 
-        Only the dates that ``remove`` and ``add`` touch are read and rewritten.
+        ``add`` is computed once: it is staged first, and the touched
+        partitions and replaced keys are read from the staged copy. Only the
+        partitions that ``remove`` and ``add`` touch are read and rewritten.
         """
         on = [*keys, time_col]
-        remove = self._partitioned(remove.select(*[col(c) for c in on]), time_col)
-        add_p = None if add is None else self._partitioned(add, time_col)
+        run = f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
         stored = self._raw(table)
+        if add is not None:
+            add_p = self._partitioned(add, time_col)
+            if stored is None and remove is None:
+                self._write(add_p, self.path(table))
+                return
+            self._write(add_p, f"{run}/add")
+            add_p = self.spark.read.parquet(f"{run}/add")
+        else:
+            add_p = None
         if stored is None:
             if add_p is not None:
-                add_p.write.mode("overwrite").partitionBy(*self.parts).parquet(self.path(table))
+                self._write(add_p, self.path(table))
             return
-        touched = remove.select(*self.parts)
-        if add_p is not None:
+        if remove is None:
+            remove_p = add_p.select(*[col(c) for c in on], *self.parts)
+        else:
+            remove_p = self._partitioned(remove.select(*[col(c) for c in on]), time_col)
+        touched = remove_p.select(*self.parts)
+        if add_p is not None and remove is not None:
             touched = touched.union(add_p.select(*self.parts))
         # The touched partitions: one per day (or hour) the change spans.
         parts = self.touched(touched)
         if not parts:
             return
-        kept = self._in(stored, parts).join(remove.drop(*self.parts), on=on, how="left_anti")
+        kept = self._in(stored, parts).join(remove_p.drop(*self.parts), on=on, how="left_anti")
         merged = kept if add_p is None else kept.unionByName(add_p, allowMissingColumns=True)
-        self.swap_in(table, merged)
+        self.swap_in(table, merged, f"{run}/merged")
 
-    def swap_in(self, table: str, rows: DataFrame, order: Sequence[str] = ("host", "time")) -> None:
+    def swap_in(self, table: str, rows: DataFrame, staging: str | None = None) -> None:
         """Replace the partitions present in ``rows`` (which carry the partition columns).
 
         The rows are first written to a staging folder, since a table cannot be
         read and overwritten by the same job; the staged dates then replace the
-        stored ones with a dynamic partition overwrite. A range partitioning on
-        (partition, ``order``) before the write gives each task a narrow band of
-        partitions, so a change spanning many days or hours writes few files,
-        each sorted for row-group pruning, while a large partition still spreads
-        over several tasks.
+        stored ones with a dynamic partition overwrite.
         """
-        staging = f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
-        order = [c for c in order if c in rows.columns]
-        clustered = rows.repartitionByRange(*[F.col(p) for p in self.parts], *[col(c) for c in order])
-        clustered.sortWithinPartitions(*[F.col(p) for p in self.parts], *[col(c) for c in order]) \
-            .write.mode("overwrite").partitionBy(*self.parts).parquet(staging)
+        staging = staging or f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
+        self._write(rows, staging)
+        staged = self.spark.read.parquet(staging)
+        # Staged files already hold one band of partitions each: no new shuffle.
         (
-            self.spark.read.parquet(staging)
-            .write.mode("overwrite")
+            staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.parts)
             .parquet(self.path(table))
