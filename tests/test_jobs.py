@@ -9,7 +9,6 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
-import pytest
 
 from tests.conftest import norm_rows
 from tidemark.plans import jobs

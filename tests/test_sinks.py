@@ -9,7 +9,6 @@ import re
 from datetime import datetime
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql.types import (
     BooleanType,
     DecimalType,
