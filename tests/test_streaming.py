@@ -17,7 +17,7 @@ from tidemark.operators.thinning import last_per_minute
 from tidemark.plans.measurement import downsample_measurement
 from tidemark.plans.settings import RunSettings
 from tidemark.sinks.store import RollupStore
-from tidemark.streaming.jobs import run_streaming_rollup
+from tidemark.streaming.jobs import run_stream_rollup, run_stream_thinning
 
 NOW = datetime(2024, 1, 31, 12, 0, 0)
 SCHEMA = StructType(
@@ -76,16 +76,18 @@ def test_stream_equals_batch_with_restart(spark, tmp_path, rows):
     work = str(tmp_path / "work")
     # The first start sees three files; four more land before the restart.
     write_files(folder, rows[:200], 3, "a")
-    run_streaming_rollup(spark, folder, "*.parquet", SCHEMA, work, settings)
+    run_stream_thinning(spark, folder, "*.parquet", SCHEMA, f"{work}/thin", settings)
+    run_stream_rollup(spark, folder, "*.parquet", SCHEMA, f"{work}/rollup", settings)
     write_files(folder, rows[200:], 4, "b")
-    handler = run_streaming_rollup(spark, folder, "*.parquet", SCHEMA, work, settings)
+    thinned = run_stream_thinning(spark, folder, "*.parquet", SCHEMA, f"{work}/thin", settings)
+    sink = run_stream_rollup(spark, folder, "*.parquet", SCHEMA, f"{work}/rollup", settings)
 
     batch = spark.createDataFrame(rows, SCHEMA)
     want_thin = as_multiset(norm_rows(last_per_minute(batch).collect()))
-    got_thin = as_multiset(norm_rows(handler.thinned.read().select(*SCHEMA.fieldNames()).collect()))
+    got_thin = as_multiset(norm_rows(thinned.read().select(*SCHEMA.fieldNames()).collect()))
     assert got_thin == want_thin
     want = as_multiset(norm_rows(downsample_measurement(batch, NOW).collect()))
-    got = as_multiset(norm_rows(handler.bins.read(fields=("u", "s")).select("host", "time", "u", "s").collect()))
+    got = as_multiset(norm_rows(sink.read().select("host", "time", "u", "s").collect()))
     assert got == want
 
 
@@ -112,7 +114,7 @@ def test_published_rollup_restores_stored_bins(spark, tmp_path):
     # Batch 1 completes the bin; batch 2 supersedes its only row with one lacking s.
     write_files(folder, [(t0 + timedelta(seconds=10), "a", "cpu0", 1.0, 2.0)], 1, "a")
     write_files(folder, [(t0 + timedelta(seconds=30), "a", "cpu0", 1.0, None)], 1, "b")
-    run_streaming_rollup(
+    run_stream_rollup(
         spark, folder, "*.parquet", SCHEMA, str(tmp_path / "work"), RunSettings(now=NOW), store, "r", "base"
     )
     got = store.read("r").collect()
@@ -149,8 +151,8 @@ def test_bins_wider_than_an_hour(spark, tmp_path, rows):
     folder = str(tmp_path / "landing")
     settings = RunSettings(now=NOW, interval=timedelta(minutes=90))
     write_files(folder, rows, 5)
-    handler = run_streaming_rollup(spark, folder, "*.parquet", SCHEMA, str(tmp_path / "work"), settings)
+    sink = run_stream_rollup(spark, folder, "*.parquet", SCHEMA, str(tmp_path / "work"), settings)
     batch = spark.createDataFrame(rows, SCHEMA)
     want = as_multiset(norm_rows(downsample_measurement(batch, NOW, interval=timedelta(minutes=90)).collect()))
-    got = as_multiset(norm_rows(handler.bins.read(fields=("u", "s")).select("host", "time", "u", "s").collect()))
+    got = as_multiset(norm_rows(sink.read().select("host", "time", "u", "s").collect()))
     assert got == want

@@ -1,27 +1,35 @@
 """Structured Streaming versions of thinning and rollups.
 
 Samples arrive as files; late rows (up to days) revise minutes and bins that
-were already output. Instead of holding rows in streaming state until a
-watermark passes, each micro-batch is merged into tables (via
-``foreachBatch``): the thinned rows, the bins, and optionally the published
-rollup. Only the dates a batch touches are rewritten, so a batch costs in
-proportion to the days it spans, not the table. Progress lives in the stream
-checkpoint, and each merge is idempotent, so a restart after a failure neither
-loses nor repeats rows.
+were already output.
+
+- Rollups keep per-bin state in Spark's state store
+  (:func:`~tidemark.streaming.bin_state.stateful_bin_means`): a micro-batch
+  touches only the bins its rows fall in and emits the bins it changed, which
+  are upserted by key into the bins table and, optionally, the published
+  rollup.
+- Thinned rows themselves (the full rows, not aggregates) are merged per
+  micro-batch into an hourly-partitioned table
+  (:class:`~tidemark.streaming.state.ThinnedTable`).
+
+Progress lives in the stream checkpoint, and every write replaces rows by key,
+so a restart after a failure neither loses nor repeats rows.
 
 :func:`tidemark.streaming.watermark.watermarked_rollup` is the other design:
 emit each bin once when the watermark passes its end, dropping rows that come
 later.
 """
 
-from tidemark.streaming.state import BinTable, StreamingRollup, ThinnedTable
+from tidemark.streaming.bin_state import stateful_bin_means
 from tidemark.streaming.sources import measurement_stream
+from tidemark.streaming.state import BinSink, ThinnedTable, ThinningSink
 from tidemark.streaming.watermark import watermarked_rollup
 
 __all__ = [
-    "BinTable",
-    "StreamingRollup",
+    "BinSink",
     "ThinnedTable",
+    "ThinningSink",
+    "stateful_bin_means",
     "measurement_stream",
     "watermarked_rollup",
 ]

@@ -12,59 +12,78 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tidemark.operators.schema import field_plan
 from tidemark.plans.settings import RunSettings, run_dir
 from tidemark.sinks.store import RollupStore
 from tidemark.sources.bucket import Bucket
 from tidemark.streaming.sources import measurement_stream
-from tidemark.streaming.state import StreamingRollup
+from tidemark.streaming.bin_state import stateful_bin_means
+from tidemark.streaming.state import BinSink, ThinnedTable, ThinningSink
 from tidemark.streaming.watermark import watermarked_rollup
 
 
-def run_streaming_rollup(
+def _run(query_builder, checkpoint: str) -> None:
+    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
+def run_stream_thinning(
     spark: SparkSession,
     source_folder: str,
     pattern: str,
-    schema,
+    schema: StructType,
     work: str,
     settings: RunSettings,
-    publish: RollupStore | None = None,
-    publish_table: str | None = None,
-    base_table: str | None = None,
     max_files_per_trigger: int | None = 1,
-) -> StreamingRollup:
-    """Run (or resume) a streaming rollup until the source has no new files."""
-    handler = StreamingRollup(
-        RollupStore(spark, f"{work}/state"),
-        settings.now,
-        settings.retention,
-        settings.interval,
-        settings.agg,
-        settings.keys,
-        settings.time_col,
-        numeric=field_plan(schema, settings.time_col, settings.keys).numeric,
-        publish=publish,
-        publish_table=publish_table,
-        base_table=base_table,
-    )
+) -> ThinnedTable:
+    """Run (or resume) streaming thinning until the source has no new files."""
+    sink = ThinningSink(RollupStore(spark, f"{work}/state"), settings.keys, settings.time_col)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            handler(batch, batch_id)
+            sink(batch, batch_id)
         finally:
             batch.unpersist()
 
     stream = measurement_stream(spark, source_folder, schema, pattern, max_files_per_trigger)
-    query = (
-        stream.writeStream.foreachBatch(each_batch)
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    _run(stream.writeStream.foreachBatch(each_batch), f"{work}/checkpoint")
+    return sink.thinned
+
+
+def run_stream_rollup(
+    spark: SparkSession,
+    source_folder: str,
+    pattern: str,
+    schema: StructType,
+    work: str,
+    settings: RunSettings,
+    publish: RollupStore | None = None,
+    publish_table: str | None = None,
+    base_table: str | None = None,
+    lateness: timedelta = timedelta(days=4),
+    max_files_per_trigger: int | None = 1,
+) -> BinSink:
+    """Run (or resume) a streaming rollup until the source has no new files.
+
+    Bins live in the state store; every micro-batch upserts the bins it
+    changed into ``<work>/state/bins`` and, with ``publish``, into the
+    published rollup table.
+    """
+    numeric = field_plan(schema, settings.time_col, settings.keys).numeric
+    sink = BinSink(
+        RollupStore(spark, f"{work}/state"), numeric, settings.keys, settings.time_col,
+        publish, publish_table, base_table,
     )
-    query.awaitTermination()
-    return handler
+    stream = measurement_stream(spark, source_folder, schema, pattern, max_files_per_trigger)
+    changed = stateful_bin_means(
+        stream, numeric, settings.now, settings.retention, settings.interval, lateness,
+        settings.keys, settings.time_col,
+    )
+    _run(changed.writeStream.outputMode("update").foreachBatch(sink), f"{work}/checkpoint")
+    return sink
 
 
 def _cpu_stream_setup(spark: SparkSession, bucket_dir: str, job: str):
@@ -77,16 +96,15 @@ def _cpu_stream_setup(spark: SparkSession, bucket_dir: str, job: str):
 def stream_last_per_minute(spark: SparkSession, bucket_dir: str) -> DataFrame:
     """cpu thinned as it arrives; the thinned rows after all input."""
     s, b, schema, work = _cpu_stream_setup(spark, bucket_dir, "stream-thin")
-    handler = run_streaming_rollup(spark, b.root, "cpu.parquet", schema, work, s)
-    return handler.thinned.read().select(*schema.fieldNames())
+    thinned = run_stream_thinning(spark, b.root, "cpu.parquet", schema, work, s)
+    return thinned.read().select(*schema.fieldNames())
 
 
 def stream_downsample_measurement(spark: SparkSession, bucket_dir: str) -> DataFrame:
     """Ten-minute cpu means maintained from a stream; the complete bins after all input."""
     s, b, schema, work = _cpu_stream_setup(spark, bucket_dir, "stream-rollup")
-    handler = run_streaming_rollup(spark, b.root, "cpu.parquet", schema, work, s)
-    fields = field_plan(schema, s.time_col, s.keys).numeric
-    return handler.bins.read(fields=fields).select(*s.keys, s.time_col, *fields)
+    sink = run_stream_rollup(spark, b.root, "cpu.parquet", schema, work, s)
+    return sink.read().select(*s.keys, s.time_col, *sink.numeric)
 
 
 def stream_rollup_upsert(spark: SparkSession, bucket_dir: str) -> DataFrame:
@@ -99,7 +117,7 @@ def stream_rollup_upsert(spark: SparkSession, bucket_dir: str) -> DataFrame:
         stored = b.read(table)
         store.replace(table, stored)
         store.replace(base, stored)
-    run_streaming_rollup(spark, b.root, "cpu.parquet", schema, work, s, store, table, base)
+    run_stream_rollup(spark, b.root, "cpu.parquet", schema, work, s, store, table, base)
     return store.read(table)
 
 

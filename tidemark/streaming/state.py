@@ -3,22 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.timecols import col, epoch_micros, retention_cutoff, time_bin, width_micros
-from tidemark.operators.downsample import RETENTION, TEN_MINUTES, downsample, drop_incomplete_bins
-from tidemark.operators.schema import field_plan
+from tidemark.functions.timecols import col
+from tidemark.operators.downsample import drop_incomplete_bins
 from tidemark.operators.thinning import keys_present, last_per_minute
 from tidemark.sinks.store import RollupStore
 
 #: Hidden column naming the micro-batch that stored a thinned row.
 BATCH_COL = "_batch"
 
-HOUR_US = 3_600_000_000
-
 
 class ThinnedTable:
     """Every series' latest rows per minute over all rows seen so far.
@@ -56,130 +52,65 @@ class ThinnedTable:
         return None if old is None else old.drop(BATCH_COL, *self.store.parts)
 
 
-class BinTable:
-    """Aggregates of every bin seen so far, incomplete ones included.
-
-    After thinning, the bins a batch touched are recomputed from the thinned
-    rows of those bins alone and replace their earlier values.
-    """
-
-    def __init__(
-        self,
-        store: RollupStore,
-        table: str,
-        now: datetime,
-        retention: timedelta = RETENTION,
-        interval: timedelta = TEN_MINUTES,
-        agg: str = "mean",
-        keys: Sequence[str] = ("host",),
-        time_col: str = "time",
-    ):
-        self.store = store
-        self.table = table
-        self.now = now
-        self.retention = retention
-        self.interval = interval
-        self.agg = agg
-        self.keys = tuple(keys)
-        self.time_col = time_col
-
-    def touched_bins(self, batch: DataFrame) -> DataFrame:
-        """``keys..., time``: bins of the batch's rows inside the retention window."""
-        cutoff = retention_cutoff(self.now, self.retention)
-        return (
-            batch.where(keys_present(self.keys, self.time_col) & (col(self.time_col) > cutoff))
-            .select(*[col(k) for k in self.keys], time_bin(self.time_col, self.interval).alias(self.time_col))
-            .distinct()
-        )
+class ThinningSink:
+    """``foreachBatch`` handler that merges each micro-batch into a :class:`ThinnedTable`."""
 
-    def recompute(self, thinned: ThinnedTable, batch: DataFrame, parts: list[tuple]) -> tuple[DataFrame, DataFrame]:
-        """Refresh the touched bins; return (touched bin keys, their new aggregates).
-
-        A bin of a width dividing an hour lies within one of the touched hours;
-        wider bins also need the thinned rows of the other hours they span.
-        """
-        touched = self.touched_bins(batch)
-        width = width_micros(self.interval)
-        if HOUR_US % width != 0:
-            parts = sorted(set(parts) | set(self._covering_hours(touched, width)))
-        rows = thinned.read_parts(parts)
-        cutoff = retention_cutoff(self.now, self.retention)
-        on = [*self.keys, self.time_col]
-        in_window = rows.where(col(self.time_col) > cutoff)
-        binned = in_window.withColumn("_bin", time_bin(self.time_col, self.interval))
-        touched_as_bin = touched.withColumnRenamed(self.time_col, "_bin")
-        chosen = binned.join(touched_as_bin, on=[*self.keys, "_bin"], how="left_semi").drop("_bin")
-        fresh = downsample(chosen, self.interval, self.agg, self.keys, self.time_col, drop_incomplete=False)
-        self.store.merge(self.table, touched, fresh, self.keys, self.time_col)
-        return touched.select(*[col(c) for c in on]), fresh
-
-    def _covering_hours(self, bins: DataFrame, width: int) -> list[tuple]:
-        """(date, hour) partitions spanned by the given bins (a few per batch)."""
-        start = F.floor(epoch_micros(self.time_col) / F.lit(HOUR_US))
-        end = F.floor((epoch_micros(self.time_col) + F.lit(width - 1)) / F.lit(HOUR_US))
-        hours = bins.select(F.explode(F.sequence(start.cast("bigint"), end.cast("bigint"))).alias("h")).distinct()
-        day = F.floor(F.col("h") / F.lit(24))
-        out = hours.select(
-            F.date_add(F.lit("1970-01-01").cast("date"), day.cast("int")).alias("d"),
-            (F.col("h") - day * F.lit(24)).cast("int").alias("hr"),
-        )
-        return [tuple(r) for r in out.collect()]
+    def __init__(self, state: RollupStore, keys: Sequence[str] = ("host",), time_col: str = "time"):
+        self.thinned = ThinnedTable(RollupStore(state.spark, state.root, hourly=True), "thinned", keys, time_col)
 
-    def read(self, complete_only: bool = True, fields: Sequence[str] | None = None) -> DataFrame:
-        out = self.store.read(self.table)
-        if complete_only:
-            if fields is None:
-                fields = field_plan(out.schema, self.time_col, self.keys).numeric
-            out = drop_incomplete_bins(out, fields)
-        return out
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.thinned.merge(batch, batch_id)
 
 
-class StreamingRollup:
-    """``foreachBatch`` handler that keeps thinned rows, bins and (optionally) a published rollup.
+class BinSink:
+    """``foreachBatch`` handler for the bins a stateful rollup changed in a micro-batch.
 
-    With ``publish`` set, each batch upserts the bins it changed into
-    ``publish_table``: complete bins replace stored rows; a bin that became
+    Every changed bin is upserted into the ``bins`` table (incomplete ones
+    included). With ``publish`` set, the rollup table ``publish_table`` is
+    kept current too: complete bins replace stored rows; a bin that became
     incomplete is taken out again, or, if the store held a row for it before
-    the stream started (kept in ``base_table``), that row returns.
+    the stream started (kept in ``base_table``), that row returns. Both writes
+    replace rows by key, so a replayed batch changes nothing.
     """
 
     def __init__(
         self,
         state: RollupStore,
-        now: datetime,
-        retention: timedelta = RETENTION,
-        interval: timedelta = TEN_MINUTES,
-        agg: str = "mean",
+        numeric: Sequence[str],
         keys: Sequence[str] = ("host",),
         time_col: str = "time",
-        numeric: Sequence[str] = (),
         publish: RollupStore | None = None,
         publish_table: str | None = None,
         base_table: str | None = None,
     ):
-        self.thinned = ThinnedTable(RollupStore(state.spark, state.root, hourly=True), "thinned", keys, time_col)
-        self.bins = BinTable(state, "bins", now, retention, interval, agg, keys, time_col)
+        self.state = state
         self.numeric = tuple(numeric)
+        self.keys = tuple(keys)
+        self.time_col = time_col
         self.publish = publish
         self.publish_table = publish_table
         self.base_table = base_table
-        self.keys = tuple(keys)
-        self.time_col = time_col
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        parts = self.thinned.merge(batch, batch_id)
-        if not parts:
-            return
-        touched, fresh = self.bins.recompute(self.thinned, batch, parts)
-        if self.publish is not None:
-            self._publish(touched, fresh)
-
-    def _publish(self, touched: DataFrame, fresh: DataFrame) -> None:
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
         on = [*self.keys, self.time_col]
+        staged = f"{self.state.root}/_changed/{batch_id}"
+        changed.write.mode("overwrite").parquet(staged)
+        fresh = self.state.spark.read.schema(changed.schema).parquet(staged)
+        if fresh.isEmpty():
+            return
+        self.state.upsert("bins", fresh, self.keys, self.time_col)
+        if self.publish is None:
+            return
         complete = drop_incomplete_bins(fresh, self.numeric)
-        incomplete = touched.join(complete.select(*[col(c) for c in on]), on=on, how="left_anti")
+        incomplete = fresh.select(*[col(c) for c in on]).join(
+            complete.select(*[col(c) for c in on]), on=on, how="left_anti"
+        )
         add = complete
         if self.base_table is not None and self.publish.exists(self.base_table):
             restore = self.publish.read(self.base_table).join(incomplete, on=on, how="left_semi")
             add = complete.unionByName(restore, allowMissingColumns=True)
-        self.publish.merge(self.publish_table, touched, add, self.keys, self.time_col)
+        self.publish.merge(self.publish_table, fresh.select(*[col(c) for c in on]), add, self.keys, self.time_col)
+
+    def read(self, complete_only: bool = True) -> DataFrame:
+        out = self.state.read("bins")
+        return drop_incomplete_bins(out, self.numeric) if complete_only else out
