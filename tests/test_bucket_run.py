@@ -89,3 +89,14 @@ def test_restart_equals_one_run(spark, bucket_dir, tmp_path):
     before = as_multiset(norm_rows(again.store.read("cpu_mean_downsampled").collect()))
     again.run()  # the finished run started once more changes nothing
     assert as_multiset(norm_rows(again.store.read("cpu_mean_downsampled").collect())) == before
+
+
+def test_tables_without_fields_can_be_skipped(spark, bucket_dir, tmp_path):
+    b = Bucket(spark, bucket_dir, "Lab")
+    run = BucketRun(
+        spark, b, RollupStore(spark, str(tmp_path / "store")), str(tmp_path / "snapshots"),
+        RunSettings(bucket="Lab", now=NOW, on_no_numeric="skip"),
+    )
+    got = {r.measurement: r.status for r in run.run().collect()}
+    assert got["status"] == "skipped" and got["cpu"] == "written"
+    assert not run.store.exists("status_mean_downsampled")

@@ -10,8 +10,10 @@ process tables excluded):
 4. aggregate it (or pass it through when it has no numeric field),
 5. upsert the result into ``<table>_<agg>_downsampled``,
 
-and record one status row. A table that fails is recorded as ``failed`` and the
-run goes on. Schemas differ between tables, so each gets its own plan; only
+and record one status row: ``written``, ``passthrough`` (no numeric field;
+rows stored unaggregated, or ``skipped`` when the settings ask for that),
+``empty`` (nothing inside the retention window) or ``failed`` (the table is
+missing, lacks its time or host column, or a step failed; the run goes on). Schemas differ between tables, so each gets its own plan; only
 names and row counts reach the Spark driver.
 
 A run is restartable: each finished table's status is journaled under the
@@ -155,6 +157,8 @@ class BucketRun:
                 return TableStatus(table, "empty", n_thinned, 0)
             retained = retention_filter(self.spark.read.parquet(path), s.now, s.retention, s.time_col)
             status, rows = rollup_or_passthrough(retained, s.interval, s.agg, s.keys, s.time_col)
+            if status == "passthrough" and s.on_no_numeric == "skip":
+                return TableStatus(table, "skipped", n_thinned, n_retained)
             sent = sent_path(self.store, self.key, table)
             sent_count = Observation(f"sent-{uuid.uuid4().hex[:8]}")
             rows.observe(sent_count, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(sent)

@@ -41,6 +41,9 @@ class RunSettings:
     keys: tuple[str, ...] = ("host",)
     time_col: str = "time"
     compression: str = "gzip"
+    #: What a table without numeric fields gets: "passthrough" stores its
+    #: retained rows unaggregated, "skip" stores nothing.
+    on_no_numeric: str = "passthrough"
     extra: dict = field(default_factory=dict)
 
     @property
