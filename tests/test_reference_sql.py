@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from tests.conftest import as_multiset, norm_rows
+from tests.conftest import as_multiset, data_dir, norm_rows
 from tidemark.plans import jobs
 from tidemark.plans.sql import reference_sql
 from tidemark.streaming import jobs as stream_jobs
@@ -37,11 +37,13 @@ def duck(bucket_dir: str, sql: str):
     return cols, cur.fetchall()
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_reference_sql(spark, name, scale):
+    bucket_dir = data_dir(scale)
     sql = reference_sql()[name]
-    cols, expected = duck(sf001, sql)
-    df = job(name)(spark, sf001)
+    cols, expected = duck(bucket_dir, sql)
+    df = job(name)(spark, bucket_dir)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     got = df.collect()
     assert as_multiset(norm_rows(got)) == as_multiset(norm_rows(expected))
