@@ -141,3 +141,12 @@ def test_queries_leave_scratch_inside_checkpoint_dir(spark, sf0001):
     ckpt = spark.sparkContext.getConf().get("spark.checkpoint.dir")
     jobs.quarantine_null_hosts(spark, sf0001)
     assert os.path.isdir(os.path.join(ckpt, "tidemark-runs"))
+
+
+def test_compression_report(spark, sf0001):
+    rows = {r.measurement: r for r in jobs.snapshot_compression_report(spark, sf0001).collect()}
+    cpu = rows["cpu"]
+    assert cpu.source_bytes == os.path.getsize(f"{sf0001}/cpu.parquet")
+    assert cpu.source_rows == spark.read.parquet(f"{sf0001}/cpu.parquet").count()
+    assert cpu.snapshot_rows == jobs.last_per_minute(spark, sf0001).count()
+    assert cpu.snapshot_bytes > 0 and math.isclose(cpu.ratio, cpu.source_bytes / cpu.snapshot_bytes)

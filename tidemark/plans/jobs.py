@@ -44,6 +44,7 @@ from tidemark.operators.ordering import (
     with_part,
 )
 from tidemark.operators.quality import (
+    bin_gaps,
     daily_series_cardinality,
     incomplete_bins,
     null_key_rows,
@@ -62,7 +63,12 @@ from tidemark.plans.bucket_run import BucketRun, RunStopped, discovered_names
 from tidemark.plans.measurement import downsample_measurement as rollup, thin_and_retain
 from tidemark.plans.settings import RunSettings, run_dir
 from tidemark.sinks.line_protocol import to_line_protocol, write_line_protocol
-from tidemark.sinks.snapshot import snapshot_path, snapshot_report as report_one, write_snapshot
+from tidemark.sinks.snapshot import (
+    snapshot_bytes,
+    snapshot_path,
+    snapshot_report as report_one,
+    write_snapshot,
+)
 from tidemark.sinks.store import RollupStore
 from tidemark.sources.bucket import Bucket
 from tidemark.sources.catalog import (
@@ -513,6 +519,48 @@ def snapshot_report(spark: SparkSession, bucket_dir: str) -> DataFrame:
     return reduce(lambda x, y: x.unionByName(y), frames)
 
 
+def snapshot_compression_report(spark: SparkSession, bucket_dir: str) -> DataFrame:
+    """Per table: rows and bytes of the source table against its thinned GZIP snapshot.
+
+    How much thinning and compression shrink each measurement; the size report
+    only gives the snapshot side. Each figure is a one-row aggregate; they are
+    stacked and summed into one row per table, so nothing is collected.
+    """
+    s, b = _setup(spark, bucket_dir)
+    root = f"{run_dir(spark, 'compression')}/snapshots"
+    figures = ("source_rows", "snapshot_rows", "source_bytes", "snapshot_bytes")
+
+    def only(name: str, frame: DataFrame) -> DataFrame:
+        return frame.select(*[(F.col(name) if f == name else F.lit(0)).cast("bigint").alias(f) for f in figures])
+
+    frames = []
+    for name, df in existing_measurements(b, s):
+        path = snapshot_path(root, s.bucket, name)
+        snap = write_snapshot(thin(df, s.keys, s.time_col), path, s.keys, s.time_col, s.compression)
+        stacked = reduce(
+            lambda x, y: x.unionByName(y),
+            [
+                only("source_rows", df.agg(F.count(F.lit(1)).alias("source_rows"))),
+                only("snapshot_rows", snap.agg(F.count(F.lit(1)).alias("snapshot_rows"))),
+                only("source_bytes", snapshot_bytes(spark, b.path(name), "*").withColumnRenamed("bytes", "source_bytes")),
+                only("snapshot_bytes", snapshot_bytes(spark, path).withColumnRenamed("bytes", "snapshot_bytes")),
+            ],
+        )
+        frames.append(
+            stacked.agg(*[F.sum(f).alias(f) for f in figures]).select(F.lit(name).alias("measurement"), *figures)
+        )
+    out = reduce(lambda x, y: x.unionByName(y), frames)
+    return out.withColumn(
+        "ratio", F.when(F.col("snapshot_bytes") > 0, F.col("source_bytes") / F.col("snapshot_bytes"))
+    )
+
+
+def rollup_gaps(spark: SparkSession, bucket_dir: str) -> DataFrame:
+    """Runs of missing ten-minute bins between the stored cpu rollup rows of each host."""
+    s, b = _setup(spark, bucket_dir)
+    return bin_gaps(b.read("cpu_mean_downsampled"), s.interval)
+
+
 def format_bytes_job(spark: SparkSession, bucket_dir: str) -> DataFrame:
     """Snapshot sizes with thousands separators."""
     return snapshot_report(spark, bucket_dir).select(

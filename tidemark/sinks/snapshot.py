@@ -42,14 +42,14 @@ def write_snapshot(
     return df.sparkSession.read.parquet(path)
 
 
-def snapshot_bytes(spark: SparkSession, path: str) -> DataFrame:
-    """One row, ``bytes``: total size of the snapshot's Parquet data files.
+def snapshot_bytes(spark: SparkSession, path: str, pattern: str = "*.parquet") -> DataFrame:
+    """One row, ``bytes``: total size of the Parquet data files under ``path``.
 
     Reads file metadata only; the file contents are not loaded.
     """
     return (
         spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.parquet")
+        .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
         .load(path)
         .agg(F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("bytes"))
