@@ -183,3 +183,20 @@ def test_export_lines_parse_back_to_stored_rows(spark, sf0001):
         row = stored[(tags["host"], t)]
         for k, v in fields.items():
             assert math.isclose(v, row[k], rel_tol=0, abs_tol=0)
+
+
+def test_doubles_print_as_plain_decimals(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from tidemark.sinks.line_protocol import plain_decimal
+
+    rnd = random.Random(3)
+    values = [1e7, 1.0e-5, -2.5e-12, 123456789.123, 0.1, -0.0, 5e-324, 1.7976931348623157e308, 3.0, 1e21]
+    values += [rnd.uniform(-1, 1) * 10 ** rnd.randint(-30, 30) for _ in range(300)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    for v, text in df.select("v", plain_decimal(F.col("v")).alias("t")).collect():
+        assert "E" not in text and "e" not in text
+        assert re.fullmatch(r"-?\d+\.\d+", text), text
+        assert float(text) == v
