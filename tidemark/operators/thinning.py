@@ -94,15 +94,18 @@ def thinning_dropped_series(
     Both maxima are windows over the same (keys, minute) partitioning, so this
     costs one shuffle.
     """
-    slot = floor_micros(time_col, grain)
-    host_max = helper_name(df.columns, "host_max")
-    series_max = helper_name([*df.columns, host_max], "series_max")
-    by_host = Window.partitionBy(*[col(k) for k in keys], slot)
-    by_series = Window.partitionBy(*[col(k) for k in keys], slot, *[col(s) for s in series])
+    slot = helper_name(df.columns, "slot")
+    host_max = helper_name([*df.columns, slot], "host_max")
+    series_max = helper_name([*df.columns, slot, host_max], "series_max")
+    # One slot column shared by both windows: the (keys, slot) partitioning of
+    # the first then also serves the second, finer one, with no second shuffle.
+    by_host = Window.partitionBy(*[col(k) for k in keys], F.col(slot))
+    by_series = Window.partitionBy(*[col(k) for k in keys], F.col(slot), *[col(s) for s in series])
     return (
         df.where(keys_present([*keys, *series], time_col))
+        .withColumn(slot, floor_micros(time_col, grain))
         .withColumn(host_max, F.max(col(time_col)).over(by_host))
         .withColumn(series_max, F.max(col(time_col)).over(by_series))
         .where((col(time_col) == F.col(series_max)) & (col(time_col) < F.col(host_max)))
-        .drop(host_max, series_max)
+        .drop(slot, host_max, series_max)
     )
