@@ -13,7 +13,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -27,7 +27,14 @@ from pyspark.sql.types import (
 )
 
 from tidemark.functions.naming import destination_name, format_bytes, name_matches, report_key
-from tidemark.functions.timecols import col, retention_cutoff, time_bin, truncate_minute
+from tidemark.functions.timecols import (
+    col,
+    floor_micros,
+    ntz_literal,
+    retention_cutoff,
+    time_bin,
+    truncate_minute,
+)
 from tidemark.operators.downsample import (
     downsample,
     downsample_from_first_day,
@@ -52,8 +59,10 @@ from tidemark.operators.quality import (
     series_inventory as inventory,
     series_percentiles,
 )
-from tidemark.operators.schema import field_plan, numeric_fields as numeric_columns
+from tidemark.operators.schema import field_plan, helper_name, numeric_fields as numeric_columns
 from tidemark.operators.thinning import (
+    MINUTE,
+    keys_present,
     join_latest_times as semi_join_latest,
     last_per_minute as thin,
     latest_time_per_minute as latest_times,
@@ -70,7 +79,7 @@ from tidemark.sinks.snapshot import (
     write_snapshot,
 )
 from tidemark.sinks.store import RollupStore
-from tidemark.sources.bucket import Bucket
+from tidemark.sources.bucket import Bucket, MeasurementError, check_measurement
 from tidemark.sources.catalog import (
     discover_measurements as discover,
     exclude_tables as exclude,
@@ -107,8 +116,10 @@ def existing_measurements(bucket: Bucket, s: RunSettings) -> list[tuple[str, Dat
     """Discovered tables that exist, each with its DataFrame."""
     out = []
     for name in discovered_names(bucket, s):
-        if bucket.exists(name):
+        try:
             out.append((name, bucket.read(name)))
+        except MeasurementError:
+            continue
     return out
 
 
@@ -366,8 +377,6 @@ SCHEMA_REPORT_SCHEMA = StructType(
 
 def measurement_schema_report(spark: SparkSession, bucket_dir: str) -> DataFrame:
     """Per discovered table: does it exist, can it be rolled up, which columns are averaged or dropped."""
-    from tidemark.sources.bucket import MeasurementError, check_measurement
-
     s, b = _setup(spark, bucket_dir)
     rows = []
     for name in discovered_names(b, s):
@@ -387,12 +396,6 @@ def measurement_schema_report(spark: SparkSession, bucket_dir: str) -> DataFrame
 
 def _thin_counts(name: str, df: DataFrame, s: RunSettings) -> DataFrame:
     """raw, thinned and retained row counts of one table in one pass and one shuffle."""
-    from pyspark.sql import Window
-
-    from tidemark.functions.timecols import floor_micros
-    from tidemark.operators.schema import helper_name
-    from tidemark.operators.thinning import MINUTE, keys_present
-
     rank = helper_name(df.columns, "rank")
     w = Window.partitionBy(*[col(k) for k in s.keys], floor_micros(s.time_col, MINUTE)).orderBy(
         col(s.time_col).desc()
@@ -630,8 +633,6 @@ def incremental_downsample(
     days before the run date. The second run reads only rows at or after it (a
     filter pushed to the scan) and touches only their bins.
     """
-    from tidemark.functions.timecols import ntz_literal
-
     s, b = _setup(spark, bucket_dir)
     if since is None:
         since = datetime.combine(s.now.date() - timedelta(days=days_back), datetime.min.time())
