@@ -84,7 +84,7 @@ def test_stream_equals_batch_with_restart(spark, tmp_path, rows):
 
     batch = spark.createDataFrame(rows, SCHEMA)
     want_thin = as_multiset(norm_rows(last_per_minute(batch).collect()))
-    got_thin = as_multiset(norm_rows(thinned.read().select(*SCHEMA.fieldNames()).collect()))
+    got_thin = as_multiset(norm_rows(thinned.read(SCHEMA).collect()))
     assert got_thin == want_thin
     want = as_multiset(norm_rows(downsample_measurement(batch, NOW).collect()))
     got = as_multiset(norm_rows(sink.read().select("host", "time", "u", "s").collect()))
@@ -92,16 +92,15 @@ def test_stream_equals_batch_with_restart(spark, tmp_path, rows):
 
 
 def test_replayed_batch_changes_nothing(spark, tmp_path, rows):
-    store = RollupStore(spark, str(tmp_path / "state"))
-    from tidemark.streaming.state import ThinnedTable
-
-    thin = ThinnedTable(store, "thinned")
-    df = spark.createDataFrame(rows[:150], SCHEMA)
-    thin.merge(df, 0)
-    thin.merge(spark.createDataFrame(rows[150:], SCHEMA), 1)
-    once = as_multiset(norm_rows(thin.read().select(*SCHEMA.fieldNames()).collect()))
-    thin.merge(spark.createDataFrame(rows[150:], SCHEMA), 1)  # the same batch again after a failure
-    assert as_multiset(norm_rows(thin.read().select(*SCHEMA.fieldNames()).collect())) == once
+    from tidemark.streaming.state import ThinnedLog
+
+    log = ThinnedLog(spark, str(tmp_path / "log"))
+    log.append(spark.createDataFrame(rows[:150], SCHEMA), 0)
+    log.append(spark.createDataFrame(rows[150:], SCHEMA), 1)
+    once = as_multiset(norm_rows(log.read(SCHEMA).collect()))
+    assert once == as_multiset(norm_rows(last_per_minute(spark.createDataFrame(rows, SCHEMA)).collect()))
+    log.append(spark.createDataFrame(rows[150:], SCHEMA), 1)  # the same batch again after a failure
+    assert as_multiset(norm_rows(log.read(SCHEMA).collect())) == once
 
 
 def test_published_rollup_restores_stored_bins(spark, tmp_path):

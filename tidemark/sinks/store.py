@@ -24,24 +24,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.timecols import col, epoch_micros
+from tidemark.functions.timecols import col
 
 PARTITION_COL = "bin_date"
-HOUR_COL = "bin_hour"
 
 
 class RollupStore:
-    """Upsert-able tables below one root folder.
+    """Upsert-able tables below one root folder, partitioned by UTC date."""
 
-    Tables are partitioned by UTC date; with ``hourly=True`` also by hour of
-    day, for tables so large that rewriting a whole day per change would cost
-    too much (such as streaming state that holds thinned samples).
-    """
-
-    def __init__(self, spark: SparkSession, root: str, hourly: bool = False):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.parts = [PARTITION_COL, HOUR_COL] if hourly else [PARTITION_COL]
+        self.parts = [PARTITION_COL]
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -67,24 +61,15 @@ class RollupStore:
         for p in self.parts:
             if p in rows.columns:
                 raise ValueError(f"column name {p!r} is reserved by the store")
-        out = rows.withColumn(PARTITION_COL, col(time_col).cast("date"))
-        if HOUR_COL in self.parts:
-            day_us = 86_400_000_000
-            hour = F.floor(F.pmod(epoch_micros(col(time_col)), F.lit(day_us)) / F.lit(3_600_000_000))
-            out = out.withColumn(HOUR_COL, hour.cast("int"))
-        return out
+        return rows.withColumn(PARTITION_COL, col(time_col).cast("date"))
 
     def touched(self, rows: DataFrame) -> list[tuple]:
-        """The partitions ``rows`` (with partition columns) fall in: one tuple per date or hour."""
+        """The partitions ``rows`` (with the partition column) fall in: one per date."""
         return [tuple(r) for r in rows.select(*self.parts).distinct().collect()]
 
     def _in(self, df: DataFrame, parts: list[tuple]) -> DataFrame:
-        """Rows of the listed partitions; a filter on partition columns only, so it prunes files."""
-        if len(self.parts) == 1:
-            return df.where(F.col(PARTITION_COL).isin([p[0] for p in parts]))
-        key = F.concat_ws("/", *[F.col(c).cast("string") for c in self.parts])
-        days = sorted({p[0] for p in parts})
-        return df.where(F.col(PARTITION_COL).isin(days) & key.isin(["/".join(str(v) for v in p) for p in parts]))
+        """Rows of the listed dates; a filter on the partition column only, so it prunes files."""
+        return df.where(F.col(PARTITION_COL).isin([p[0] for p in parts]))
 
     def replace(self, table: str, rows: DataFrame, time_col: str = "time") -> None:
         """Write ``rows`` as the whole table (used to load a table into the store)."""
@@ -94,7 +79,7 @@ class RollupStore:
         """Rows range-partitioned and sorted by (partition columns, ``order``).
 
         Each task then covers a narrow band of partitions, so a write spanning
-        many days or hours makes few files, each sorted for row-group pruning,
+        many days makes few files, each sorted for row-group pruning,
         while a large partition still spreads over several tasks.
         """
         order = [c for c in order if c in rows.columns]
@@ -168,7 +153,7 @@ class RollupStore:
         touched = remove_p.select(*self.parts)
         if add_p is not None and remove is not None:
             touched = touched.union(add_p.select(*self.parts))
-        # The touched partitions: one per day (or hour) the change spans.
+        # The touched partitions: one per day the change spans.
         parts = self.touched(touched)
         if not parts:
             return

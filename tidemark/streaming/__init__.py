@@ -8,12 +8,13 @@ were already output.
   touches only the bins its rows fall in and emits the bins it changed, which
   are upserted by key into the bins table and, optionally, the published
   rollup.
-- Thinned rows themselves (the full rows, not aggregates) are merged per
-  micro-batch into an hourly-partitioned table
-  (:class:`~tidemark.streaming.state.ThinnedTable`).
+- Thinned rows themselves (the full rows, not aggregates) are appended per
+  micro-batch, thinned within the batch, to a log
+  (:class:`~tidemark.streaming.state.ThinnedLog`) that readers thin once more.
 
-Progress lives in the stream checkpoint, and every write replaces rows by key,
-so a restart after a failure neither loses nor repeats rows.
+Progress lives in the stream checkpoint; a replayed batch overwrites its own
+output (log folder, or rows by key), so a restart after a failure neither
+loses nor repeats rows.
 
 :func:`tidemark.streaming.watermark.watermarked_rollup` is the other design:
 emit each bin once when the watermark passes its end, dropping rows that come
@@ -22,12 +23,12 @@ later.
 
 from tidemark.streaming.bin_state import stateful_bin_means
 from tidemark.streaming.sources import measurement_stream
-from tidemark.streaming.state import BinSink, ThinnedTable, ThinningSink
+from tidemark.streaming.state import BinSink, ThinnedLog, ThinningSink
 from tidemark.streaming.watermark import watermarked_rollup
 
 __all__ = [
     "BinSink",
-    "ThinnedTable",
+    "ThinnedLog",
     "ThinningSink",
     "stateful_bin_means",
     "measurement_stream",

@@ -20,7 +20,7 @@ from tidemark.sinks.store import RollupStore
 from tidemark.sources.bucket import Bucket
 from tidemark.streaming.sources import measurement_stream
 from tidemark.streaming.bin_state import stateful_bin_means
-from tidemark.streaming.state import BinSink, ThinnedTable, ThinningSink
+from tidemark.streaming.state import BinSink, ThinnedLog, ThinningSink
 from tidemark.streaming.watermark import watermarked_rollup
 
 
@@ -37,20 +37,12 @@ def run_stream_thinning(
     work: str,
     settings: RunSettings,
     max_files_per_trigger: int | None = 1,
-) -> ThinnedTable:
+) -> ThinnedLog:
     """Run (or resume) streaming thinning until the source has no new files."""
-    sink = ThinningSink(RollupStore(spark, f"{work}/state"), settings.keys, settings.time_col)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            sink(batch, batch_id)
-        finally:
-            batch.unpersist()
-
+    sink = ThinningSink(f"{work}/thinned", spark, settings.keys, settings.time_col)
     stream = measurement_stream(spark, source_folder, schema, pattern, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(each_batch), f"{work}/checkpoint")
-    return sink.thinned
+    _run(stream.writeStream.foreachBatch(sink), f"{work}/checkpoint")
+    return sink.log
 
 
 def run_stream_rollup(
@@ -96,8 +88,8 @@ def _cpu_stream_setup(spark: SparkSession, bucket_dir: str, job: str):
 def stream_last_per_minute(spark: SparkSession, bucket_dir: str) -> DataFrame:
     """cpu thinned as it arrives; the thinned rows after all input."""
     s, b, schema, work = _cpu_stream_setup(spark, bucket_dir, "stream-thin")
-    thinned = run_stream_thinning(spark, b.root, "cpu.parquet", schema, work, s)
-    return thinned.read().select(*schema.fieldNames())
+    log = run_stream_thinning(spark, b.root, "cpu.parquet", schema, work, s)
+    return log.read(schema)
 
 
 def stream_downsample_measurement(spark: SparkSession, bucket_dir: str) -> DataFrame:

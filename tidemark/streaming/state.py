@@ -1,65 +1,64 @@
-"""Tables that carry a streaming rollup's state from one micro-batch to the next."""
+"""What streaming jobs keep between micro-batches: a log of thinned rows, and the bins table."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tidemark.functions.timecols import col
 from tidemark.operators.downsample import drop_incomplete_bins
-from tidemark.operators.thinning import keys_present, last_per_minute
-from tidemark.sinks.store import RollupStore
+from tidemark.operators.thinning import last_per_minute
+from tidemark.sinks.store import PARTITION_COL, RollupStore
 
-#: Hidden column naming the micro-batch that stored a thinned row.
-BATCH_COL = "_batch"
 
+class ThinnedLog:
+    """Thinned rows of a stream, kept as an append-only log of per-batch results.
 
-class ThinnedTable:
-    """Every series' latest rows per minute over all rows seen so far.
-
-    Merging a batch thins the union of the stored rows of the batch's dates and
-    the batch's rows: ``thin(thin(A) + B) == thin(A + B)``, ties and repeats
-    included. Each stored row remembers its batch, so a batch replayed after a
-    failure first takes out its own earlier rows and the merge stays
-    idempotent.
+    Thinning composes: ``thin(A + B) == thin(thin(A) + thin(B))``, ties and
+    repeats included. So each micro-batch thins only its own rows and appends
+    them under ``batch=<id>``; reading the log thins it once more. A batch
+    costs in proportion to its own size (nothing stored is rewritten), and a
+    batch replayed after a failure overwrites its own folder, so it is counted
+    once. The log is partitioned by batch and UTC date, so readers that need a
+    time range prune by date.
     """
 
-    def __init__(self, store: RollupStore, table: str, keys: Sequence[str] = ("host",), time_col: str = "time"):
-        self.store = store
-        self.table = table
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] = ("host",), time_col: str = "time"):
+        self.spark = spark
+        self.root = root.rstrip("/")
         self.keys = tuple(keys)
         self.time_col = time_col
 
-    def merge(self, batch: DataFrame, batch_id: int) -> list[tuple]:
-        """Merge one batch; return the partitions (hours) it touched."""
-        rows = batch.where(keys_present(self.keys, self.time_col)).withColumn(BATCH_COL, F.lit(batch_id))
-        rows = self.store._partitioned(rows, self.time_col)
-        parts = self.store.touched(rows)
-        if not parts:
-            return []
-        old = self.store.read_parts(self.table, parts)
-        combined = rows if old is None else old.where(F.col(BATCH_COL) != batch_id).unionByName(rows)
-        self.store.swap_in(self.table, last_per_minute(combined, self.keys, self.time_col))
-        return parts
-
-    def read(self) -> DataFrame:
-        return self.store.read(self.table).drop(BATCH_COL)
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        thinned = last_per_minute(batch, self.keys, self.time_col)
+        (
+            thinned.withColumn(PARTITION_COL, col(self.time_col).cast("date"))
+            .write.mode("overwrite")
+            .partitionBy(PARTITION_COL)
+            .parquet(f"{self.root}/batch={batch_id}")
+        )
 
-    def read_parts(self, parts: list[tuple]) -> DataFrame | None:
-        old = self.store.read_parts(self.table, parts)
-        return None if old is None else old.drop(BATCH_COL, *self.store.parts)
+    def read(self, schema: StructType) -> DataFrame:
+        """The thinned rows of everything appended so far, columns as in ``schema``."""
+        try:
+            log = self.spark.read.parquet(self.root)
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        rows = log.select(*[col(c) for c in schema.fieldNames()])
+        return last_per_minute(rows, self.keys, self.time_col)
 
 
 class ThinningSink:
-    """``foreachBatch`` handler that merges each micro-batch into a :class:`ThinnedTable`."""
+    """``foreachBatch`` handler that appends each micro-batch's thinned rows to a :class:`ThinnedLog`."""
 
-    def __init__(self, state: RollupStore, keys: Sequence[str] = ("host",), time_col: str = "time"):
-        self.thinned = ThinnedTable(RollupStore(state.spark, state.root, hourly=True), "thinned", keys, time_col)
+    def __init__(self, root: str, spark: SparkSession, keys: Sequence[str] = ("host",), time_col: str = "time"):
+        self.log = ThinnedLog(spark, root, keys, time_col)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.thinned.merge(batch, batch_id)
+        self.log.append(batch, batch_id)
 
 
 class BinSink:
