@@ -179,13 +179,6 @@ class RollupStore:
             .parquet(self.path(table))
         )
 
-    def read_parts(self, table: str, parts: list[tuple]) -> DataFrame | None:
-        """Stored rows of the given partitions, partition columns included; None if the table is new."""
-        stored = self._raw(table)
-        if stored is None:
-            return None
-        return self._in(stored, parts)
-
 
 def one_row_per_key(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """One row per key: the least of the other columns, compared as a struct.
