@@ -200,3 +200,14 @@ def test_doubles_print_as_plain_decimals(spark):
         assert "E" not in text and "e" not in text
         assert re.fullmatch(r"-?\d+\.\d+", text), text
         assert float(text) == v
+
+
+def test_upsert_with_a_new_field(spark, tmp_path):
+    store = RollupStore(spark, str(tmp_path / "store"))
+    store.replace("t", spark.createDataFrame([("a", d("2024-01-01 10:00:00"), 1.0)], ROLLUP))
+    wider = spark.createDataFrame(
+        [("a", d("2024-01-02 10:00:00"), 2.0, 5.0)], "host string, time timestamp_ntz, v double, w double"
+    )
+    store.upsert("t", wider)
+    got = {r.time: (r.v, r.w) for r in store.read("t").collect()}
+    assert got == {d("2024-01-01 10:00:00"): (1.0, None), d("2024-01-02 10:00:00"): (2.0, 5.0)}

@@ -41,8 +41,10 @@ class RollupStore:
         return f"{self.root}/{table}"
 
     def _raw(self, table: str) -> DataFrame | None:
+        # Upserts rewrite only some dates, so files of one table can differ in
+        # columns (a field added later): merge all footers.
         try:
-            return self.spark.read.parquet(self.path(table))
+            return self.spark.read.option("mergeSchema", "true").parquet(self.path(table))
         except AnalysisException:
             return None
 

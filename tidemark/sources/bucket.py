@@ -60,9 +60,13 @@ class Bucket:
         return f"{self.root}/{escaped}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        """All rows and columns of a table as stored; raises MeasurementError if missing."""
+        """All rows and columns of a table as stored; raises MeasurementError if missing.
+
+        Footers of all files are merged, so a field that only newer files carry
+        is still read (older rows get null).
+        """
         try:
-            return self.spark.read.parquet(self.path(table))
+            return self.spark.read.option("mergeSchema", "true").parquet(self.path(table))
         except AnalysisException as e:
             raise MeasurementError(table, f"cannot be read ({e.getCondition() or 'error'})") from e
 
