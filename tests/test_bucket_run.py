@@ -100,3 +100,26 @@ def test_tables_without_fields_can_be_skipped(spark, bucket_dir, tmp_path):
     got = {r.measurement: r.status for r in run.run().collect()}
     assert got["status"] == "skipped" and got["cpu"] == "written"
     assert not run.store.exists("status_mean_downsampled")
+
+
+def test_failed_tables_can_be_retried(spark, bucket_dir, tmp_path):
+    run = make_run(spark, bucket_dir, tmp_path)
+    real = run.roll_up
+    calls = []
+
+    def flaky(table):
+        calls.append(table)
+        if table == "cpu" and calls.count("cpu") == 1:
+            from tidemark.plans.bucket_run import TableStatus
+
+            return TableStatus(table, "failed", error="executor lost (made up for the test)")
+        return real(table)
+
+    run.roll_up = flaky
+    first = {r.measurement: r.status for r in run.run().collect()}
+    assert first["cpu"] == "failed"
+    again = {r.measurement: r.status for r in run.run().collect()}
+    assert again["cpu"] == "failed" and calls.count("cpu") == 1  # a restart keeps the outcome
+    second = {r.measurement: r.status for r in run.run(retry_failed=True).collect()}
+    assert second["cpu"] == "written" and calls.count("cpu") == 2
+    assert calls.count("status") == 1  # finished tables are not redone

@@ -18,7 +18,7 @@ names and row counts reach the Spark driver.
 
 A run is restartable: each finished table's status is journaled under the
 store, keyed by bucket and run time, and a restarted run skips the tables the
-journal holds. Every step replaces what it writes (snapshots whole, rollups by
+journal holds (failed ones too, unless asked to retry them). Every step replaces what it writes (snapshots whole, rollups by
 key), so a table stopped part-way is simply done again.
 """
 
@@ -175,15 +175,18 @@ class BucketRun:
             return TableStatus(table, "failed", error=f"{type(e).__name__}: {e}")
 
     # -- whole bucket ------------------------------------------------------------
-    def run(self, stop_after: int | None = None) -> DataFrame:
+    def run(self, stop_after: int | None = None, retry_failed: bool = False) -> DataFrame:
         """Roll up every table not yet finished; return one status row per table.
 
         Up to ``parallel_tables`` tables are rolled up at once: their Spark jobs
         are independent and share the cluster. ``stop_after`` ends the call with
         :class:`RunStopped` once that many tables were processed in it, leaving
-        the rest to a restart.
+        the rest to a restart. A table that failed is a finished outcome of the
+        run; ``retry_failed`` tries such tables again.
         """
         done = self.finished()
+        if retry_failed:
+            done = {t: st for t, st in done.items() if st.status != "failed"}
         names = discovered_names(self.bucket, self.settings)
         pending = [t for t in names if t not in done]
         todo = pending if stop_after is None else pending[:stop_after]

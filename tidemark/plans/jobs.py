@@ -673,7 +673,9 @@ def downsample_bucket(spark: SparkSession, bucket_dir: str) -> DataFrame:
 def resume_downsample_bucket(spark: SparkSession, bucket_dir: str, tables_per_start: int = 2) -> DataFrame:
     """A bucket run stopped every few tables and restarted until done; the stored cpu rollup after it."""
     run = _bucket_run(spark, bucket_dir, "resume")
-    while True:
+    # Every start finishes at least one table, so this many starts always suffice.
+    starts = len(discovered_names(run.bucket, run.settings)) + 1
+    for _ in range(starts):
         try:
             run.run(stop_after=tables_per_start)
             break
