@@ -103,6 +103,20 @@ def test_replayed_batch_changes_nothing(spark, tmp_path, rows):
     assert as_multiset(norm_rows(log.read(SCHEMA).collect())) == once
 
 
+def test_compacted_log_reads_the_same(spark, tmp_path, rows):
+    from tidemark.streaming.state import ThinnedLog
+
+    log = ThinnedLog(spark, str(tmp_path / "log"))
+    for i, start in enumerate(range(0, len(rows), 80)):
+        log.append(spark.createDataFrame(rows[start : start + 80], SCHEMA), i)
+        if i == 2:
+            log.compact(SCHEMA, 2)
+    want = as_multiset(norm_rows(last_per_minute(spark.createDataFrame(rows, SCHEMA)).collect()))
+    assert as_multiset(norm_rows(log.read(SCHEMA).collect())) == want
+    log.compact(SCHEMA, i)
+    assert as_multiset(norm_rows(log.read(SCHEMA).collect())) == want
+
+
 def test_published_rollup_restores_stored_bins(spark, tmp_path):
     t0 = datetime(2024, 1, 30, 10, 0, 0)
     stored = spark.createDataFrame([("a", t0, 100.0, 100.0)], "host string, time timestamp_ntz, u double, s double")

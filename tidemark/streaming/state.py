@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.functions.timecols import col
@@ -41,14 +43,52 @@ class ThinnedLog:
             .parquet(f"{self.root}/batch={batch_id}")
         )
 
-    def read(self, schema: StructType) -> DataFrame:
-        """The thinned rows of everything appended so far, columns as in ``schema``."""
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.root)
+        except AnalysisException:
+            return None
+
+    def _base(self) -> tuple[DataFrame | None, int]:
+        """The newest compacted base and the last batch it covers (-1 when there is none)."""
         try:
-            log = self.spark.read.parquet(self.root)
+            bases = self.spark.read.parquet(f"{self.root}_base")
         except AnalysisException:
+            return None, -1
+        upto = bases.agg(F.max("upto")).first()[0]
+        return bases.where(F.col("upto") == upto), int(upto)
+
+    def _rows(self, schema: StructType, upto: int | None = None) -> DataFrame:
+        names = schema.fieldNames()
+        base, covered = self._base()
+        log = self._log()
+        parts = [] if base is None else [base.select(*[col(c) for c in names])]
+        if log is not None:
+            recent = log.where(F.col("batch") > F.lit(covered))
+            if upto is not None:
+                recent = recent.where(F.col("batch") <= F.lit(upto))
+            parts.append(recent.select(*[col(c) for c in names]))
+        if not parts:
             return self.spark.createDataFrame([], schema)
-        rows = log.select(*[col(c) for c in schema.fieldNames()])
-        return last_per_minute(rows, self.keys, self.time_col)
+        return reduce(lambda a, b: a.unionByName(b), parts)
+
+    def read(self, schema: StructType) -> DataFrame:
+        """The thinned rows of everything appended so far, columns as in ``schema``.
+
+        The newest compacted base plus the batches after it, thinned once more.
+        """
+        return last_per_minute(self._rows(schema), self.keys, self.time_col)
+
+    def compact(self, schema: StructType, upto: int) -> None:
+        """Thin the base and batches up to ``upto`` into a new base ``upto=<upto>``.
+
+        Readers then skip those batches, so the read cost stays bounded by the
+        base and the batches since. Nothing is deleted: older bases and batch
+        folders stay until a retention job removes them, and a compaction that
+        fails part-way is simply run again.
+        """
+        rows = last_per_minute(self._rows(schema, upto), self.keys, self.time_col)
+        rows.write.mode("overwrite").parquet(f"{self.root}_base/upto={upto}")
 
 
 class ThinningSink:
