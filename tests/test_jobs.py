@@ -150,3 +150,17 @@ def test_compression_report(spark, sf0001):
     assert cpu.source_rows == spark.read.parquet(f"{sf0001}/cpu.parquet").count()
     assert cpu.snapshot_rows == jobs.last_per_minute(spark, sf0001).count()
     assert cpu.snapshot_bytes > 0 and math.isclose(cpu.ratio, cpu.source_bytes / cpu.snapshot_bytes)
+
+
+def test_reports_on_a_bucket_without_tables(spark, tmp_path):
+    listing = [("public", "iox", "gone", "BASE TABLE")]
+    spark.createDataFrame(listing, "table_catalog string, db_schema_name string, table_name string, table_type string") \
+        .write.parquet(str(tmp_path / "table_listing.parquet"))
+    d = str(tmp_path)
+    for job in (
+        jobs.row_count, jobs.repeated_points_report, jobs.approx_series_cardinality, jobs.series_inventory,
+        jobs.snapshot_report, jobs.snapshot_compression_report, jobs.numeric_fields, jobs.dropped_bins_report,
+    ):
+        assert job(spark, d).count() == 0, job.__name__
+    statuses = jobs.downsample_bucket(spark, d).collect()
+    assert [(r.measurement, r.status) for r in statuses] == [("gone", "failed")]

@@ -433,7 +433,9 @@ def repeated_points_report(spark: SparkSession, bucket_dir: str) -> DataFrame:
         repeated_rows(df).select(F.lit(n).alias("measurement"), "raw_rows", "distinct_rows", "repeated_rows")
         for n, df in existing_measurements(b, s)
     ]
-    return reduce(lambda x, y: x.unionByName(y), frames)
+    return _union(frames, StructType([StructField("measurement", StringType())] + [
+        StructField(c, LongType()) for c in ("raw_rows", "distinct_rows", "repeated_rows")
+    ]), spark)
 
 
 def approx_series_cardinality(spark: SparkSession, bucket_dir: str) -> DataFrame:
@@ -444,7 +446,8 @@ def approx_series_cardinality(spark: SparkSession, bucket_dir: str) -> DataFrame
         for n, df in existing_measurements(b, s)
         if "host" in df.columns
     ]
-    return reduce(lambda x, y: x.unionByName(y), frames)
+    schema = "measurement string, day date, hosts double"
+    return _union(frames, spark.createDataFrame([], schema).schema, spark)
 
 
 def approx_host_usage_percentiles(spark: SparkSession, bucket_dir: str) -> DataFrame:
@@ -499,7 +502,8 @@ def series_inventory(spark: SparkSession, bucket_dir: str) -> DataFrame:
         for n, df in existing_measurements(b, s)
         if "host" in df.columns
     ]
-    return reduce(lambda x, y: x.unionByName(y), frames)
+    schema = "measurement string, host string, first_time timestamp_ntz, last_time timestamp_ntz, rows bigint, active boolean"
+    return _union(frames, spark.createDataFrame([], schema).schema, spark)
 
 
 # ---------------------------------------------------------------- snapshots and reports
@@ -519,7 +523,8 @@ def snapshot_report(spark: SparkSession, bucket_dir: str) -> DataFrame:
         path = snapshot_path(root, s.bucket, name)
         write_snapshot(thin(df, s.keys, s.time_col), path, s.keys, s.time_col, s.compression)
         frames.append(report_one(spark, s.bucket, name, path))
-    return reduce(lambda x, y: x.unionByName(y), frames)
+    schema = "bucket string, measurement string, key string, bytes bigint, columns array<string>, markdown string"
+    return _union(frames, spark.createDataFrame([], schema).schema, spark)
 
 
 def snapshot_compression_report(spark: SparkSession, bucket_dir: str) -> DataFrame:
@@ -552,7 +557,8 @@ def snapshot_compression_report(spark: SparkSession, bucket_dir: str) -> DataFra
         frames.append(
             stacked.agg(*[F.sum(f).alias(f) for f in figures]).select(F.lit(name).alias("measurement"), *figures)
         )
-    out = reduce(lambda x, y: x.unionByName(y), frames)
+    schema = "measurement string, " + ", ".join(f"{f} bigint" for f in figures)
+    out = _union(frames, spark.createDataFrame([], schema).schema, spark)
     return out.withColumn(
         "ratio", F.when(F.col("snapshot_bytes") > 0, F.col("source_bytes") / F.col("snapshot_bytes"))
     )
