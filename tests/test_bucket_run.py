@@ -70,6 +70,9 @@ def test_statuses(spark, bucket_dir, tmp_path):
     assert stored.where("host = 'h1' AND time = '2024-01-20 08:00:00' AND usage < 0").count() == 0
     assert run.store.exists("status_mean_downsampled") and not run.store.exists("stale_mean_downsampled")
     assert spark.read.parquet(str(tmp_path / "snapshots" / "Lab" / "stale")).count() == 300
+    reports = {r.measurement: r for r in run.reports().collect()}
+    assert set(reports) == {"cpu", "status", "stale"}
+    assert reports["cpu"].key == "lab-cpu-parquet-filesize-report" and reports["cpu"].bytes > 0
 
 
 def test_restart_equals_one_run(spark, bucket_dir, tmp_path):

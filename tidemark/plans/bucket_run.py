@@ -153,6 +153,9 @@ class BucketRun:
             write_snapshot(thinned, path, s.keys, s.time_col, s.compression, observe=(counts, metrics))
             got = counts.get
             n_thinned, n_retained = int(got["thinned"]), int(got["retained"])
+            snapshot_report(self.spark, self.bucket.name, table, path).write.mode("overwrite").parquet(
+                self._report_path(table)
+            )
             if n_retained == 0:
                 return TableStatus(table, "empty", n_thinned, 0)
             retained = retention_filter(self.spark.read.parquet(path), s.now, s.retention, s.time_col)
@@ -203,21 +206,20 @@ class BucketRun:
         out = [done.get(t) or results[t] for t in names]
         return self.spark.createDataFrame([astuple(st) for st in out], STATUS_SCHEMA)
 
-    def reports(self) -> DataFrame | None:
-        """Size reports of the snapshots this run wrote (one row per snapshot)."""
-        frames = []
-        for table in discovered_names(self.bucket, self.settings):
-            path = snapshot_path(self.snapshot_root, self.bucket.name, table)
-            try:
-                frames.append(snapshot_report(self.spark, self.bucket.name, table, path))
-            except AnalysisException:
-                continue
-        if not frames:
-            return None
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+    def _report_path(self, table: str) -> str:
+        return f"{self.store.root}/_reports/{self.key}/{hashlib.sha1(table.encode()).hexdigest()[:16]}"
+
+    def reports(self) -> DataFrame:
+        """The size report of every snapshot this run wrote (one row per snapshot)."""
+        schema = "bucket string, measurement string, key string, bytes bigint, columns array<string>, markdown string"
+        try:
+            return (
+                self.spark.read.schema(schema)
+                .option("recursiveFileLookup", "true")
+                .parquet(f"{self.store.root}/_reports/{self.key}")
+            )
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
 
     def sent(self, table: str) -> DataFrame:
         """The rows this run sent to the store for ``table``."""
