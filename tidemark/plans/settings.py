@@ -64,7 +64,13 @@ class RunSettings:
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; a local session without one gets its own."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote (Spark Connect) session has no SparkContext here
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach") from None
+        return configured.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
