@@ -16,7 +16,11 @@ from pyspark.sql import SparkSession
 
 
 def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    """``TEST_DATA_DIR/<scale>``; the small table copy with odd rows is skipped where absent."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if scale == "odd" and not os.path.isdir(path):
+        pytest.skip("no odd-row tables next to the scale folders")
+    return path
 
 
 @pytest.fixture(scope="session")
