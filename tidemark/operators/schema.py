@@ -23,13 +23,13 @@ class FieldPlan:
     boolean: tuple[str, ...]
     #: Everything else other than time and keys (text tags, nested values): left out.
     dropped: tuple[str, ...]
+    #: All fields (columns other than time and keys) in schema order.
+    order: tuple[str, ...] = ()
 
     @property
     def averaged(self) -> tuple[str, ...]:
         """Aggregated columns in schema order (numeric and boolean)."""
-        return tuple(n for n in self._order if n in self.numeric or n in self.boolean)
-
-    _order: tuple[str, ...] = ()
+        return tuple(n for n in self.order if n in self.numeric or n in self.boolean)
 
     @property
     def can_roll_up(self) -> bool:
