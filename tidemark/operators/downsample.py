@@ -105,6 +105,7 @@ def downsample_from_first_day(
     time_col: str = "time",
     fields: Sequence[str] | None = None,
     drop_incomplete: bool = True,
+    minute_col: str | None = None,
 ) -> DataFrame:
     """Mean rollup whose bins are counted from midnight of each series' first day.
 
@@ -114,9 +115,12 @@ def downsample_from_first_day(
     ``gcd(interval, 1 day)``, which every origin and bin edge is a multiple of;
     the per-series origin is then a window over these bounded slot rows, never
     over raw rows, so a host with a large share of the data costs one task at
-    most ``retention / slot`` rows.
+    most ``retention / slot`` rows. When the slot is one minute and the input
+    carries its minute index in ``minute_col`` (as thinning can leave it), the
+    slot sums reuse the input's partitioning instead of shuffling again.
     """
-    plan = field_plan(df.schema, time_col, keys)
+    carried = [minute_col] if minute_col else []
+    plan = field_plan(df.drop(*carried).schema, time_col, keys)
     if fields is None:
         fields, required = plan.averaged, plan.numeric
     else:
@@ -131,9 +135,13 @@ def downsample_from_first_day(
     s = {f: helper_name([*cols, slot, first], f"sum_{i}") for i, f in enumerate(fields)}
     n = {f: helper_name([*cols, slot, first, *s.values()], f"cnt_{i}") for i, f in enumerate(fields)}
 
+    if minute_col is not None and slot_us == 60_000_000:
+        slot_expr = F.col(minute_col).alias(slot)
+    else:
+        slot_expr = floor_micros(time_col, timedelta(microseconds=slot_us)).alias(slot)
     slots = (
         df.where(keys_present(keys, time_col))
-        .groupBy(*[col(k) for k in keys], floor_micros(time_col, timedelta(microseconds=slot_us)).alias(slot))
+        .groupBy(*[col(k) for k in keys], slot_expr)
         .agg(
             *[F.sum(clean_value(f, types[f])).alias(s[f]) for f in fields],
             *[F.count(clean_value(f, types[f])).alias(n[f]) for f in fields],

@@ -37,17 +37,23 @@ def last_per_minute(
     keys: Sequence[str] = ("host",),
     time_col: str = "time",
     grain: timedelta = MINUTE,
+    slot_col: str | None = None,
 ) -> DataFrame:
-    """Every row at the latest time of its (keys, minute) group; columns unchanged."""
-    slot = floor_micros(time_col, grain)
+    """Every row at the latest time of its (keys, minute) group; columns unchanged.
+
+    With ``slot_col`` the minute index is kept as that extra column; the rows
+    stay partitioned by (keys, slot_col), so a following aggregation by the
+    same columns needs no new shuffle.
+    """
     rank = helper_name(df.columns, "thin_rank")
+    rows = df.where(keys_present(keys, time_col))
+    if slot_col is None:
+        slot = floor_micros(time_col, grain)
+    else:
+        rows = rows.withColumn(slot_col, floor_micros(time_col, grain))
+        slot = F.col(slot_col)
     w = Window.partitionBy(*[col(k) for k in keys], slot).orderBy(col(time_col).desc())
-    return (
-        df.where(keys_present(keys, time_col))
-        .withColumn(rank, F.rank().over(w))
-        .where(F.col(rank) == 1)
-        .drop(rank)
-    )
+    return rows.withColumn(rank, F.rank().over(w)).where(F.col(rank) == 1).drop(rank)
 
 
 def latest_time_per_minute(

@@ -320,7 +320,10 @@ def downsample_by_series(spark: SparkSession, bucket_dir: str) -> DataFrame:
 def downsample_7min_bins(spark: SparkSession, bucket_dir: str) -> DataFrame:
     """Seven-minute cpu rollup with bins counted from each host's first retained midnight."""
     s, b = _setup(spark, bucket_dir)
-    return downsample_from_first_day(thin_and_retain(b.read("cpu"), s.now, s.retention), timedelta(minutes=7))
+    cpu = b.read("cpu")
+    minute = helper_name(cpu.columns, "minute")
+    kept = thin(retention_filter(cpu, s.now, s.retention), s.keys, s.time_col, slot_col=minute)
+    return downsample_from_first_day(kept, timedelta(minutes=7), s.keys, s.time_col, minute_col=minute)
 
 
 def hourly_rollup_of_rollups(spark: SparkSession, bucket_dir: str) -> DataFrame:
