@@ -49,3 +49,16 @@ def test_report_key_and_bytes(spark):
     assert rows[0].k == "lab_metrics-mem-downsampled-parquet-filesize-report" and rows[0].t == "1,234,567"
     assert rows[1].k == "ops-win-cpu-parquet-filesize-report" and rows[1].t == "0"
     assert rows[2].k == "ä-ü-x-parquet-filesize-report" and rows[2].t == "999"
+
+
+def test_table_names_with_glob_characters(spark, tmp_path):
+    from tidemark.sources.bucket import Bucket, MeasurementError
+
+    rows = spark.createDataFrame([(1.0,)], "v double")
+    rows.write.parquet(str(tmp_path / "a[1]*.parquet"))
+    rows.union(rows).write.parquet(str(tmp_path / "a1x.parquet"))
+    b = Bucket(spark, str(tmp_path))
+    assert b.read("a[1]*").count() == 1
+    with pytest.raises(MeasurementError, match="time"):
+        b.scan_measurement("a[1]*")
+    assert not b.exists("missing")
