@@ -121,8 +121,8 @@ def test_failed_tables_can_be_retried(spark, bucket_dir, tmp_path):
     run.roll_up = flaky
     first = {r.measurement: r.status for r in run.run().collect()}
     assert first["cpu"] == "failed"
-    again = {r.measurement: r.status for r in run.run().collect()}
-    assert again["cpu"] == "failed" and calls.count("cpu") == 1  # a restart keeps the outcome
-    second = {r.measurement: r.status for r in run.run(retry_failed=True).collect()}
+    again = {r.measurement: r.status for r in run.run(retry_failed=False).collect()}
+    assert again["cpu"] == "failed" and calls.count("cpu") == 1  # asked to, a restart keeps the outcome
+    second = {r.measurement: r.status for r in run.run().collect()}
     assert second["cpu"] == "written" and calls.count("cpu") == 2
     assert calls.count("status") == 1  # finished tables are not redone

@@ -49,16 +49,10 @@ def destination_name(measurement: str | Column, agg: str = "mean") -> Column:
 def render_markdown(
     bucket: str | Column, measurement: str | Column, nbytes: str | Column, columns: str | Column
 ) -> Column:
-    """Short markdown size report for one snapshot.
-
-    A level-one heading with the table name, a Summary heading and one sentence
-    naming bucket, table, compressed size and the snapshot's columns.
-    """
+    """Markdown note on one snapshot: what it holds, how large it is and which columns it has."""
     b = F.lit(bucket) if isinstance(bucket, str) else bucket
     m = _c(measurement)
-    cols = F.concat(F.lit("["), F.array_join(_c(columns), ", "), F.lit("]"))
     return F.concat(
-        F.lit("# "), m, F.lit("\n\n## Summary\n\nThe "), b, F.lit(" "), m,
-        F.lit(" table is compressed to a Parquet file size of "), format_bytes(nbytes),
-        F.lit(" bytes.\nThe table contains the following columns "), cols, F.lit(".\n"),
+        F.lit("# "), m, F.lit("\n\n## Summary\n\nSnapshot of "), m, F.lit(" from bucket "), b, F.lit(": "),
+        format_bytes(nbytes), F.lit(" bytes on disk, with "), F.array_join(_c(columns), ", "), F.lit(".\n"),
     )

@@ -65,7 +65,10 @@ def drop_incomplete_bins(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Keep the rows in which every listed aggregate is non-null."""
     if not fields:
         return df
-    return df.where(reduce(lambda a, b: a & b, [col(f).isNotNull() for f in fields]))
+    # By position, as names may differ in case only.
+    placed = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+    full = [F.col(f"c{i}").isNotNull() for i, name in enumerate(df.columns) if name in set(fields)]
+    return placed.where(reduce(lambda a, b: a & b, full)).toDF(*df.columns)
 
 
 def downsample(
@@ -90,10 +93,14 @@ def downsample(
     else:
         required = tuple(fields)
     types = {f.name: f.dataType for f in df.schema.fields}
+    # Rows are grouped by the bin's number; its start is worked out once per bin.
+    number = helper_name([*df.columns], "bin")
+    start = micros_to_ntz(F.col(number) * F.lit(width_micros(interval)))
     out = (
         df.where(keys_present(keys, time_col))
-        .groupBy(*[col(k) for k in keys], time_bin(time_col, interval).alias(time_col))
+        .groupBy(*[col(k) for k in keys], floor_micros(time_col, interval).alias(number))
         .agg(*[_agg(agg, clean_value(f, types[f])).alias(f) for f in fields])
+        .select(*[col(k) for k in keys], start.alias(time_col), *[col(f) for f in fields])
     )
     return drop_incomplete_bins(out, required) if drop_incomplete else out
 

@@ -18,7 +18,7 @@ names and row counts reach the Spark driver.
 
 A run is restartable: each finished table's status is journaled under the
 store, keyed by bucket and run time, and a restarted run skips the tables the
-journal holds (failed ones too, unless asked to retry them). Every step replaces what it writes (snapshots whole, rollups by
+journal holds, but for failed ones. Every step replaces what it writes (snapshots whole, rollups by
 key), so a table stopped part-way is simply done again.
 """
 
@@ -139,9 +139,6 @@ class BucketRun:
         s = self.settings
         try:
             df = self.bucket.scan_measurement(table, s.time_col, s.keys)
-        except MeasurementError as e:
-            return TableStatus(table, "failed", error=str(e))
-        try:
             path = snapshot_path(self.snapshot_root, self.bucket.name, table)
             # Both counts are gathered while the snapshot is written: no extra pass.
             counts = Observation(f"snapshot-{uuid.uuid4().hex[:8]}")
@@ -168,30 +165,35 @@ class BucketRun:
             written = int(sent_count.get["n"])
             self.store.upsert(
                 destination(table, s),
-                self.spark.read.parquet(sent),
+                self.spark.read.schema(rows.schema).parquet(sent),
                 s.keys,
                 s.time_col,
                 one_per_key=status == "written",
             )
             return TableStatus(table, status, n_thinned, n_retained, written)
+        except MeasurementError as e:
+            return TableStatus(table, "failed", error=str(e))
         except Exception as e:  # any failure of this table is recorded and the run goes on
             return TableStatus(table, "failed", error=f"{type(e).__name__}: {e}")
 
     # -- whole bucket ------------------------------------------------------------
-    def run(self, stop_after: int | None = None, retry_failed: bool = False) -> DataFrame:
+    def run(self, stop_after: int | None = None, retry_failed: bool = True) -> DataFrame:
         """Roll up every table not yet finished; return one status row per table.
 
         Up to ``parallel_tables`` tables are rolled up at once: their Spark jobs
         are independent and share the cluster. ``stop_after`` ends the call with
         :class:`RunStopped` once that many tables were processed in it, leaving
-        the rest to a restart. A table that failed is a finished outcome of the
-        run; ``retry_failed`` tries such tables again.
+        the rest to a restart. Tables that failed before are tried again
+        unless ``retry_failed`` is off.
         """
-        done = self.finished()
+        before = self.finished()
+        done = dict(before)
         if retry_failed:
             done = {t: st for t, st in done.items() if st.status != "failed"}
         names = discovered_names(self.bucket, self.settings)
-        pending = [t for t in names if t not in done]
+        failed = {t for t, st in before.items() if st.status == "failed"}
+        # Tables that failed before come last, so that they hold up no other.
+        pending = sorted((t for t in names if t not in done), key=lambda t: t in failed)
         todo = pending if stop_after is None else pending[:stop_after]
 
         def one(table: str) -> TableStatus:

@@ -1,5 +1,5 @@
-WITH latest AS (
-  SELECT host, max(time) AS time FROM cpu WHERE host IS NOT NULL
-  GROUP BY host, date_trunc('minute', time)
+SELECT *
+FROM cpu
+WHERE (host, time) IN (
+  SELECT (host, max(time)) FROM cpu GROUP BY host, epoch_us(time) // 60000000
 )
-SELECT t.* FROM cpu t JOIN latest m ON t.host = m.host AND t.time = m.time

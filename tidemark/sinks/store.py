@@ -9,7 +9,8 @@ its new rows touch. An upsert
    (host, time), which spreads a hot host over many tasks because time is part
    of the key), adds the new rows,
 3. writes the merged dates to a staging folder, and
-4. swaps them in with a dynamic partition overwrite.
+4. swaps them in with a dynamic partition overwrite, which is repeated by the
+   next reader or writer if it stops part-way.
 
 Replacing whole rows on equal keys makes an upsert idempotent: applying the
 same rows again, or again after a failure part-way, gives the same table.
@@ -19,14 +20,18 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from datetime import date
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.functions.timecols import col
 
 PARTITION_COL = "bin_date"
+SWAP_SCHEMA = "staging string, done boolean"
 
 
 class RollupStore:
@@ -36,17 +41,66 @@ class RollupStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.parts = [PARTITION_COL]
+        self._settled: set[str] = set()
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
     def _raw(self, table: str) -> DataFrame | None:
+        """The stored rows with their partition column; None if there is no such table."""
+        if table not in self._settled:
+            self._finish_swap(table)
+        return self._stored(table)
+
+    def _stored(self, table: str) -> DataFrame | None:
         # Upserts rewrite only some dates, so files of one table can differ in
         # columns (a field added later): merge all footers.
         try:
-            return self.spark.read.option("mergeSchema", "true").parquet(self.path(table))
+            rows = self.spark.read.option("mergeSchema", "true").parquet(self.path(table))
+        except AnalysisException as e:
+            if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
+        # A date without rows is held by one row of nulls.
+        filled = [col(c).isNotNull() for c in rows.columns if c not in self.parts]
+        return rows.where(reduce(lambda a, b: a | b, filled))
+
+    def _hold(self, path: str, schema: StructType, dates: Sequence) -> None:
+        """Add a row of nulls for each of ``dates``, which keeps an empty date or table readable."""
+        held = self.spark.createDataFrame([(d,) for d in dates], f"{PARTITION_COL} date")
+        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema if f.name not in self.parts]
+        held.select(*nulls, *self.parts).coalesce(1).write.mode("append").partitionBy(*self.parts).parquet(path)
+
+    def _create(self, table: str, rows: DataFrame) -> None:
+        self._write(rows, self.path(table))
+        if self._stored(table) is None:
+            self._hold(self.path(table), rows.schema, [date(1970, 1, 1)])
+
+    def _note(self, table: str, staging: str, done: bool) -> None:
+        note = self.spark.createDataFrame([(staging, done)], SWAP_SCHEMA)
+        note.coalesce(1).write.mode("overwrite").json(f"{self.root}/_swaps/{table}")
+
+    def _finish_swap(self, table: str) -> None:
+        """Redo the last swap if it was noted as begun but not as done: its staged dates are complete."""
+        try:
+            notes = self.spark.read.schema(SWAP_SCHEMA).json(f"{self.root}/_swaps/{table}").collect()
         except AnalysisException:
-            return None
+            notes = []
+        for note in notes:
+            if not note.done:
+                self._publish(table, note.staging)
+        self._settled.add(table)
+
+    def _publish(self, table: str, staging: str) -> None:
+        # Staged files already hold one band of partitions each: no new shuffle.
+        (
+            self.spark.read.option("mergeSchema", "true").parquet(staging)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*self.parts)
+            .parquet(self.path(table))
+        )
+        self._note(table, staging, True)
 
     def exists(self, table: str) -> bool:
         return self._raw(table) is not None
@@ -75,7 +129,7 @@ class RollupStore:
 
     def replace(self, table: str, rows: DataFrame, time_col: str = "time") -> None:
         """Write ``rows`` as the whole table (used to load a table into the store)."""
-        self._write(self._partitioned(rows, time_col), self.path(table))
+        self._create(table, self._partitioned(rows, time_col))
 
     def _clustered(self, rows: DataFrame, order: Sequence[str] = ("host", "time")) -> DataFrame:
         """Rows range-partitioned and sorted by (partition columns, ``order``).
@@ -138,15 +192,15 @@ class RollupStore:
         if add is not None:
             add_p = self._partitioned(add, time_col)
             if stored is None and remove is None:
-                self._write(add_p, self.path(table))
+                self._create(table, add_p)
                 return
             self._write(add_p, f"{run}/add")
-            add_p = self.spark.read.parquet(f"{run}/add")
+            add_p = self.spark.read.schema(add_p.schema).parquet(f"{run}/add")
         else:
             add_p = None
         if stored is None:
             if add_p is not None:
-                self._write(add_p, self.path(table))
+                self._create(table, add_p)
             return
         if remove is None:
             remove_p = add_p.select(*[col(c) for c in on], *self.parts)
@@ -161,25 +215,23 @@ class RollupStore:
             return
         kept = self._in(stored, parts).join(remove_p.drop(*self.parts), on=on, how="left_anti")
         merged = kept if add_p is None else kept.unionByName(add_p, allowMissingColumns=True)
-        self.swap_in(table, merged, f"{run}/merged")
+        self.swap_in(table, merged, parts, f"{run}/merged")
 
-    def swap_in(self, table: str, rows: DataFrame, staging: str | None = None) -> None:
-        """Replace the partitions present in ``rows`` (which carry the partition columns).
+    def swap_in(self, table: str, rows: DataFrame, dates: list[tuple], staging: str) -> None:
+        """Replace the partitions ``dates`` by ``rows`` (which carry the partition column).
 
         The rows are first written to a staging folder, since a table cannot be
-        read and overwritten by the same job; the staged dates then replace the
-        stored ones with a dynamic partition overwrite.
+        read and overwritten by the same job. The swap is noted before it begins
+        and after it ends. If it stops in between, when some dates may be gone
+        already, the next reader or writer repeats it from the staging folder.
+        One writer at a time may change a table.
         """
-        staging = staging or f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
         self._write(rows, staging)
-        staged = self.spark.read.parquet(staging)
-        # Staged files already hold one band of partitions each: no new shuffle.
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.parts)
-            .parquet(self.path(table))
-        )
+        left = self.touched(self.spark.read.schema(rows.schema).parquet(staging))
+        if emptied := [d[0] for d in dates if d not in left]:
+            self._hold(staging, rows.schema, emptied)
+        self._note(table, staging, False)
+        self._publish(table, staging)
 
 
 def one_row_per_key(rows: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -10,10 +10,12 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType, TimestampNTZType, TimestampType
 
+from tidemark.functions.timecols import from_event_time
+
 LISTING_TABLE = "table_listing"
 
 _GLOB_CHARS = re.compile(r"([\[\]{}*?\\])")
@@ -67,7 +69,7 @@ class Bucket:
         """
         try:
             return self.spark.read.option("mergeSchema", "true").parquet(self.path(table))
-        except AnalysisException as e:
+        except PySparkException as e:  # missing, corrupt, or files whose types clash
             raise MeasurementError(table, f"cannot be read ({e.getCondition() or 'error'})") from e
 
     def exists(self, table: str) -> bool:
@@ -88,7 +90,12 @@ class Bucket:
     def scan_measurement(
         self, table: str, time_col: str = "time", keys: Sequence[str] = ("host",)
     ) -> DataFrame:
-        """Read a measurement whole after checking its time and series-key columns."""
+        """Read a measurement whole after checking its time and series-key columns.
+
+        A time stored as an instant (TIMESTAMP) is turned into UTC wall-clock time.
+        """
         df = self.read(table)
         check_measurement(table, df.schema, time_col, keys)
+        if isinstance(df.schema[time_col].dataType, TimestampType):
+            df = df.withColumn(time_col, from_event_time(time_col))
         return df

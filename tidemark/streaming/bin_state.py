@@ -13,8 +13,8 @@ add up", which no built-in streaming aggregate expresses, so it runs as an
 Arrow-batched ``applyInPandasWithState`` function over small, bounded state:
 at most one entry per minute of a bin.
 
-Bins are evicted once the event-time watermark passes their end plus the
-allowed lateness; rows arriving later than that are dropped by Spark.
+Rows may arrive as late as the retention window reaches back. For the watermark
+no row counts as later than ``now``, so a clock that runs ahead drops nothing.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from tidemark.functions.timecols import col, epoch_micros, micros_to_ntz, retention_cutoff, width_micros
+from tidemark.functions.timecols import col, epoch_micros, micros_to_ntz, ntz_literal, retention_cutoff, to_event_time, width_micros
 from tidemark.operators.downsample import clean_value
 from tidemark.operators.thinning import keys_present
 
@@ -114,7 +114,7 @@ def stateful_bin_means(
     now: datetime,
     retention: timedelta = timedelta(days=29),
     interval: timedelta = timedelta(minutes=10),
-    lateness: timedelta = timedelta(days=4),
+    lateness: timedelta | None = None,
     keys: Sequence[str] = ("host",),
     time_col: str = "time",
 ) -> DataFrame:
@@ -124,6 +124,7 @@ def stateful_bin_means(
     retention window; a mean is null while its bin has no value for it. Use
     with output mode ``update`` and upsert the rows by (keys, time).
     """
+    lateness = lateness or retention + interval
     width_us = width_micros(interval)
     if width_us % MINUTE_US != 0:
         raise ValueError("streaming bins must be whole minutes")
@@ -137,7 +138,7 @@ def stateful_bin_means(
             (t_us - F.pmod(t_us, F.lit(width_us))).alias("_bin"),
             *[clean_value(f, types[f]).alias(f) for f in fields],
         )
-        .withColumn("_event_time", F.timestamp_micros(F.col("_t")))
+        .withColumn("_event_time", F.least(F.timestamp_micros(F.col("_t")), to_event_time(ntz_literal(now))))
         .withWatermark("_event_time", f"{int(lateness.total_seconds())} seconds")
     )
     out_schema = StructType(

@@ -24,6 +24,10 @@ from tidemark.streaming.state import BinSink, ThinnedLog, ThinningSink
 from tidemark.streaming.watermark import watermarked_rollup
 
 
+#: The cpu table, whether it is one file or a folder of files.
+CPU_FILES = "cpu.parque[t]"
+
+
 def _run(query_builder, checkpoint: str) -> None:
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -55,7 +59,7 @@ def run_stream_rollup(
     publish: RollupStore | None = None,
     publish_table: str | None = None,
     base_table: str | None = None,
-    lateness: timedelta = timedelta(days=4),
+    lateness: timedelta | None = None,
     max_files_per_trigger: int | None = 1,
 ) -> BinSink:
     """Run (or resume) a streaming rollup until the source has no new files.
@@ -88,14 +92,14 @@ def _cpu_stream_setup(spark: SparkSession, bucket_dir: str, job: str):
 def stream_last_per_minute(spark: SparkSession, bucket_dir: str) -> DataFrame:
     """cpu thinned as it arrives; the thinned rows after all input."""
     s, b, schema, work = _cpu_stream_setup(spark, bucket_dir, "stream-thin")
-    log = run_stream_thinning(spark, b.root, "cpu.parquet", schema, work, s)
+    log = run_stream_thinning(spark, b.root, CPU_FILES, schema, work, s)
     return log.read(schema)
 
 
 def stream_downsample_measurement(spark: SparkSession, bucket_dir: str) -> DataFrame:
     """Ten-minute cpu means maintained from a stream; the complete bins after all input."""
     s, b, schema, work = _cpu_stream_setup(spark, bucket_dir, "stream-rollup")
-    sink = run_stream_rollup(spark, b.root, "cpu.parquet", schema, work, s)
+    sink = run_stream_rollup(spark, b.root, CPU_FILES, schema, work, s)
     return sink.read().select(*s.keys, s.time_col, *sink.numeric)
 
 
@@ -109,7 +113,7 @@ def stream_rollup_upsert(spark: SparkSession, bucket_dir: str) -> DataFrame:
         stored = b.read(table)
         store.replace(table, stored)
         store.replace(base, stored)
-    run_stream_rollup(spark, b.root, "cpu.parquet", schema, work, s, store, table, base)
+    run_stream_rollup(spark, b.root, CPU_FILES, schema, work, s, store, table, base)
     return store.read(table)
 
 
@@ -118,7 +122,7 @@ def stream_downsample_watermark(
 ) -> DataFrame:
     """Ten-minute cpu means, each bin emitted once when the watermark passes it."""
     s, b, schema, work = _cpu_stream_setup(spark, bucket_dir, "stream-watermark")
-    stream = measurement_stream(spark, b.root, schema, "cpu.parquet", 1)
+    stream = measurement_stream(spark, b.root, schema, CPU_FILES, 1)
     out = watermarked_rollup(stream, delay, s.interval, s.keys, s.time_col)
     query = (
         out.writeStream.format("parquet")

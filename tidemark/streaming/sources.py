@@ -13,8 +13,12 @@ def measurement_stream(
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parquet files landing in ``folder`` (names matching ``pattern``) as a stream, oldest first."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Parquet files landing in ``folder`` as a stream, oldest first.
+
+    ``pattern`` matches files, or folders of files, as large tables are stored.
+    It needs a wildcard, since Spark takes a plain path for a folder.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{pattern}")
