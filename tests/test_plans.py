@@ -22,7 +22,8 @@ def plan_text(df) -> str:
 def test_rollup_plan(spark, sf001):
     cpu = spark.read.parquet(f"{sf001}/cpu.parquet")
     text = plan_text(downsample_measurement(cpu, NOW))
-    assert "PushedFilters: [GreaterThan(time,2026-11-21T06:00)" in text
+    pushed = next(line for line in text.splitlines() if line.startswith("PushedFilters"))
+    assert "GreaterThan(time,2026-11-21T06:00)" in pushed
     read_schema = next(line for line in text.splitlines() if line.startswith("ReadSchema"))
     assert "cpu:" not in read_schema  # the core tag is never read
     exchanges = [line for line in text.splitlines() if line.strip().startswith("(") and "Exchange" in line]

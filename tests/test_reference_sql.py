@@ -14,7 +14,7 @@ from tidemark.streaming import jobs as stream_jobs
 
 TABLES = (
     "cpu", "mem", "disk", "win_cpu", "syslog", "service_status", "kernel",
-    "cpu_mean_downsampled", "table_listing",
+    "cpu_mean_downsampled", "table_listing", "ping",
 )
 ORDERED = {"order_by_host_time": ("host", "time"), "order_by_time": ("time",), "downsample_max": ("time",)}
 

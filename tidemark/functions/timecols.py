@@ -60,10 +60,13 @@ def epoch_micros(time: str | Column) -> Column:
     return _micros_between(epoch(), _as_col(time))
 
 
-def _epoch_seconds(time: Column) -> Column:
-    """Whole seconds since the epoch, rounded down, from calendar parts: integers only, and no time zone."""
-    days = F.datediff(time.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
-    return days * 86_400 + F.hour(time) * 3_600 + F.minute(time) * 60 + F.second(time)
+def slot_start(time: str | Column, width: timedelta) -> Column:
+    """Start of the slot ``[start, start + width)`` since the epoch, by Spark's own tumbling window.
+
+    Much cheaper per row than :func:`time_bin`. Rows with a null time are
+    dropped, and one select, filter or grouping can hold only one such column.
+    """
+    return F.window(_as_col(time), f"{width_micros(width)} microseconds")["start"]
 
 
 def floor_micros(time: str | Column, width: timedelta, origin: Column | None = None) -> Column:
@@ -74,10 +77,7 @@ def floor_micros(time: str | Column, width: timedelta, origin: Column | None = N
     """
     w = width_micros(width)
     t = _as_col(time)
-    if origin is None and w % 1_000_000 == 0:
-        d, w = _epoch_seconds(t), w // 1_000_000
-    else:
-        d = epoch_micros(t) if origin is None else _micros_between(origin, t)
+    d = epoch_micros(t) if origin is None else _micros_between(origin, t)
     # d - pmod(d, w) is an exact multiple of w, so the division is exact.
     return ((d - F.pmod(d, F.lit(w))) / F.lit(w)).cast("bigint")
 

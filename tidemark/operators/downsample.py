@@ -23,6 +23,7 @@ from tidemark.functions.timecols import (
     floor_micros,
     micros_to_ntz,
     retention_cutoff,
+    slot_start,
     time_bin,
     width_micros,
 )
@@ -93,14 +94,10 @@ def downsample(
     else:
         required = tuple(fields)
     types = {f.name: f.dataType for f in df.schema.fields}
-    # Rows are grouped by the bin's number; its start is worked out once per bin.
-    number = helper_name([*df.columns], "bin")
-    start = micros_to_ntz(F.col(number) * F.lit(width_micros(interval)))
     out = (
         df.where(keys_present(keys, time_col))
-        .groupBy(*[col(k) for k in keys], floor_micros(time_col, interval).alias(number))
+        .groupBy(*[col(k) for k in keys], slot_start(time_col, interval).alias(time_col))
         .agg(*[_agg(agg, clean_value(f, types[f])).alias(f) for f in fields])
-        .select(*[col(k) for k in keys], start.alias(time_col), *[col(f) for f in fields])
     )
     return drop_incomplete_bins(out, required) if drop_incomplete else out
 
@@ -174,6 +171,36 @@ def downsample_from_first_day(
     return drop_incomplete_bins(out, required) if drop_incomplete else out
 
 
+def nanosecond_means(
+    df: DataFrame,
+    now: datetime,
+    retention: timedelta = RETENTION,
+    interval: timedelta = TEN_MINUTES,
+    keys: Sequence[str] = ("host",),
+    time_col: str = "time",
+) -> DataFrame:
+    """Thin, retain and average a table whose ``time_col`` counts nanoseconds since the epoch.
+
+    Rows compete on the full nanosecond count; only the bin's start is turned
+    into a timestamp. A bin without a mean for every numeric field is dropped.
+    """
+    fields = [f for f in field_plan(df.drop(time_col).schema, time_col, keys).numeric]
+    types = {f.name: f.dataType for f in df.schema.fields}
+    span = lambda width: (col(time_col) - F.pmod(col(time_col), F.lit(width_micros(width) * 1000)))
+    cutoff = width_micros(now - retention - datetime(1970, 1, 1)) * 1000
+    latest = helper_name(df.columns, "latest")
+    start = helper_name([*df.columns, latest], "start")
+    minute = Window.partitionBy(*[col(k) for k in keys], span(timedelta(minutes=1))).orderBy(col(time_col).desc())
+    means = (
+        df.where(keys_present(keys, time_col) & (col(time_col) > cutoff))
+        .withColumn(latest, F.rank().over(minute)).where(F.col(latest) == 1)
+        .groupBy(*[col(k) for k in keys], span(interval).alias(start))
+        .agg(*[F.avg(clean_value(f, types[f])).alias(f) for f in fields])
+    )
+    begins = micros_to_ntz((F.col(start) / 1000).cast("bigint")).alias(time_col)
+    return drop_incomplete_bins(means.select(*[col(k) for k in keys], begins, *[col(f) for f in fields]), fields)
+
+
 def minute_maxima(
     df: DataFrame,
     aliases: Sequence[tuple[str, str]],

@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.timecols import col, floor_micros
+from tidemark.functions.timecols import col, floor_micros, slot_start
 from tidemark.operators.schema import helper_name
 
 MINUTE = timedelta(minutes=1)
@@ -47,13 +47,11 @@ def last_per_minute(
     """
     rank = helper_name(df.columns, "thin_rank")
     rows = df.where(keys_present(keys, time_col))
-    if slot_col is None:
-        slot = floor_micros(time_col, grain)
-    else:
-        rows = rows.withColumn(slot_col, floor_micros(time_col, grain))
-        slot = F.col(slot_col)
-    w = Window.partitionBy(*[col(k) for k in keys], slot).orderBy(col(time_col).desc())
-    return rows.withColumn(rank, F.rank().over(w)).where(F.col(rank) == 1).drop(rank)
+    slot = slot_col or helper_name([*df.columns, rank], "thin_slot")
+    rows = rows.withColumn(slot, floor_micros(time_col, grain) if slot_col else slot_start(time_col, grain))
+    w = Window.partitionBy(*[col(k) for k in keys], F.col(slot)).orderBy(col(time_col).desc())
+    latest = rows.withColumn(rank, F.rank().over(w)).where(F.col(rank) == 1).drop(rank)
+    return latest if slot_col else latest.drop(slot)
 
 
 def latest_time_per_minute(
@@ -66,7 +64,7 @@ def latest_time_per_minute(
     slot = helper_name(df.columns, "slot")
     return (
         df.where(keys_present(keys, time_col))
-        .groupBy(*[col(k) for k in keys], floor_micros(time_col, grain).alias(slot))
+        .groupBy(*[col(k) for k in keys], slot_start(time_col, grain).alias(slot))
         .agg(F.max(col(time_col)).alias(time_col))
         .drop(slot)
     )
@@ -109,7 +107,7 @@ def thinning_dropped_series(
     by_series = Window.partitionBy(*[col(k) for k in keys], F.col(slot), *[col(s) for s in series])
     return (
         df.where(keys_present([*keys, *series], time_col))
-        .withColumn(slot, floor_micros(time_col, grain))
+        .withColumn(slot, slot_start(time_col, grain))
         .withColumn(host_max, F.max(col(time_col)).over(by_host))
         .withColumn(series_max, F.max(col(time_col)).over(by_series))
         .where((col(time_col) == F.col(series_max)) & (col(time_col) < F.col(host_max)))

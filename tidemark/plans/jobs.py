@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -40,6 +41,7 @@ from tidemark.operators.downsample import (
     downsample_from_first_day,
     drop_incomplete_bins,
     minute_maxima,
+    nanosecond_means,
     non_numeric_passthrough,
     retention_filter,
 )
@@ -398,18 +400,13 @@ def measurement_schema_report(spark: SparkSession, bucket_dir: str) -> DataFrame
 
 
 def _thin_counts(name: str, df: DataFrame, s: RunSettings) -> DataFrame:
-    """raw, thinned and retained row counts of one table in one pass and one shuffle."""
-    rank = helper_name(df.columns, "rank")
-    w = Window.partitionBy(*[col(k) for k in s.keys], floor_micros(s.time_col, MINUTE)).orderBy(
-        col(s.time_col).desc()
-    )
-    kept = keys_present(s.keys, s.time_col) & (F.col(rank) == 1)
-    return df.withColumn(rank, F.rank().over(w)).agg(
-        F.lit(name).alias("measurement"),
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count(F.when(kept, 1)).alias("thinned_rows"),
-        F.count(F.when(kept & (col(s.time_col) > retention_cutoff(s.now, s.retention)), 1)).alias("retained_rows"),
-    )
+    """raw, thinned and retained row counts of one table; only rows with a key are shuffled."""
+    none = F.lit(0).cast("bigint")
+    retained = F.when(col(s.time_col) > retention_cutoff(s.now, s.retention), 1)
+    raw = df.agg(F.count(F.lit(1)).alias("raw_rows"), none.alias("thinned_rows"), none.alias("retained_rows"))
+    kept = thin(df.select(*[col(c) for c in (*s.keys, s.time_col)]), s.keys, s.time_col).agg(
+        none, F.count(F.lit(1)), F.count(retained))
+    return raw.union(kept).agg(F.lit(name).alias("measurement"), *[F.sum(c).alias(c) for c in raw.columns])
 
 
 def row_count(spark: SparkSession, bucket_dir: str) -> DataFrame:
@@ -661,9 +658,41 @@ def export_line_protocol(spark: SparkSession, bucket_dir: str, name: str = "cpu_
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-# ---------------------------------------------------------------- bucket runs
-def _bucket_run(spark: SparkSession, bucket_dir: str, job: str) -> BucketRun:
+#: What a host's overview shows, by table: field and the name it is shown under.
+HOST_OVERVIEW = {
+    "cpu": {"usage_user": "cpu_user", "usage_system": "cpu_system", "usage_iowait": "cpu_iowait"},
+    "mem": {"used_percent": "mem_used_percent"},
+    "disk": {"used_percent": "disk_used_percent"},
+}
+
+
+def join_host_rollups(spark: SparkSession, bucket_dir: str) -> DataFrame:
+    """Processor, memory and disk means side by side per host and bin, where any of them has samples."""
+    s, b = _setup(spark, bucket_dir)
+    on = [*s.keys, s.time_col]
+    means = [
+        downsample(
+            thin_and_retain(b.scan_measurement(table).select(*on, *fields), s.now, s.retention, s.keys, s.time_col),
+            s.interval, "mean", s.keys, s.time_col, list(fields), drop_incomplete=False,
+        ).withColumnsRenamed(fields)
+        for table, fields in HOST_OVERVIEW.items()
+    ]
+    return reduce(lambda left, right: left.join(right, on, "full"), means)
+
+
+def downsample_nanosecond_times(spark: SparkSession, bucket_dir: str, table: str = "ping") -> DataFrame:
+    """Ten-minute rollup of a table whose time is a count of nanoseconds.
+
+    Files with nanosecond timestamps read as such counts when the session sets
+    ``spark.sql.legacy.parquet.nanosAsLong``.
+    """
     s, b = _setup(spark, bucket_dir)
+    return nanosecond_means(b.read(table), s.now, s.retention, s.interval, s.keys, s.time_col)
+
+
+# ---------------------------------------------------------------- bucket runs
+def _bucket_run(spark: SparkSession, bucket_dir: str, job: str, **overrides) -> BucketRun:
+    s, b = _setup(spark, bucket_dir, **overrides)
     base = run_dir(spark, job)
     store = RollupStore(spark, f"{base}/store")
     # The store starts from the rollups the bucket already holds.
@@ -674,6 +703,22 @@ def _bucket_run(spark: SparkSession, bucket_dir: str, job: str) -> BucketRun:
     return BucketRun(spark, b, store, f"{base}/snapshots", s)
 
 
+def downsample_bucket_max(spark: SparkSession, bucket_dir: str) -> DataFrame:
+    """Roll up every table by maxima into ``<table>_max_downsampled``; the stored maxima, one row per field."""
+    run = _bucket_run(spark, bucket_dir, "bucket-max", agg="max")
+    s = run.settings
+    frames = []
+    for status in run.run().where("status = 'written'").collect():
+        sent = run.sent(status.measurement)
+        fields = field_plan(run.bucket.read(status.measurement).schema, s.time_col, s.keys).numeric
+        frames.append(sent.unpivot([*s.keys, s.time_col], list(fields), "field", "value").select(
+            F.lit(status.measurement).alias("measurement"), *s.keys, s.time_col, "field", "value"))
+    schema = StructType([StructField(c, t) for c, t in (
+        ("measurement", StringType()), ("host", StringType()), ("time", TimestampNTZType()),
+        ("field", StringType()), ("value", DoubleType()))])
+    return _union(frames, schema, spark)
+
+
 def downsample_bucket(spark: SparkSession, bucket_dir: str) -> DataFrame:
     """Roll up every discovered table of the bucket; one status row per table."""
     return _bucket_run(spark, bucket_dir, "bucket").run()

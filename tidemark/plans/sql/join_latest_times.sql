@@ -1,5 +1,5 @@
 SELECT *
 FROM cpu
-WHERE (host, time) IN (
+WHERE host IS NOT NULL AND (host, time) IN (
   SELECT (host, max(time)) FROM cpu GROUP BY host, epoch_us(time) // 60000000
 )
