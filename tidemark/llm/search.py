@@ -24,6 +24,8 @@ from tidemark.llm.near_duplicates import word_hashes
 K1, B = 1.2, 0.75
 #: Documents in a shard and in a block, queries in a group.
 SHARD, BLOCK, GROUP = 8192, 64, 4096
+#: Blocks scored at first; each further step takes twice as many.
+FIRST_BLOCKS = 8
 
 
 def _packed(**arrays: np.ndarray) -> bytes:
@@ -71,33 +73,34 @@ def search_shard(index: dict[str, np.ndarray], terms: np.ndarray, weights: np.nd
     """The k best (doc_id, score) of a shard for one query, ties by smaller doc_id; only documents with a query word."""
     found = np.searchsorted(index["terms"], terms)
     held = (found < len(index["terms"])) & (index["terms"][np.minimum(found, len(index["terms"]) - 1)] == terms)
-    postings = []
-    n_blocks = -(-len(index["ids"]) // BLOCK)
-    bounds = np.zeros(n_blocks)
+    bounds = np.zeros(len(index["shortest"]))
+    docs, worth = [], []
+    part = lambda count, length: count * (K1 + 1) / (count + K1 * (1 - B + B * length / mean_length))
     for place, weight in zip(found[held], weights[held]):
         span = slice(index["first"][place], index["first"][place + 1])
-        doc, count = index["doc"][span], index["count"][span].astype(np.float64)
-        edges = np.searchsorted(doc, np.arange(n_blocks + 1) * BLOCK)
-        full = np.flatnonzero(np.diff(edges))
+        doc, count = index["doc"][span].astype(np.int64), index["count"][span].astype(np.float64)
+        block = doc // BLOCK
+        begins = np.flatnonzero(np.diff(block, prepend=-1))
         # The most a word can add in a block: its highest count there, in the block's shortest document.
-        most = np.maximum.reduceat(count, edges[full])
-        bounds[full] += weight * most * (K1 + 1) / (most + K1 * (1 - B + B * index["shortest"][full] / mean_length))
-        postings.append((doc, count, edges, weight))
+        bounds[block[begins]] += weight * part(np.maximum.reduceat(count, begins), index["shortest"][block[begins]])
+        docs.append(doc)
+        worth.append((weight, count))
     ids, scores = np.empty(0, dtype=np.int64), np.empty(0)
     order = np.argsort(-bounds, kind="stable")
     order = order[bounds[order] > 0]
-    for block in order:
-        if len(ids) == k and bounds[block] < scores[-1] * (1 - 1e-12):
-            break
-        here = np.zeros(BLOCK)
-        for doc, count, edges, weight in postings:
-            span = slice(edges[block], edges[block + 1])
-            length = index["lengths"][doc[span]]
-            here[doc[span] - block * BLOCK] += weight * count[span] * (K1 + 1) / (count[span] + K1 * (1 - B + B * length / mean_length))
-        hit = np.flatnonzero(here)
-        ids, scores = np.append(ids, index["ids"][hit + block * BLOCK]), np.append(scores, here[hit])
+    start, size = 0, FIRST_BLOCKS
+    while start < len(order) and (len(ids) < k or bounds[order[start]] >= scores[-1] * (1 - 1e-12)):
+        chosen = np.zeros(len(bounds), dtype=bool)
+        chosen[order[start : start + size]] = True
+        total = np.zeros(len(index["ids"]))
+        for doc, (weight, count) in zip(docs, worth):
+            here = chosen[doc // BLOCK]
+            total[doc[here]] += weight * part(count[here], index["lengths"][doc[here]])
+        hit = np.flatnonzero(total)
+        ids, scores = np.append(ids, index["ids"][hit]), np.append(scores, total[hit])
         best = np.lexsort((ids, -scores))[:k]
         ids, scores = ids[best], scores[best]
+        start, size = start + size, 2 * size
     return ids, scores
 
 
@@ -150,10 +153,14 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, n_terms: int = 10)
             for packed, asked_here in zip(batch["index"], batch["queries"]):
                 index = dict(np.load(io.BytesIO(packed)))
                 index["shortest"] = np.minimum.reduceat(index["lengths"], np.arange(0, len(index["lengths"]), BLOCK))
-                for query in asked_here:
-                    ids, scores = search_shard(
-                        index, np.array(query["terms"], dtype=np.int64).view(np.uint64), np.array(query["weights"]), k, mean_length)
-                    yield pd.DataFrame({"query_id": query["query_id"], "doc_id": ids, "score": scores})
+                found = [
+                    search_shard(index, np.array(q["terms"], dtype=np.int64).view(np.uint64), np.array(q["weights"]), k, mean_length)
+                    for q in asked_here
+                ]
+                yield pd.DataFrame({
+                    "query_id": np.repeat([q["query_id"] for q in asked_here], [len(ids) for ids, _ in found]),
+                    "doc_id": np.concatenate([ids for ids, _ in found]), "score": np.concatenate([scores for _, scores in found]),
+                })
 
     # Every shard answers every group of queries.
     tasks = shards.select("index", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("group")).join(grouped, "group")
