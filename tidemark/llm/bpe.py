@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts are cut into pieces of about so many characters.
 PIECE_CHARS = 100_000
+TEXTS_AT_ONCE = 256
 
 _BOUNDARY = re.compile(r"(?<=[^\W_])(?=[ \n])")
 
@@ -65,8 +67,11 @@ def encoded(docs: DataFrame, ranks: bytes) -> DataFrame:
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = encoding(ranks)
         for batch in batches:
-            ids = [encode(bpe, text) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [len(i) for i in ids], "ids": ids})
+            # Ids take more room than texts, so they are passed on for a few texts at a time.
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.iloc[start : start + TEXTS_AT_ONCE]
+                ids = [np.array(encode(bpe, text), dtype=np.int32) for text in part["text"]]
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "n_tokens": [len(i) for i in ids], "ids": ids})
 
     return docs.select("doc_id", "text").mapInPandas(add, "doc_id long, n_tokens long, ids array<int>")
 
