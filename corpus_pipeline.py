@@ -19,15 +19,30 @@ from tidemark.llm.secret_scan import redacted, scan_secrets
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts that are in no language; ``lang`` is filled in where it was missing."""
+    """Drop texts that are in no language; ``lang`` is filled in where it was missing.
+
+    If no text has a ``lang`` to learn from, only texts without any letter go.
+    """
     langs, network = fit_language(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify_language(docs, langs, network).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group."""
-    return docs.join(near_duplicates(docs).where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group, once if its row is repeated.
+
+    Rows without a doc_id stay, and so do different texts under one doc_id that is kept.
+    """
+    fates = saved(
+        near_duplicates(docs).where("doc_id is not null").groupBy("doc_id")
+        .agg(F.every("kept").alias("kept"), (F.count("*") > 1).alias("repeated")),
+        "fates",
+    )
+    single = docs.join(fates.where("repeated or not kept"), "doc_id", "left_anti")
+    repeated = docs.join(fates.where("repeated and kept"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.select(*docs.columns).union(repeated.select(*docs.columns))
 
 
 def blot_out_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +18,6 @@ SAMPLE, WINDOWS = 1500, 2
 #: Texts are read in groups of about so many bytes.
 GROUP_BYTES = 4_000_000
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def fit_language(labelled: DataFrame, sample: int = SAMPLE) -> tuple[list[str], ByteNetwork | None]:
     """Train on rows of (doc_id, text, lang): the languages found, sorted, and the network.
@@ -67,7 +64,7 @@ def identify_language(docs: DataFrame, langs: list[str], network: ByteNetwork |
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            known = np.array([bool(t) and _LETTER.search(t) is not None for t in texts], dtype=bool) & (network is not None)
+            known = np.array([t is not None and any(map(str.isalpha, t)) for t in texts], dtype=bool) & (network is not None)
             out = pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0}, index=range(len(texts)))
             places, group, size = [], [], 0
             for i in [*np.flatnonzero(known), None]:

@@ -12,6 +12,7 @@ import math
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -36,6 +37,14 @@ FEATURES = ("length", "density", "distinct", "weight", "addressed", "capitals",
 
 _WORD = re.compile(r"[^\W\d_]+")
 _DISGUISED = re.compile(r"[^\W\d_][0-9@$*][^\W\d_]|([^\W\d_])\1\1")
+#: Whether a character is a capital; there are none from here on.
+_CAPITAL = np.array([chr(code).isupper() for code in range(0x1F200)])
+
+
+def n_capitals(text: str) -> int:
+    """The number of capitals in a whole text."""
+    codes = np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)
+    return int(np.count_nonzero(_CAPITAL.take(codes, mode="clip")))
 
 
 def lexicon_of(labelled: DataFrame) -> dict[str, float]:
@@ -68,7 +77,7 @@ def features(text: str | None, lexicon: dict[str, float]) -> tuple[float, ...]:
         addressed = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR) : i + NEAR + 1]) for i in places)
     return (
         math.log1p(len(words)), count / n, len(hits), weight, addressed / n,
-        sum(map(str.isupper, text[:: max(1, len(text) // 2000)])) / max(1, min(len(text), 2000)),
+        n_capitals(text) / max(1, len(text)),
         (text.count("!") + text.count("?")) / n, sum(1 for _ in _DISGUISED.finditer(text)) / n,
     )
 
