@@ -80,7 +80,9 @@ def identify_language(docs: DataFrame, langs: list[str], network: ByteNetwork |
                     size += len(group[-1])
             yield out
 
-    return docs.withColumn("_found", F.pandas_udf(predict, "lang_pred string, score double")("text")).select(
+    # Marked so, the network reads each text once, even where a filter on its result follows.
+    found = F.pandas_udf(predict, "lang_pred string, score double").asNondeterministic()
+    return docs.withColumn("_found", found("text")).select(
         *[docs[c] for c in docs.columns], "_found.lang_pred", "_found.score")
 
 
