@@ -113,7 +113,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, n_terms: int = 10)
     without such words, or null, have no result.
     """
     shards = saved(build_index(docs), "search-index")
-    n_docs, n_words = shards.agg(F.sum("n_docs"), F.sum("n_words")).first()
+    n_docs, n_words, n_shards = shards.agg(F.sum("n_docs"), F.sum("n_words"), F.greatest(F.count("*"), F.lit(1))).first()
     mean_length = (n_words or 1) / (n_docs or 1)
 
     def asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,8 +162,11 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, n_terms: int = 10)
                     "doc_id": np.concatenate([ids for ids, _ in found]), "score": np.concatenate([scores for _, scores in found]),
                 })
 
-    # Every shard answers every group of queries.
-    tasks = shards.select("index", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("group")).join(grouped, "group")
+    # Every shard answers every group of queries. Spread by both, few indexes are in a task's memory at a time.
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    spread = shards.select("index", F.pmod(F.xxhash64("index"), F.lit(n_shards)).alias("place"), every(groups).alias("group"))
+    tasks = spread.repartition(n_shards * groups, "place", "group").join(
+        grouped.withColumn("place", every(n_shards)), ["place", "group"])
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return (
         tasks.select("index", "queries").mapInPandas(answer, "query_id long, doc_id long, score double")
