@@ -110,7 +110,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_similar(spark: SparkSession, folder: str) -> DataFrame:
-    """For every hundredth document, the ten documents that its most telling words find."""
+    """For every hundredth document, the ten documents that score best for all words of its text."""
     docs = documents(spark, folder)
     return search(docs, docs.where("doc_id % 100 = 0").select(F.col("doc_id").alias("query_id"), "text"))
 

@@ -24,7 +24,7 @@ from tidemark.llm.near_duplicates import word_hashes
 K1, B = 1.2, 0.75
 #: Documents in a shard and in a block, queries in a group.
 SHARD, BLOCK, GROUP = 8192, 64, 4096
-#: Blocks scored at first; each further step takes twice as many.
+#: Blocks scored at first; each further step takes four times as many.
 FIRST_BLOCKS = 8
 
 
@@ -69,22 +69,36 @@ def build_index(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(build, "n_docs long, n_words long, index binary")
 
 
-def search_shard(index: dict[str, np.ndarray], terms: np.ndarray, weights: np.ndarray, k: int, mean_length: float) -> tuple[np.ndarray, np.ndarray]:
-    """The k best (doc_id, score) of a shard for one query, ties by smaller doc_id; only documents with a query word."""
+def opened(packed: bytes, mean_length: float) -> dict[str, np.ndarray]:
+    """A shard's index with what every posting adds to a score, and the most that each word adds in each block."""
+    index = dict(np.load(io.BytesIO(packed)))
+    count, length = index["count"].astype(np.float64), index["lengths"][index["doc"]]
+    index["worth"] = count * (K1 + 1) / (count + K1 * (1 - B + B * length / mean_length))
+    block = index["doc"] // BLOCK
+    begins = np.diff(block, prepend=0) != 0
+    begins[index["first"][:-1]] = True
+    begins = np.flatnonzero(begins)
+    index["block"], index["most"] = block[begins], np.maximum.reduceat(index["worth"], begins)
+    index["first_block"] = np.searchsorted(begins, index["first"])
+    return index
+
+
+def _postings(first: np.ndarray, places: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the entries of the words at ``places`` are, word by word, and the word's weight for each."""
+    sizes = first[places + 1] - first[places]
+    ends = np.cumsum(sizes)
+    return np.repeat(first[places] - ends + sizes, sizes) + np.arange(sizes.sum()), np.repeat(weights, sizes)
+
+
+def search_shard(index: dict[str, np.ndarray], terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k best (doc_id, score) of an ``opened`` shard for one query, ties by smaller doc_id; only documents with a query word."""
     found = np.searchsorted(index["terms"], terms)
-    held = (found < len(index["terms"])) & (index["terms"][np.minimum(found, len(index["terms"]) - 1)] == terms)
-    bounds = np.zeros(len(index["shortest"]))
-    docs, worth = [], []
-    part = lambda count, length: count * (K1 + 1) / (count + K1 * (1 - B + B * length / mean_length))
-    for place, weight in zip(found[held], weights[held]):
-        span = slice(index["first"][place], index["first"][place + 1])
-        doc, count = index["doc"][span].astype(np.int64), index["count"][span].astype(np.float64)
-        block = doc // BLOCK
-        begins = np.flatnonzero(np.diff(block, prepend=-1))
-        # The most a word can add in a block: its highest count there, in the block's shortest document.
-        bounds[block[begins]] += weight * part(np.maximum.reduceat(count, begins), index["shortest"][block[begins]])
-        docs.append(doc)
-        worth.append((weight, count))
+    held = index["terms"][np.minimum(found, len(index["terms"]) - 1)] == terms
+    places, weights = found[held], weights[held]
+    at, weight = _postings(index["first_block"], places, weights)
+    bounds = np.bincount(index["block"][at], weight * index["most"][at], -(-len(index["ids"]) // BLOCK))
+    at, weight = _postings(index["first"], places, weights)
+    doc, worth = index["doc"][at], weight * index["worth"][at]
     ids, scores = np.empty(0, dtype=np.int64), np.empty(0)
     order = np.argsort(-bounds, kind="stable")
     order = order[bounds[order] > 0]
@@ -92,39 +106,33 @@ def search_shard(index: dict[str, np.ndarray], terms: np.ndarray, weights: np.nd
     while start < len(order) and (len(ids) < k or bounds[order[start]] >= scores[-1] * (1 - 1e-12)):
         chosen = np.zeros(len(bounds), dtype=bool)
         chosen[order[start : start + size]] = True
-        total = np.zeros(len(index["ids"]))
-        for doc, (weight, count) in zip(docs, worth):
-            here = chosen[doc // BLOCK]
-            total[doc[here]] += weight * part(count[here], index["lengths"][doc[here]])
+        here = chosen[doc // BLOCK]
+        total = np.bincount(doc[here], worth[here])
         hit = np.flatnonzero(total)
         ids, scores = np.append(ids, index["ids"][hit]), np.append(scores, total[hit])
         best = np.lexsort((ids, -scores))[:k]
         ids, scores = ids[best], scores[best]
-        start, size = start + size, 2 * size
+        start, size = start + size, 4 * size
     return ids, scores
 
 
-def search(docs: DataFrame, queries: DataFrame, k: int = 10, n_terms: int = 10) -> DataFrame:
+def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """For every query its k best documents: query_id, doc_id, rank (from 1) and score.
 
-    ``queries`` has query_id and text. A query is its whole text's ``n_terms``
-    words that tell most: by count there times inverse document frequency, among
-    words that at least two documents hold. Ties go to the smaller doc_id. Queries
-    without such words, or null, have no result.
+    ``queries`` has query_id and text. Every distinct word of a query's
+    text counts, weighted by inverse document frequency. Ties go to the smaller
+    doc_id. Queries without a word that any document holds, or null, have no result.
     """
     shards = saved(build_index(docs), "search-index")
-    n_docs, n_words, n_shards = shards.agg(F.sum("n_docs"), F.sum("n_words"), F.greatest(F.count("*"), F.lit(1))).first()
+    n_docs, n_words = shards.agg(F.sum("n_docs"), F.sum("n_words")).first()
     mean_length = (n_words or 1) / (n_docs or 1)
 
     def asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counted = [np.unique(word_hashes(t), return_counts=True) for t in batch["text"]]
-            sizes = [len(w) for w, _ in counted]
-            none = np.empty(0, dtype=np.uint64)
+            words = [np.unique(word_hashes(t)) for t in batch["text"]]
             yield pd.DataFrame({
-                "query_id": np.repeat(batch["query_id"].to_numpy(), sizes),
-                "term": np.concatenate([none, *[w for w, _ in counted]]).view(np.int64),
-                "count": np.concatenate([none, *[c for _, c in counted]]).astype(np.int64),
+                "query_id": np.repeat(batch["query_id"].to_numpy(), [len(w) for w in words]),
+                "term": np.concatenate([np.empty(0, dtype=np.uint64), *words]).view(np.int64),
             })
 
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -133,43 +141,44 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, n_terms: int = 10)
                 index = np.load(io.BytesIO(packed))
                 yield pd.DataFrame({"term": index["terms"].view(np.int64), "held": np.diff(index["first"])})
 
-    wanted = saved(queries.where("query_id is not null").select("query_id", "text").mapInPandas(
-        asked, "query_id long, term long, count long"), "query-words")
+    wanted = queries.where("query_id is not null").select("query_id", "text").mapInPandas(asked, "query_id long, term long")
     held = shards.select("index").mapInPandas(frequencies, "term long, held long").groupBy("term").agg(F.sum("held").alias("held"))
     idf = F.log(1 + (n_docs - F.col("held") + 0.5) / (F.col("held") + 0.5)) if n_docs else F.lit(0.0)
-    by_worth = Window.partitionBy("query_id").orderBy(F.desc(F.col("count") * F.col("idf")), "term")
-    chosen = (
-        wanted.join(held.where("held > 1"), "term").withColumn("idf", idf)
-        .withColumn("_place", F.row_number().over(by_worth)).where(F.col("_place") <= n_terms)
-        .groupBy("query_id").agg(F.collect_list("term").alias("terms"), F.collect_list("idf").alias("weights"))
+    chosen = saved(
+        wanted.join(held, "term").groupBy("query_id")
+        .agg(F.sort_array(F.collect_list(F.struct("term", idf.alias("weight")))).alias("words")),
+        "query-words",
     )
-    chosen = saved(chosen, "query-terms")
     groups = max(1, -(-chosen.count() // GROUP))
-    grouped = chosen.withColumn("group", F.pmod(F.xxhash64("query_id"), F.lit(groups))).groupBy("group").agg(
-        F.collect_list(F.struct("query_id", "terms", "weights")).alias("queries"))
+    grouped = saved(
+        chosen.groupBy(F.pmod(F.xxhash64("query_id"), F.lit(groups)).alias("group"))
+        .agg(F.collect_list(F.struct("query_id", "words")).alias("queries"))
+        .select(
+            F.col("queries.query_id").alias("query_ids"),
+            F.transform("queries", lambda q: F.size(q["words"])).alias("sizes"),
+            F.flatten(F.transform("queries", lambda q: q["words"]["term"])).alias("terms"),
+            F.flatten(F.transform("queries", lambda q: q["words"]["weight"])).alias("weights"),
+        ),
+        "query-groups",
+    )
 
     def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for packed, asked_here in zip(batch["index"], batch["queries"]):
-                index = dict(np.load(io.BytesIO(packed)))
-                index["shortest"] = np.minimum.reduceat(index["lengths"], np.arange(0, len(index["lengths"]), BLOCK))
-                found = [
-                    search_shard(index, np.array(q["terms"], dtype=np.int64).view(np.uint64), np.array(q["weights"]), k, mean_length)
-                    for q in asked_here
-                ]
+            for packed, query_ids, sizes, terms, weights in batch.itertuples(index=False):
+                index = opened(packed, mean_length)
+                ends = np.cumsum(sizes)
+                terms = terms.view(np.uint64)
+                found = [search_shard(index, terms[e - n : e], weights[e - n : e], k) for e, n in zip(ends, sizes)]
                 yield pd.DataFrame({
-                    "query_id": np.repeat([q["query_id"] for q in asked_here], [len(ids) for ids, _ in found]),
+                    "query_id": np.repeat(query_ids, [len(ids) for ids, _ in found]),
                     "doc_id": np.concatenate([ids for ids, _ in found]), "score": np.concatenate([scores for _, scores in found]),
                 })
 
-    # Every shard answers every group of queries. Spread by both, few indexes are in a task's memory at a time.
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    spread = shards.select("index", F.pmod(F.xxhash64("index"), F.lit(n_shards)).alias("place"), every(groups).alias("group"))
-    tasks = spread.repartition(n_shards * groups, "place", "group").join(
-        grouped.withColumn("place", every(n_shards)), ["place", "group"])
+    # Every shard answers every group of queries. Both are stored, so pairing them up copies neither to disk again.
+    tasks = shards.select("index").hint("shuffle_replicate_nl").crossJoin(grouped)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return (
-        tasks.select("index", "queries").mapInPandas(answer, "query_id long, doc_id long, score double")
+        tasks.mapInPandas(answer, "query_id long, doc_id long, score double")
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
         .select("query_id", "doc_id", "rank", "score")
     )
