@@ -117,5 +117,5 @@ def search_similar(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_for_training(spark: SparkSession, folder: str) -> DataFrame:
     """Write all texts as records in training order; returns where each record is."""
-    written = write_training_order(documents(spark, folder), run_dir(spark, "training-order"))
+    written = write_training_order(documents(spark, folder), run_dir(spark, "training-order"), bpe.rank_file())
     return written.select("slot", "shard", "doc_id", "part", "n_tokens")

@@ -1,20 +1,22 @@
 """Write token sequences in the order in which training reads them.
 
-Texts are byte tokens (ids 0 to 255), cut into records of one width. A keyed
-Feistel permutation gives every record its slot in the training order without
-any sort or stored permutation. Range partitions then write shards that hold
-the same number of slots each, so a reader finds slot n at once and can stop
+Texts are encoded with a byte-level BPE vocabulary and cut into records of one
+width. A keyed Feistel permutation gives every record its slot in the training
+order without any sort or stored permutation. One partition per shard then
+writes the same number of slots each, so a reader finds slot n at once and can stop
 and resume anywhere.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import saved
+from tidemark.llm import bpe
 
 #: Tokens in a record, and records in a shard.
 WIDTH, PER_SHARD = 1024, 16384
@@ -45,41 +47,57 @@ def permuted(places: np.ndarray, size: int, key: int) -> np.ndarray:
     return slots.astype(np.int64)
 
 
-def write_training_order(docs: DataFrame, path: str, key: int = 1, width: int = WIDTH, per_shard: int = PER_SHARD) -> DataFrame:
+def write_training_order(
+    docs: DataFrame, path: str, ranks: bytes, key: int = 1, width: int = WIDTH, per_shard: int = PER_SHARD
+) -> DataFrame:
     """Write the records of all texts to ``path`` and return it as a table.
 
     Columns: shard, slot, doc_id, part (of the text), n_tokens, tokens (``width``
-    bytes, filled up with 0). Shard s holds the slots from s * per_shard on, in
-    order. Null and empty texts have no record.
+    token ids of 2 bytes each, the lower byte first, filled up with 0). Shard s
+    holds the slots from s * per_shard on, in order. Null and empty texts have no
+    record. ``ranks`` is a rank file's content, of at most 65,536 tokens.
 
     ``docs`` has to be a stored table: its records are numbered in the order of
-    its files, which takes one pass to count and no shuffle. The same files,
-    read under the same settings, give the same order for a ``key``.
+    its files. Texts are encoded once to count the records and again to write
+    them, so that no ids are stored in between. The same files, read under the
+    same settings, give the same order for a ``key``.
     """
     spark = docs.sparkSession
-    data = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    n_parts = F.ceil(F.octet_length(F.coalesce("text", F.lit(""))) / width).cast("int")
-    numbers = F.explode(F.when(n_parts > 0, F.sequence(F.lit(0), n_parts - 1))).alias("part")
-    # One row per input partition.
-    counts = docs.select(F.spark_partition_id().alias("_from"), n_parts.alias("n")).groupBy("_from").agg(F.sum("n").alias("n"))
-    counts = saved(counts, "record-counts")
-    starts = counts.select("_from", (F.sum("n").over(Window.orderBy("_from")) - F.col("n")).alias("_start"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-
-    @F.pandas_udf("long")
-    def slot(places: pd.Series) -> pd.Series:
-        return pd.Series(permuted(places.to_numpy(), total, key))
-
-    records = (
-        docs.select("doc_id", data.alias("_data"), numbers)
-        .select("doc_id", "part", F.substring("_data", F.col("part") * width + 1, F.lit(width)).alias("tokens"),
-                F.spark_partition_id().alias("_from"), F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_at"))
-        .join(F.broadcast(starts), "_from")
-        .withColumn("slot", slot(F.col("_start") + F.col("_at")))
-        .select(F.floor(F.col("slot") / per_shard).alias("shard"), "slot", "doc_id", "part",
-                F.length("tokens").alias("n_tokens"), F.rpad("tokens", width, F.lit(b"\x00")).alias("tokens"))
-    )
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoding = bpe.encoding(ranks)
+        for batch in batches:
+            n = sum(-(-len(bpe.encode(encoding, text)) // width) for text in batch["text"])
+            yield pd.DataFrame({"origin": batch["origin"].iloc[:1], "n": n})
+
+    texts = docs.select("doc_id", "text", F.spark_partition_id().alias("origin"))
+    # One number per input partition.
+    counts = dict(texts.select("text", "origin").mapInPandas(count, "origin int, n long").groupBy("origin").agg(F.sum("n")).collect())
+    starts, total = {}, 0
+    for origin in sorted(counts):
+        starts[origin] = total
+        total += counts[origin]
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoding, place = bpe.encoding(ranks), None
+        for batch in batches:
+            for start in range(0, len(batch), bpe.TEXTS_AT_ONCE):
+                rows = []
+                for doc_id, text, origin in batch.iloc[start : start + bpe.TEXTS_AT_ONCE].itertuples(index=False):
+                    place = starts[origin] if place is None else place
+                    ids = np.array(bpe.encode(encoding, text), dtype="<u2")
+                    for part, first in enumerate(range(0, len(ids), width)):
+                        here = ids[first : first + width]
+                        rows.append((doc_id, part, len(here), here.tobytes().ljust(2 * width, b"\x00")))
+                if rows:
+                    out = pd.DataFrame(rows, columns=["doc_id", "part", "n_tokens", "tokens"])
+                    out["slot"] = permuted(np.arange(place, place + len(rows)), total, key)
+                    out["shard"] = out["slot"] // per_shard
+                    place += len(rows)
+                    yield out
+
+    records = texts.mapInPandas(cut, "shard long, slot long, doc_id long, part int, n_tokens int, tokens binary")
     shards = max(1, -(-total // per_shard))
-    (records.repartitionByRange(shards, "shard").sortWithinPartitions("slot")
+    (records.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("slot")
      .write.option("compression", "zstd").partitionBy("shard").parquet(path))
     return spark.read.schema(records.schema).parquet(path)
