@@ -1,9 +1,10 @@
 """Judge text quality by weak supervision.
 
 Simple rules vote good, bad or abstain on every document. How often each rule
-is right is estimated from the votes alone, by expectation-maximisation, and a
-document's quality is the posterior probability that it is good. One odd
-feature therefore doesn't reject a document that the other rules vouch for.
+votes each way, on good and on bad texts, is estimated from the votes alone, by
+expectation-maximisation, and a document's quality is the posterior probability
+that it is good. A bad vote that good texts hardly ever get therefore weighs more
+than good votes that nearly all texts get.
 """
 
 from __future__ import annotations
@@ -29,6 +30,11 @@ RULES = (
     ("word_length", "word_chars > 12 * n_words or word_chars < 2 * n_words", "word_chars between 3 * n_words and 8 * n_words"),
 )
 ROUNDS = 15
+VOTES = (-1, 0, 1)
+#: Shares of bad votes, abstentions and good votes that the estimation starts from.
+ON_GOOD, ON_BAD = {-1: 0.02, 0: 0.28, 1: 0.7}, {-1: 0.3, 0: 0.2, 1: 0.5}
+#: Rules are made so that good texts get at most this share of bad votes, and bad texts at least that.
+MOST_ON_GOOD, LEAST_ON_BAD = 0.005, 0.1
 
 
 #: Bits that hold a window's position beside its hash; texts can have so many words.
@@ -82,43 +88,64 @@ def text_features(docs: DataFrame) -> DataFrame:
     return counted.select("doc_id", *[F.col(c).cast("long").alias(c) for c in counted.columns[1:]])
 
 
-def _posterior(share_good: float, right: dict[str, float]) -> Column:
+def _posterior(share_good: float, rates: dict[str, tuple[dict, dict]]) -> Column:
     """Probability that a document is good, from its votes (1 good, -1 bad, 0 abstains)."""
-    odds = reduce(add, [F.col(f"vote_{rule}") * math.log(p / (1 - p)) for rule, p in right.items()])
+    weight = lambda rule, v: F.lit(math.log(rates[rule][0][v] / rates[rule][1][v]))
+    odds = reduce(add, [
+        F.when(F.col(f"vote_{rule}") > 0, weight(rule, 1)).when(F.col(f"vote_{rule}") < 0, weight(rule, -1)).otherwise(weight(rule, 0))
+        for rule in rates
+    ])
     return 1 / (1 + F.exp(-(odds + math.log(share_good / (1 - share_good)))))
 
 
+def _rates(counts: dict[int, float], start: dict[int, float], least: float, most: float) -> dict[int, float]:
+    """How often a rule votes each way, with ten votes added at the start values and bad votes held between bounds."""
+    total = sum(counts.values()) + 10
+    rates = {v: (counts[v] + 10 * start[v]) / total for v in VOTES}
+    bad = min(most, max(least, rates[-1]))
+    return {v: bad if v < 0 else rates[v] * (1 - bad) / (1 - rates[-1]) for v in VOTES}
+
+
+def failed_base() -> Column:
+    """Under 50 words, or over half of them repeated."""
+    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+
+
 def judged(docs: DataFrame) -> DataFrame:
     """Features, votes and ``quality``, the posterior probability of being good, per document.
 
-    The votes of all documents count. They are gathered by voting pattern, of
-    which there are at most 3 to the number of rules, so every round of the
-    estimation reads a small table. An empty table gives no rows.
+    The votes of all documents count that pass the base rules; the others are
+    rejected anyway, and would pass for the only kind of bad text. Votes are
+    gathered by voting pattern, of which there are at most 3 to the number of
+    rules, so every round of the estimation reads a small table. An empty table
+    gives no rows.
     """
     votes = [
         F.when(F.expr(bad), -1).when(F.expr(good), 1).otherwise(0).alias(f"vote_{rule}") for rule, bad, good in RULES
     ]
     voted = saved(text_features(docs).select("*", *votes), "votes")
     names = [rule for rule, _, _ in RULES]
-    patterns = saved(voted.groupBy(*[f"vote_{n}" for n in names]).agg(F.count("*").alias("n")), "patterns")
-    share_good, right = 0.8, dict.fromkeys(names, 0.8)
+    patterns = saved(voted.where(~failed_base()).groupBy(*[f"vote_{n}" for n in names]).agg(F.count("*").alias("n")), "patterns")
+    share_good, rates = 0.8, dict.fromkeys(names, (ON_GOOD, ON_BAD))
     for _ in range(ROUNDS):
-        good = _posterior(share_good, right)
-        agreed = lambda v: F.when(v > 0, good).when(v < 0, 1 - good)
-        sums = patterns.agg(
-            F.sum(good * F.col("n")).alias("good"), F.sum("n").alias("n"),
-            *[F.sum(agreed(F.col(f"vote_{n}")) * F.col("n")).alias(n) for n in names],
-            *[F.sum(F.abs(f"vote_{n}") * F.col("n")).alias(f"{n}_votes") for n in names],
+        good = _posterior(share_good, rates)
+        weighed = patterns.select("*", (good * F.col("n")).alias("good"), ((1 - good) * F.col("n")).alias("bad"))
+        sums = weighed.agg(
+            F.sum("good").alias("good"), F.sum("n").alias("n"),
+            *[F.sum(F.when(F.col(f"vote_{n}") == v, F.col(kind)).otherwise(0.0)).alias(f"{n} {v} {kind}")
+              for n in names for v in VOTES for kind in ("good", "bad")],
         ).first()
         if not sums["n"]:
             break
-        # Bounds keep a rule from being believed blindly or against its meaning; ten votes are added at the start value.
+        # Bounds keep a rule from being believed blindly or against its meaning.
         share_good = min(0.95, max(0.5, sums["good"] / sums["n"]))
-        right = {n: min(0.98, max(0.55, ((sums[n] or 0) + 8) / (sums[f"{n}_votes"] + 10))) for n in names}
-    return voted.withColumn("quality", _posterior(share_good, right))
+        rates = {n: (
+            _rates({v: sums[f"{n} {v} good"] for v in VOTES}, ON_GOOD, 0.0, MOST_ON_GOOD),
+            _rates({v: sums[f"{n} {v} bad"] for v in VOTES}, ON_BAD, LEAST_ON_BAD, 1.0),
+        ) for n in names}
+    return voted.withColumn("quality", _posterior(share_good, rates))
 
 
 def with_verdicts(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """``judged`` with ``base_failed`` (under 50 words, or over half of them repeated) and ``kept``."""
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return judged(docs).withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("quality") >= least))
+    return judged(docs).withColumn("base_failed", failed_base()).withColumn("kept", ~failed_base() & (F.col("quality") >= least))
