@@ -35,6 +35,13 @@ class SecretRule:
         return f"(?i){self.pattern}" if self.ignore_case else self.pattern
 
 
+#: The rest of a private key: all up to its END line, or else its headers and base64 lines. Line ends may be spelled \n.
+#: Neither part gives back what it took, so long keys need no stack and every text is read once.
+TO_END_LINE = r"(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+KEY_LINES = (
+    r"(?:(?:\s|\\[rn])*+(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*+|[A-Za-z0-9+/=]{40,}+|[A-Za-z0-9+/=]++(?=[\x20\t]*+(?:[\r\n\\]|$))))*+"
+)
+
 #: Matches are taken leftmost first without overlap inside each kind.
 RULES = (
     SecretRule(
@@ -44,7 +51,7 @@ RULES = (
     ),
     SecretRule("access", r"AKIA[A-Z0-9]{14,}"),
     SecretRule("hex", r"[0-9a-f]{16,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    SecretRule("private_key", rf"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY-----(?:{TO_END_LINE}|{KEY_LINES})"),
     SecretRule("code_host", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     SecretRule("chat", r"xox[abps]-[A-Za-z0-9-]{10,}"),
     SecretRule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
