@@ -55,7 +55,7 @@ RULES = (
     SecretRule("code_host", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     SecretRule("chat", r"xox[abps]-[A-Za-z0-9-]{10,}"),
     SecretRule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
-    SecretRule("url_login", r"://[^\s/:@]{1,64}:[^\s/:@]{1,64}@"),
+    SecretRule("url_login", r"://[^\s/:@]+:[^\s/:@]+@"),
 )
 
 #: Largest number of alternative words a clause of a trigram query may have.
