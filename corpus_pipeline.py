@@ -33,15 +33,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group, once if its row is repeated.
 
-    Rows without a doc_id stay, and so do different texts under one doc_id that is kept.
+    Rows without a doc_id get keys of their own, behind all ids; one of them stays
+    if no row of its group has an id. Different texts under one doc_id that is kept stay.
     """
+    keyed = docs.withColumn("_key", F.col("doc_id"))
+    if not docs.where("doc_id is null").isEmpty():
+        # Stored, as a row's key has to be the same each time it is read.
+        own = F.lit(2**63 - 1) - F.monotonically_increasing_id()
+        keyed = saved(docs.withColumn("_key", F.coalesce("doc_id", own)), "keyed")
     fates = saved(
-        near_duplicates(docs).where("doc_id is not null").groupBy("doc_id")
+        near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("_key"))
         .agg(F.every("kept").alias("kept"), (F.count("*") > 1).alias("repeated")),
         "fates",
     )
-    single = docs.join(fates.where("repeated or not kept"), "doc_id", "left_anti")
-    repeated = docs.join(fates.where("repeated and kept"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    single = keyed.join(fates.where("repeated or not kept"), "_key", "left_anti")
+    repeated = keyed.join(fates.where("repeated and kept"), "_key", "left_semi").dropDuplicates(["_key", "text"])
     return single.select(*docs.columns).union(repeated.select(*docs.columns))
 
 

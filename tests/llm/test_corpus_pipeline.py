@@ -50,6 +50,14 @@ def test_stages_keep_what_they_should(spark, tmp_path):
     assert {r.doc_id: bytes(r.data).decode() for r in bpe.decoded(tokens, ranks).collect()} == written
 
 
+def test_copies_without_ids_are_reduced_to_one(spark):
+    known, unknown = ENGLISH.format(1, 2, 3), GERMAN.format(4, 5, 6)
+    rows = [(7, known), (None, known), (None, unknown), (None, unknown), (None, unknown + " heute"), (None, "another text")]
+    docs = spark.createDataFrame([(i, text, None, None, None) for i, text in rows], SCHEMA)
+    left = [(r.doc_id, r.text[:9]) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(left, key=str) == [(7, known[:9]), (None, "another t"), (None, unknown[:9])]
+
+
 def test_whole_run_and_tables_without_rows_or_languages(spark, tmp_path):
     rows = [(i, text, None, None, None) for i, text, _ in texts()]
     for name, table in {"unlabelled": rows, "none": []}.items():
