@@ -27,7 +27,8 @@ def held(store, table="t"):
     return sorted((r.host, r.time.day, r.v) for r in store.read(table).collect())
 
 
-def test_a_stopped_swap_is_repeated(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("same_store", [False, True])
+def test_a_stopped_swap_is_repeated(spark, tmp_path, monkeypatch, same_store):
     store = RollupStore(spark, str(tmp_path))
     store.replace("t", rows(spark, ("a", 1, 1.0), ("b", 1, 2.0), ("a", 2, 3.0)))
 
@@ -42,7 +43,7 @@ def test_a_stopped_swap_is_repeated(spark, tmp_path, monkeypatch):
         m.setattr(RollupStore, "_publish", stopped)
         with pytest.raises(KeyboardInterrupt):
             store.upsert("t", rows(spark, ("a", 1, 9.0)))
-    after = RollupStore(spark, str(tmp_path))
+    after = store if same_store else RollupStore(spark, str(tmp_path))
     assert held(after) == [("a", 1, 9.0), ("a", 2, 3.0), ("b", 1, 2.0)]
     after.upsert("t", rows(spark, ("a", 1, 8.0)))
     assert held(after) == [("a", 1, 8.0), ("a", 2, 3.0), ("b", 1, 2.0)]
@@ -93,6 +94,28 @@ def test_a_bucket_run_survives_unreadable_tables(spark, tmp_path):
     assert got == {"good": ("written", 1), "hollow": ("written", 0), "corrupt": ("failed", None), "clash": ("failed", None)}
 
 
+def test_a_bucket_run_repeats_a_stopped_swap(spark, tmp_path, monkeypatch):
+    root = tmp_path / "bucket"
+    rows(spark, ("a", 15, 1.0)).write.parquet(str(root / "t.parquet"))
+    spark.createDataFrame([("c", "iox", "t", "BASE TABLE")], "table_catalog string, db_schema_name string, table_name string, table_type string"
+                          ).write.parquet(str(root / "table_listing.parquet"))
+    store = RollupStore(spark, str(tmp_path / "store"))
+    store.replace("t_mean_downsampled", rows(spark, ("b", 15, 2.0)))
+    run = BucketRun(spark, Bucket(spark, str(root), "Lab"), store, str(tmp_path / "snapshots"), RunSettings(bucket="Lab", now=NOW))
+
+    def stopped(self, table, staging):
+        import shutil
+
+        shutil.rmtree(f"{self.path(table)}/bin_date=2026-12-15")
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as m:
+        m.setattr(RollupStore, "_publish", stopped)
+        assert run.run().first().status == "failed"
+    assert run.run().first().status == "written"
+    assert held(store, "t_mean_downsampled") == [("a", 15, 1.0), ("b", 15, 2.0)]
+
+
 def test_instants_are_read_as_utc(spark, tmp_path):
     stamped = spark.createDataFrame([("a", 1_797_000_000)], "host string, s long").select("host", F.timestamp_seconds("s").alias("time"))
     stamped.write.parquet(str(tmp_path / "cpu.parquet"))

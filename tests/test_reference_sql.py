@@ -8,19 +8,19 @@ import duckdb
 import pytest
 
 from tests.conftest import as_multiset, data_dir, norm_rows
-from tidemark.plans import jobs
+from tidemark.plans import jobs, upkeep
 from tidemark.plans.sql import reference_sql
 from tidemark.streaming import jobs as stream_jobs
 
 TABLES = (
     "cpu", "mem", "disk", "win_cpu", "syslog", "service_status", "kernel",
-    "cpu_mean_downsampled", "table_listing", "ping",
+    "cpu_mean_downsampled", "table_listing", "ping", "cpu_feed",
 )
 ORDERED = {"order_by_host_time": ("host", "time"), "order_by_time": ("time",), "downsample_max": ("time",)}
 
 
 def job(name: str):
-    for module in (jobs, stream_jobs):
+    for module in (jobs, upkeep, stream_jobs):
         fn = getattr(module, f"{name}_job", None) or getattr(module, name, None)
         if fn is not None:
             return fn

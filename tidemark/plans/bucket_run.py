@@ -169,6 +169,7 @@ class BucketRun:
                 s.keys,
                 s.time_col,
                 one_per_key=status == "written",
+                stored=True,
             )
             return TableStatus(table, status, n_thinned, n_retained, written)
         except MeasurementError as e:

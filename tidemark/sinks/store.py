@@ -37,8 +37,9 @@ SWAP_SCHEMA = "staging string, done boolean"
 class RollupStore:
     """Upsert-able tables below one root folder, partitioned by UTC date."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compression: str | None = None):
         self.spark = spark
+        self.compression = compression or spark.conf.get("spark.sql.parquet.compression.codec")
         self.root = root.rstrip("/")
         self.parts = [PARTITION_COL]
         self._settled: set[str] = set()
@@ -69,7 +70,8 @@ class RollupStore:
         """Add a row of nulls for each of ``dates``, which keeps an empty date or table readable."""
         held = self.spark.createDataFrame([(d,) for d in dates], f"{PARTITION_COL} date")
         nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema if f.name not in self.parts]
-        held.select(*nulls, *self.parts).coalesce(1).write.mode("append").partitionBy(*self.parts).parquet(path)
+        held.select(*nulls, *self.parts).coalesce(1).write.mode("append").option("compression", self.compression).partitionBy(
+            *self.parts).parquet(path)
 
     def _create(self, table: str, rows: DataFrame) -> None:
         self._write(rows, self.path(table))
@@ -97,11 +99,22 @@ class RollupStore:
             self.spark.read.option("mergeSchema", "true").parquet(staging)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("compression", self.compression)
             .partitionBy(*self.parts)
             .parquet(self.path(table))
         )
         self._note(table, staging, True)
 
+    def _run(self, table: str) -> str:
+        """A new folder for what one change of ``table`` stages."""
+        return f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
+
+    def staged(self, table: str, rows: DataFrame) -> DataFrame:
+        """``rows`` written down beside the tables and read back, so that they are computed once."""
+        path = self._run(table)
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def exists(self, table: str) -> bool:
         return self._raw(table) is not None
 
@@ -143,7 +156,7 @@ class RollupStore:
         return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
     def _write(self, rows: DataFrame, path: str, dynamic: bool = False) -> None:
-        writer = self._clustered(rows).write.mode("overwrite")
+        writer = self._clustered(rows).write.mode("overwrite").option("compression", self.compression)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.parts).parquet(path)
@@ -155,16 +168,17 @@ class RollupStore:
         keys: Sequence[str] = ("host",),
         time_col: str = "time",
         one_per_key: bool = True,
+        stored: bool = False,
     ) -> None:
         """Insert ``rows``; a row replaces the stored row with the same keys and time entirely.
 
         With ``one_per_key=False`` the rows may repeat a key: one row per key is
         kept, chosen deterministically (the least of the other columns), as a
-        store that holds one point per key and time would.
+        store that holds one point per key and time would. For ``stored`` see :meth:`merge`.
         """
         on = [*keys, time_col]
         new = rows if one_per_key else one_row_per_key(rows, on)
-        self.merge(table, None, new, keys, time_col)
+        self.merge(table, None, new, keys, time_col, stored and one_per_key)
 
     def delete_keys(
         self, table: str, doomed: DataFrame, keys: Sequence[str] = ("host",), time_col: str = "time"
@@ -179,28 +193,29 @@ class RollupStore:
         add: DataFrame | None,
         keys: Sequence[str] = ("host",),
         time_col: str = "time",
+        stored: bool = False,
     ) -> None:
         """Drop stored rows whose (keys, time) occur in ``remove`` (default: in ``add``), then add ``add``.
 
         ``add`` is computed once: it is staged first, and the touched
-        partitions and replaced keys are read from the staged copy. Only the
+        partitions and replaced keys are read from the staged copy. With ``stored`` the
+        rows come straight from files already, which are read again instead. Only the
         partitions that ``remove`` and ``add`` touch are read and rewritten.
         """
         on = [*keys, time_col]
-        run = f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
-        stored = self._raw(table)
+        run = self._run(table)
+        held = self._raw(table)
         if add is not None:
             add_p = self._partitioned(add, time_col)
-            if stored is None and remove is None:
+            if held is None:
                 self._create(table, add_p)
                 return
-            self._write(add_p, f"{run}/add")
-            add_p = self.spark.read.schema(add_p.schema).parquet(f"{run}/add")
+            if not stored:
+                self._write(add_p, f"{run}/add")
+                add_p = self.spark.read.schema(add_p.schema).parquet(f"{run}/add")
         else:
             add_p = None
-        if stored is None:
-            if add_p is not None:
-                self._create(table, add_p)
+        if held is None:
             return
         if remove is None:
             remove_p = add_p.select(*[col(c) for c in on], *self.parts)
@@ -213,7 +228,7 @@ class RollupStore:
         parts = self.touched(touched)
         if not parts:
             return
-        kept = self._in(stored, parts).join(remove_p.drop(*self.parts), on=on, how="left_anti")
+        kept = self._in(held, parts).join(remove_p.drop(*self.parts), on=on, how="left_anti")
         merged = kept if add_p is None else kept.unionByName(add_p, allowMissingColumns=True)
         self.swap_in(table, merged, parts, f"{run}/merged")
 
@@ -230,8 +245,11 @@ class RollupStore:
         left = self.touched(self.spark.read.schema(rows.schema).parquet(staging))
         if emptied := [d[0] for d in dates if d not in left]:
             self._hold(staging, rows.schema, emptied)
+        # Until the swap is through, this store too must look whether to repeat it.
+        self._settled.discard(table)
         self._note(table, staging, False)
         self._publish(table, staging)
+        self._settled.add(table)
 
 
 def one_row_per_key(rows: DataFrame, on: Sequence[str]) -> DataFrame:
