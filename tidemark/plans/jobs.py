@@ -125,6 +125,22 @@ def existing_measurements(bucket: Bucket, s: RunSettings) -> list[tuple[str, Dat
     return out
 
 
+def in_series(name: str, df: DataFrame, s: RunSettings) -> bool:
+    """Whether a table has the time and host columns by which its rows form series."""
+    try:
+        check_measurement(name, df.schema, s.time_col, s.keys)
+        return True
+    except MeasurementError:
+        return False
+
+
+def _snapshot(name: str, df: DataFrame, path: str, s: RunSettings) -> DataFrame:
+    """A table's thinned rows as a snapshot; without a usable time or host column no row is in a series, so none is kept."""
+    if in_series(name, df, s):
+        return write_snapshot(thin(df, s.keys, s.time_col), path, s.keys, s.time_col, s.compression)
+    return write_snapshot(df.limit(0), path, (), df.columns[0], s.compression)
+
+
 # ---------------------------------------------------------------- catalog
 def list_tables(spark: SparkSession, bucket_dir: str) -> DataFrame:
     """Every catalog listing row as (db_schema_name, table_name)."""
@@ -402,6 +418,8 @@ def measurement_schema_report(spark: SparkSession, bucket_dir: str) -> DataFrame
 def _thin_counts(name: str, df: DataFrame, s: RunSettings) -> DataFrame:
     """raw, thinned and retained row counts of one table; only rows with a key are shuffled."""
     none = F.lit(0).cast("bigint")
+    if not in_series(name, df, s):
+        return df.agg(F.lit(name).alias("measurement"), F.count(F.lit(1)).alias("raw_rows"), none.alias("thinned_rows"), none.alias("retained_rows"))
     retained = F.when(col(s.time_col) > retention_cutoff(s.now, s.retention), 1)
     raw = df.agg(F.count(F.lit(1)).alias("raw_rows"), none.alias("thinned_rows"), none.alias("retained_rows"))
     kept = thin(df.select(*[col(c) for c in (*s.keys, s.time_col)]), s.keys, s.time_col).agg(
@@ -444,7 +462,7 @@ def approx_series_cardinality(spark: SparkSession, bucket_dir: str) -> DataFrame
     frames = [
         daily_series_cardinality(df, "host", s.time_col).select(F.lit(n).alias("measurement"), "day", "hosts")
         for n, df in existing_measurements(b, s)
-        if "host" in df.columns
+        if in_series(n, df, s)
     ]
     schema = "measurement string, day date, hosts double"
     return _union(frames, spark.createDataFrame([], schema).schema, spark)
@@ -474,7 +492,7 @@ def dropped_bins_report(spark: SparkSession, bucket_dir: str) -> DataFrame:
     frames = []
     for name, df in existing_measurements(b, s):
         plan = field_plan(df.schema, s.time_col, s.keys)
-        if not plan.can_roll_up:
+        if not plan.can_roll_up or not in_series(name, df, s):
             continue
         means = downsample(thin_and_retain(df, s.now, s.retention), s.interval, s.agg, drop_incomplete=False)
         frames.append(
@@ -500,7 +518,7 @@ def series_inventory(spark: SparkSession, bucket_dir: str) -> DataFrame:
             F.lit(n).alias("measurement"), "host", "first_time", "last_time", "rows", "active"
         )
         for n, df in existing_measurements(b, s)
-        if "host" in df.columns
+        if in_series(n, df, s)
     ]
     schema = "measurement string, host string, first_time timestamp_ntz, last_time timestamp_ntz, rows bigint, active boolean"
     return _union(frames, spark.createDataFrame([], schema).schema, spark)
@@ -521,7 +539,7 @@ def snapshot_report(spark: SparkSession, bucket_dir: str) -> DataFrame:
     frames = []
     for name, df in existing_measurements(b, s):
         path = snapshot_path(root, s.bucket, name)
-        write_snapshot(thin(df, s.keys, s.time_col), path, s.keys, s.time_col, s.compression)
+        _snapshot(name, df, path, s)
         frames.append(report_one(spark, s.bucket, name, path))
     schema = "bucket string, measurement string, key string, bytes bigint, columns array<string>, markdown string"
     return _union(frames, spark.createDataFrame([], schema).schema, spark)
@@ -544,7 +562,7 @@ def snapshot_compression_report(spark: SparkSession, bucket_dir: str) -> DataFra
     frames = []
     for name, df in existing_measurements(b, s):
         path = snapshot_path(root, s.bucket, name)
-        snap = write_snapshot(thin(df, s.keys, s.time_col), path, s.keys, s.time_col, s.compression)
+        snap = _snapshot(name, df, path, s)
         stacked = reduce(
             lambda x, y: x.unionByName(y),
             [
@@ -681,11 +699,7 @@ def join_host_rollups(spark: SparkSession, bucket_dir: str) -> DataFrame:
 
 
 def downsample_nanosecond_times(spark: SparkSession, bucket_dir: str, table: str = "ping") -> DataFrame:
-    """Ten-minute rollup of a table whose time is a count of nanoseconds.
-
-    Files with nanosecond timestamps read as such counts when the session sets
-    ``spark.sql.legacy.parquet.nanosAsLong``.
-    """
+    """Ten-minute rollup of a table whose time counts nanoseconds, or is a nanosecond timestamp in its files."""
     s, b = _setup(spark, bucket_dir)
     return nanosecond_means(b.read(table), s.now, s.retention, s.interval, s.keys, s.time_col)
 
@@ -711,7 +725,7 @@ def downsample_bucket_max(spark: SparkSession, bucket_dir: str) -> DataFrame:
     for status in run.run().where("status = 'written'").collect():
         sent = run.sent(status.measurement)
         fields = field_plan(run.bucket.read(status.measurement).schema, s.time_col, s.keys).numeric
-        frames.append(sent.unpivot([*s.keys, s.time_col], list(fields), "field", "value").select(
+        frames.append(sent.unpivot([*s.keys, s.time_col], [col(f) for f in fields], "field", "value").select(
             F.lit(status.measurement).alias("measurement"), *s.keys, s.time_col, "field", "value"))
     schema = StructType([StructField(c, t) for c, t in (
         ("measurement", StringType()), ("host", StringType()), ("time", TimestampNTZType()),

@@ -245,6 +245,9 @@ class RollupStore:
         left = self.touched(self.spark.read.schema(rows.schema).parquet(staging))
         if emptied := [d[0] for d in dates if d not in left]:
             self._hold(staging, rows.schema, emptied)
+        self._swap(table, staging)
+
+    def _swap(self, table: str, staging: str) -> None:
         # Until the swap is through, this store too must look whether to repeat it.
         self._settled.discard(table)
         self._note(table, staging, False)

@@ -65,13 +65,25 @@ class Bucket:
         """All rows and columns of a table as stored; raises MeasurementError if missing.
 
         Footers of all files are merged, so a field that only newer files carry
-        is still read (older rows get null).
+        is still read (older rows get null). Spark has no type for timestamps in
+        nanoseconds: they are read as BIGINT, nanoseconds since the epoch.
         """
         try:
-            return self.spark.read.option("mergeSchema", "true").parquet(self.path(table))
+            try:
+                return self.spark.read.option("mergeSchema", "true").parquet(self.path(table))
+            except PySparkException as e:
+                if e.getCondition() != "PARQUET_TYPE_ILLEGAL":
+                    raise
+                return self.spark.read.schema(self._schema_with_counts(table)).parquet(self.path(table))
         except PySparkException as e:  # missing, corrupt, or files whose types clash
             raise MeasurementError(table, f"cannot be read ({e.getCondition() or 'error'})") from e
 
+    def _schema_with_counts(self, table: str) -> StructType:
+        """The merged schema with BIGINT for nanosecond timestamps, found in a session of its own as it needs a setting."""
+        own = self.spark.newSession()
+        own.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+        return own.read.option("mergeSchema", "true").parquet(self.path(table)).schema
+
     def exists(self, table: str) -> bool:
         try:
             self.read(table)
