@@ -36,6 +36,8 @@ BANDS, ROWS = 26, 5
 BATCH, MISS = 26, 1e-4
 #: Members compared at a time: outsiders of a bucket's main component, and any members.
 OUTSIDERS, MEMBERS = 128, 512
+#: A bucket is large if it has more than this share of all members, so there are fewer large ones than its inverse.
+LARGE = 1e-4
 
 _HASHES = BANDS * ROWS
 _FACTORS = np.random.default_rng(11).integers(1, 2**32, (2, _HASHES), dtype=np.uint64).astype(np.uint32)
@@ -150,14 +152,30 @@ def _matrix(signatures: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(signatures), dtype=np.uint32).reshape(-1, _HASHES)
 
 
+def _likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The pairs (a, b) of a batch whose signatures don't rule them out."""
+    for batch in batches:
+        if len(batch):
+            yield batch.iloc[_plausible(_matrix(batch["signature_a"]), _matrix(batch["signature_b"]))][["a", "b"]]
+
+
 def _verified(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
     """The pairs (a, b) of a batch that are similar."""
     for batch in batches:
-        if len(batch):
-            sets = lru_cache(maxsize=64)(lambda text: shingle_set(text, width))
-            likely = batch.iloc[_plausible(_matrix(batch["signature_a"]), _matrix(batch["signature_b"]))]
-            right = [_similar(sets(x), sets(y)) for x, y in zip(likely["text_a"], likely["text_b"])]
-            yield likely.loc[np.array(right, dtype=bool), ["a", "b"]]
+        sets = lru_cache(maxsize=64)(lambda text: shingle_set(text, width))
+        right = [_similar(sets(x), sets(y)) for x, y in zip(batch["text_a"], batch["text_b"])]
+        yield batch.loc[np.array(right, dtype=bool), ["a", "b"]]
+
+
+def _of_bucket(rows: DataFrame, values: DataFrame, large: DataFrame) -> DataFrame:
+    """``rows`` with what ``values`` has for their bucket (key).
+
+    Rows of large buckets stay where they are: the few values of those buckets
+    are broadcast. Others are joined by key, none of which has many rows.
+    """
+    few = F.broadcast(large)
+    return rows.join(F.broadcast(values.join(few, "key", "left_semi")), "key").unionByName(
+        rows.join(few, "key", "left_anti").join(values, "key"))
 
 
 def _across(block: pd.DataFrame, width: int) -> pd.DataFrame:
@@ -206,30 +224,37 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     chosen = saved(usable.join(classes.select("node").distinct(), F.col("doc_id") == F.col("node"), "left_semi")
                    .select(F.col("doc_id").alias("node"), F.posexplode("bands").alias("band", "key")).distinct(), "bands")
     buckets = chosen.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    members = saved(chosen.join(buckets, "key"), "members")
-    pool = saved(
-        docs.join(members.select("node").distinct(), F.col("doc_id") == F.col("node"), "left_semi")
-        .join(sketches.select("doc_id", "signature"), "doc_id")
-        .select(F.col("doc_id").alias("node"), "signature", "text").dropDuplicates(["node"]), "pool",
+    buckets = saved(buckets, "buckets")
+    large = saved(buckets.where(F.col("size") > LARGE * chosen.count()).select("key"), "large")
+    members = saved(_of_bucket(chosen, buckets, large), "members")
+    nodes = members.select("node").distinct()
+    of_members = lambda table, column: saved(
+        table.join(nodes, F.col("doc_id") == F.col("node"), "left_semi")
+        .select(F.col("doc_id").alias("node"), column).dropDuplicates(["node"]), column,
     )
+    signatures, texts = of_members(sketches, "signature"), of_members(docs, "text")
 
+    # Signatures are compared first; only the pairs that are left get their texts.
     pairs = members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    side = lambda s: pool.select(F.col("node").alias(s), F.col("signature").alias(f"signature_{s}"), F.col("text").alias(f"text_{s}"))
-    links = pairs.join(side("b"), "b").join(side("a"), "a").mapInPandas(partial(_verified, width=width), "a long, b long")
+    side = lambda table, c: table.toDF(*[c if n == "node" else f"{n}_{c}" for n in table.columns])
+    likely = saved(pairs.join(side(signatures, "b"), "b").join(side(signatures, "a"), "a").mapInPandas(_likely, "a long, b long"), "likely")
+
+    links = likely.join(side(texts, "b"), "b").join(side(texts, "a"), "a").mapInPandas(partial(_verified, width=width), "a long, b long")
     groups = connected_components(links)
 
     placed = saved(
         members.where("size > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed"
     )
     main = placed.where("node = hub").select("key", F.col("component").alias("main"))
-    outside = placed.join(main, "key").where("component <> main")
+    outside = saved(_of_bucket(placed, main, large).where("component <> main"), "outside")
     counts = outside.groupBy("key").agg(F.ceil(F.count("*") / OUTSIDERS).cast("int").alias("n_left"))
-    shape = lambda table: table.join(counts, "key").withColumn("n_right", F.ceil(F.col("size") / MEMBERS).cast("int")).join(pool, "node")
+    mixed = saved(_of_bucket(placed, counts, large), "mixed")
+    shape = lambda table: table.withColumn("n_right", F.ceil(F.col("size") / MEMBERS).cast("int")).join(signatures, "node").join(texts, "node")
     block = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     columns = ("key", "i", "j", "band", "node", "component", "signature", "text")
-    left = shape(outside.drop("main")).withColumn("i", block("n_left")).withColumn("j", every("n_right"))
-    right = shape(placed).withColumn("i", every("n_left")).withColumn("j", block("n_right"))
+    left = shape(_of_bucket(outside.drop("main"), counts, large)).withColumn("i", block("n_left")).withColumn("j", every("n_right"))
+    right = shape(mixed).withColumn("i", every("n_left")).withColumn("j", block("n_right"))
     blocks = left.select(*columns, F.lit(True).alias("outsider")).union(right.select(*columns, F.lit(False)))
     more = blocks.groupBy("key", "i", "j").applyInPandas(lambda block: _across(block, width), "a long, b long")
 
