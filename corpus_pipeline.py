@@ -47,6 +47,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
         "fates",
     )
     single = keyed.join(fates.where("repeated or not kept"), "_key", "left_anti")
+    if fates.where("repeated and kept").isEmpty():
+        # All texts are shuffled once instead of twice.
+        return single.select(*docs.columns)
     repeated = keyed.join(fates.where("repeated and kept"), "_key", "left_semi").dropDuplicates(["_key", "text"])
     return single.select(*docs.columns).union(repeated.select(*docs.columns))
 

@@ -178,31 +178,47 @@ def _of_bucket(rows: DataFrame, values: DataFrame, large: DataFrame) -> DataFram
         rows.join(few, "key", "left_anti").join(values, "key"))
 
 
+def _candidates(outsiders: pd.DataFrame, members: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+    """For each outsider of a bucket, the members of other components that its signature doesn't rule out."""
+    if not len(outsiders) or not len(members):
+        return
+    left, right, band = _matrix(outsiders["signature"]), _matrix(members["signature"]), int(outsiders["band"].iat[0])
+    components = members["component"].to_numpy()
+    for i, own in enumerate(outsiders["component"]):
+        # A pair that shares several bands is compared in the first of them only.
+        equal = (right.reshape(-1, BANDS, ROWS) == left[i].reshape(BANDS, ROWS)).all(axis=2)
+        other = np.flatnonzero((components != own) & (equal.argmax(axis=1) == band))
+        yield i, other[_plausible(np.broadcast_to(left[i], (len(other), _HASHES)), right[other])]
+
+
+def _promising(block: pd.DataFrame) -> pd.DataFrame:
+    """The nodes of a bucket's block that have a candidate."""
+    outsiders, members = block[block["outsider"]], block[~block["outsider"]]
+    found: set[int] = set()
+    for i, places in _candidates(outsiders, members):
+        if len(places):
+            found |= {outsiders["node"].iat[i], *members["node"].to_numpy()[places]}
+    return pd.DataFrame({"node": np.array(sorted(found), dtype=np.int64)})
+
+
 def _across(block: pd.DataFrame, width: int) -> pd.DataFrame:
     """Links of a bucket's outsiders to its members in other components, enough to join what belongs together."""
     outsiders, members = block[block["outsider"]], block[~block["outsider"]]
     found: list[tuple[int, int]] = []
-    if len(outsiders) and len(members):
-        left, right = _matrix(outsiders["signature"]), _matrix(members["signature"])
-        sets = lru_cache(maxsize=None)(lambda side, i: shingle_set((outsiders, members)[side]["text"].iat[i], width))
-        label = {c: c for c in (*outsiders["component"], *members["component"])}
-
-        def root(c: int) -> int:
-            while label[c] != c:
-                c = label[c]
-            return c
-
-        band = int(outsiders["band"].iat[0])
-        ids, components = members["node"].to_numpy(), members["component"].to_numpy()
-        for i, (node, own) in enumerate(zip(outsiders["node"], outsiders["component"])):
-            # A pair that shares several bands is compared in the first of them only.
-            equal = (right.reshape(-1, BANDS, ROWS) == left[i].reshape(BANDS, ROWS)).all(axis=2)
-            other = np.flatnonzero((components != own) & (equal.argmax(axis=1) == band))
-            for j in other[_plausible(np.broadcast_to(left[i], (len(other), _HASHES)), right[other])]:
-                x, y = root(own), root(components[j])
-                if x != y and _similar(sets(0, i), sets(1, j)):
-                    label[max(x, y)] = min(x, y)
-                    found.append((node, ids[j]))
+    sets = lru_cache(maxsize=None)(lambda side, i: shingle_set((outsiders, members)[side]["text"].iat[i], width))
+    label = {c: c for c in block["component"]}
+
+    def root(c: int) -> int:
+        while label[c] != c:
+            c = label[c]
+        return c
+
+    for i, places in _candidates(outsiders, members):
+        for j in places:
+            x, y = root(outsiders["component"].iat[i]), root(members["component"].iat[j])
+            if x != y and _similar(sets(0, i), sets(1, j)):
+                label[max(x, y)] = min(x, y)
+                found.append((outsiders["node"].iat[i], members["node"].iat[j]))
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
@@ -249,14 +265,19 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     outside = saved(_of_bucket(placed, main, large).where("component <> main"), "outside")
     counts = outside.groupBy("key").agg(F.ceil(F.count("*") / OUTSIDERS).cast("int").alias("n_left"))
     mixed = saved(_of_bucket(placed, counts, large), "mixed")
-    shape = lambda table: table.withColumn("n_right", F.ceil(F.col("size") / MEMBERS).cast("int")).join(signatures, "node").join(texts, "node")
+    shape = lambda table: table.withColumn("n_right", F.ceil(F.col("size") / MEMBERS).cast("int")).join(signatures, "node")
     block = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ("key", "i", "j", "band", "node", "component", "signature", "text")
+    columns = ("key", "i", "j", "band", "node", "component", "signature")
     left = shape(_of_bucket(outside.drop("main"), counts, large)).withColumn("i", block("n_left")).withColumn("j", every("n_right"))
     right = shape(mixed).withColumn("i", every("n_left")).withColumn("j", block("n_right"))
     blocks = left.select(*columns, F.lit(True).alias("outsider")).union(right.select(*columns, F.lit(False)))
-    more = blocks.groupBy("key", "i", "j").applyInPandas(lambda block: _across(block, width), "a long, b long")
+    # Here too texts come last, for nodes whose signature is near that of another component's.
+    promising = saved(blocks.groupBy("key", "i", "j").applyInPandas(_promising, "node long").distinct(), "promising")
+    more = (
+        blocks.join(promising.join(texts, "node"), "node").groupBy("key", "i", "j")
+        .applyInPandas(lambda block: _across(block, width), "a long, b long")
+    )
 
     # The links found across components join whole components.
     of = lambda s: groups.select(F.col("node").alias(s), F.col("component").alias(f"of_{s}"))
