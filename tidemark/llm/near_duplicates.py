@@ -170,12 +170,11 @@ def _verified(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFr
 def _of_bucket(rows: DataFrame, values: DataFrame, large: DataFrame) -> DataFrame:
     """``rows`` with what ``values`` has for their bucket (key).
 
-    Rows of large buckets stay where they are: the few values of those buckets
-    are broadcast. Others are joined by key, none of which has many rows.
+    Rows marked as ``large`` stay where they are: the few values of the large
+    buckets are broadcast. Others are joined by key, none of which has many rows.
     """
-    few = F.broadcast(large)
-    return rows.join(F.broadcast(values.join(few, "key", "left_semi")), "key").unionByName(
-        rows.join(few, "key", "left_anti").join(values, "key"))
+    few = values.join(F.broadcast(large), "key", "left_semi")
+    return rows.where("large").join(F.broadcast(few), "key").unionByName(rows.where("not large").join(values, "key"))
 
 
 def _candidates(outsiders: pd.DataFrame, members: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
@@ -242,7 +241,8 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     buckets = chosen.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
     buckets = saved(buckets, "buckets")
     large = saved(buckets.where(F.col("size") > LARGE * chosen.count()).select("key"), "large")
-    members = saved(_of_bucket(chosen, buckets, large), "members")
+    marked = chosen.join(F.broadcast(large.withColumn("large", F.lit(True))), "key", "left").fillna(False, ["large"])
+    members = saved(_of_bucket(marked, buckets, large), "members")
     nodes = members.select("node").distinct()
     of_members = lambda table, column: saved(
         table.join(nodes, F.col("doc_id") == F.col("node"), "left_semi")
