@@ -37,7 +37,7 @@ ON_GOOD, ON_BAD = {-1: 0.02, 0: 0.28, 1: 0.7}, {-1: 0.3, 0: 0.2, 1: 0.5}
 MOST_ON_GOOD, LEAST_ON_BAD = 0.005, 0.1
 
 
-#: Bits that hold a window's position beside its hash; texts can have so many words.
+#: Bits that hold a window's position beside its hash. Positions in longer texts take a number of their own, which is slower.
 PLACE_BITS = 24
 
 
@@ -52,8 +52,10 @@ def _repeated_words(tokens: Column) -> Column:
         # Sorting hashes that carry their position brings equal windows together; the whole hashes are then compared.
         place = lambda packed: packed.bitwiseAND((1 << PLACE_BITS) - 1).cast("int")
         packed = F.transform(hashes, lambda h, i: h.bitwiseAND(-1 << PLACE_BITS).bitwiseOR(i.cast("long")))
+        apart = F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("place")))
         near = bound(
-            F.transform(F.sort_array(packed), place),
+            F.when(F.size(hashes) <= 1 << PLACE_BITS, F.transform(F.sort_array(packed), place))
+            .otherwise(F.transform(F.sort_array(apart), lambda window: window["place"])),
             lambda places: F.transform(places, lambda p, i: F.when(
                 (F.get(hashes, p) == F.get(hashes, F.get(places, i - 1)))
                 | (F.get(hashes, p) == F.get(hashes, F.get(places, i + 1))), p)),
