@@ -19,7 +19,7 @@ from tidemark.llm.common import bound, saved
 
 #: Everything in ASCII but letters and digits separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Words that are in no index.
+#: Words that are in no index. In key phrases each stands behind an indexed word, which carries it along.
 FUNCTION_WORDS = frozenset("a an and any by for free in is of or the this to under with without".split())
 
 
@@ -70,12 +70,13 @@ def _tokens(text: Column) -> Column:
 
 
 def licence_words(docs: DataFrame) -> DataFrame:
-    """Per document its number of words and the licence words among them as (position, word), in order."""
+    """Per document its number of words and the licence words among them as (position, word, next word), in order."""
     vocabulary = sorted({w for t in TEMPLATES for w in t.text.split()} - FUNCTION_WORDS)
     hits = bound(_tokens(F.col("text")), lambda tokens: F.struct(
         F.size(tokens).cast("long").alias("n_words"),
         F.filter(
-            F.transform(tokens, lambda w, i: F.when(w.isin(vocabulary), F.struct(i.cast("long").alias("at"), w.alias("word")))),
+            F.transform(tokens, lambda w, i: F.when(w.isin(vocabulary), F.struct(
+                i.cast("long").alias("at"), w.alias("word"), F.get(tokens, i + 1).alias("next")))),
             lambda hit: hit.isNotNull(),
         ).alias("hits"),
     ))
@@ -88,7 +89,7 @@ def found_licences(indexed: DataFrame) -> DataFrame:
     ``indexed`` has ``row_key`` and ``hits`` as in ``licence_words``.
     """
     spark = indexed.sparkSession
-    hits = indexed.select("row_key", F.explode("hits").alias("hit")).select("row_key", "hit.at", "hit.word")
+    hits = indexed.select("row_key", F.explode("hits").alias("hit")).select("row_key", "hit.at", "hit.word", "hit.next")
     # One count per licence word: the table is as long as the templates' vocabulary at most.
     frequency = {
         r["word"]: r["n"]
@@ -101,17 +102,21 @@ def found_licences(indexed: DataFrame) -> DataFrame:
         rarest = sorted(places, key=lambda p: (frequency.get(p[1], 0), p[0]))[:RAREST]
         start = template.text.split().index(template.key[0])
         phrase = {(start + i, w) for i, w in enumerate(template.key) if w not in FUNCTION_WORDS}
+        behind = {start + i - 1: w for i, w in enumerate(template.key) if w in FUNCTION_WORDS}
         for i, w in places:
-            entries.append((number, w, i, (i, w) in rarest, (i, w) in phrase, len(places), min(len(rarest), 3), len(phrase)))
-    columns = ("template", "word", "place", "rare", "key", "n_places", "n_rare", "n_key")
+            entries.append((
+                number, w, i, (i, w) in rarest, (i, w) in phrase, behind.get(i, ""), len(places), min(len(rarest), 3), len(phrase),
+            ))
+    columns = ("template", "word", "place", "rare", "key", "behind", "n_places", "n_rare", "n_key")
     index = spark.range(1).select(F.inline(F.array(*[
         F.struct(*[F.lit(v).alias(c) for c, v in zip(columns, entry)]) for entry in entries
     ])))
+    whole = F.col("key") & ((F.col("behind") == "") | F.coalesce(F.col("behind") == F.col("next"), F.lit(False)))
     return (
         hits.join(F.broadcast(index), "word")
         .groupBy("row_key", "template", (F.col("at") - F.col("place")).alias("start"))
         .agg(
-            F.count("*").alias("n"), F.count(F.when(F.col("rare"), 1)).alias("rare"), F.count(F.when(F.col("key"), 1)).alias("key"),
+            F.count("*").alias("n"), F.count(F.when(F.col("rare"), 1)).alias("rare"), F.count(F.when(whole, 1)).alias("key"),
             *[F.any_value(c).alias(c) for c in ("n_places", "n_rare", "n_key")],
         )
         .where("rare >= n_rare and key = n_key")
