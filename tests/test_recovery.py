@@ -128,3 +128,17 @@ def test_names_that_differ_in_case_and_line_breaks(spark):
     assert [tuple(r) for r in drop_incomplete_bins(table, ["Load", "load"]).collect()] == [(1.0, 2.0)]
     message = spark.createDataFrame([("a", datetime(2026, 12, 1), 'two\nlines "\\n"')], "host string, time timestamp_ntz, m string")
     assert to_line_protocol(message, "log").first().line == 'log,host=a m="two\\nlines \\"\\\\n\\"" 1796083200000000000'
+
+
+def test_an_unreadable_log_is_no_empty_log(spark, tmp_path):
+    from tidemark.streaming.state import ThinnedLog
+
+    log = ThinnedLog(spark, str(tmp_path / "log"))
+    schema = rows(spark).schema
+    assert log.read(schema).count() == 0
+    log.append(rows(spark, ("a", 1, 1.0)), 0)
+    assert log.read(schema).count() == 1
+    for file in (tmp_path / "log").rglob("*.parquet"):
+        file.write_bytes(b"broken for the test")
+    with pytest.raises(Exception, match="(?i)footer|parquet"):
+        log.read(schema).count()

@@ -203,63 +203,63 @@ def limited_scan(spark: SparkSession, bucket_dir: str, n: int = 100_000) -> Data
 def truncate_minute_job(spark: SparkSession, bucket_dir: str) -> DataFrame:
     """Each cpu time with its whole minute."""
     _, b = _setup(spark, bucket_dir)
-    return b.read("cpu").select("time", truncate_minute("time").alias("minute"))
+    return b.scan_measurement("cpu").select("time", truncate_minute("time").alias("minute"))
 
 
 def time_bin_job(spark: SparkSession, bucket_dir: str, width: timedelta = timedelta(minutes=10)) -> DataFrame:
     """Each cpu time with the start of its bin."""
     _, b = _setup(spark, bucket_dir)
-    return b.read("cpu").select("time", time_bin("time", width).alias("bin_start"))
+    return b.scan_measurement("cpu").select("time", time_bin("time", width).alias("bin_start"))
 
 
 def retention_filter_job(spark: SparkSession, bucket_dir: str) -> DataFrame:
     """cpu rows newer than the retention cutoff."""
     s, b = _setup(spark, bucket_dir)
-    return retention_filter(b.read("cpu"), s.now, s.retention)
+    return retention_filter(b.scan_measurement("cpu"), s.now, s.retention)
 
 
 # ---------------------------------------------------------------- thinning
 def latest_time_per_minute(spark: SparkSession, bucket_dir: str) -> DataFrame:
     """Latest time of each cpu host in each minute."""
     _, b = _setup(spark, bucket_dir)
-    return latest_times(b.read("cpu"))
+    return latest_times(b.scan_measurement("cpu"))
 
 
 def join_latest_times(spark: SparkSession, bucket_dir: str) -> DataFrame:
     """cpu rows whose (host, time) is a latest per-minute time."""
     _, b = _setup(spark, bucket_dir)
-    cpu = b.read("cpu")
+    cpu = b.scan_measurement("cpu")
     return semi_join_latest(cpu, latest_times(cpu))
 
 
 def last_per_minute(spark: SparkSession, bucket_dir: str) -> DataFrame:
     """cpu thinned to each host-minute's latest rows."""
     _, b = _setup(spark, bucket_dir)
-    return thin(b.read("cpu"))
+    return thin(b.scan_measurement("cpu"))
 
 
 def thinning_dropped_series(spark: SparkSession, bucket_dir: str) -> DataFrame:
     """Per-core latest cpu samples that host-level thinning drops."""
     _, b = _setup(spark, bucket_dir)
-    return dropped_series(b.read("cpu"))
+    return dropped_series(b.scan_measurement("cpu"))
 
 
 def order_by_host_time(spark: SparkSession, bucket_dir: str) -> DataFrame:
     """Thinned cpu rows ordered by host, then time."""
     _, b = _setup(spark, bucket_dir)
-    return sort_host_time(thin(b.read("cpu")))
+    return sort_host_time(thin(b.scan_measurement("cpu")))
 
 
 def order_by_time(spark: SparkSession, bucket_dir: str) -> DataFrame:
     """Retained thinned cpu rows ordered by time."""
     s, b = _setup(spark, bucket_dir)
-    return sort_time(thin_and_retain(b.read("cpu"), s.now, s.retention))
+    return sort_time(thin_and_retain(b.scan_measurement("cpu"), s.now, s.retention))
 
 
 def preview_rows(spark: SparkSession, bucket_dir: str) -> DataFrame:
     """First 7 retained thinned cpu rows and first 5 rollup rows, tagged by part."""
     s, b = _setup(spark, bucket_dir)
-    cpu = b.read("cpu")
+    cpu = b.scan_measurement("cpu")
     fields = [c for c in cpu.columns if c not in ("time", "host", "cpu")]
     first_in = preview(thin_and_retain(cpu, s.now, s.retention), 7, ["time", "host", "cpu", *fields])
     first_out = preview(rollup(cpu, s.now, s.interval, s.retention), 5, ["time", "host"])
@@ -331,14 +331,14 @@ def downsample_by_series(spark: SparkSession, bucket_dir: str) -> DataFrame:
     """Ten-minute cpu rollup per host and core, each core thinned on its own."""
     s, b = _setup(spark, bucket_dir)
     keys = ("host", "cpu")
-    cpu = b.read("cpu")
+    cpu = b.scan_measurement("cpu")
     return downsample(thin_and_retain(cpu, s.now, s.retention, keys), s.interval, keys=keys)
 
 
 def downsample_7min_bins(spark: SparkSession, bucket_dir: str) -> DataFrame:
     """Seven-minute cpu rollup with bins counted from each host's first retained midnight."""
     s, b = _setup(spark, bucket_dir)
-    cpu = b.read("cpu")
+    cpu = b.scan_measurement("cpu")
     minute = helper_name(cpu.columns, "minute")
     kept = thin(retention_filter(cpu, s.now, s.retention), s.keys, s.time_col, slot_col=minute)
     return downsample_from_first_day(kept, timedelta(minutes=7), s.keys, s.time_col, minute_col=minute)
@@ -471,7 +471,7 @@ def approx_series_cardinality(spark: SparkSession, bucket_dir: str) -> DataFrame
 def approx_host_usage_percentiles(spark: SparkSession, bucket_dir: str) -> DataFrame:
     """Approximate median, p95 and p99 of user CPU per host over retained thinned samples."""
     s, b = _setup(spark, bucket_dir)
-    return series_percentiles(thin_and_retain(b.read("cpu"), s.now, s.retention), "usage_user")
+    return series_percentiles(thin_and_retain(b.scan_measurement("cpu"), s.now, s.retention), "usage_user")
 
 
 def quarantine_null_hosts(spark: SparkSession, bucket_dir: str) -> DataFrame:

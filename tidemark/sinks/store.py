@@ -19,7 +19,7 @@ same rows again, or again after a failure part-way, gives the same table.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
 
@@ -34,6 +34,16 @@ PARTITION_COL = "bin_date"
 SWAP_SCHEMA = "staging string, done boolean"
 
 
+def if_there(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, None if the path is missing or holds no file. Other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 class RollupStore:
     """Upsert-able tables below one root folder, partitioned by UTC date."""
 
@@ -56,12 +66,9 @@ class RollupStore:
     def _stored(self, table: str) -> DataFrame | None:
         # Upserts rewrite only some dates, so files of one table can differ in
         # columns (a field added later): merge all footers.
-        try:
-            rows = self.spark.read.option("mergeSchema", "true").parquet(self.path(table))
-        except AnalysisException as e:
-            if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                return None
-            raise
+        rows = if_there(lambda: self.spark.read.option("mergeSchema", "true").parquet(self.path(table)))
+        if rows is None:
+            return None
         # A date without rows is held by one row of nulls.
         filled = [col(c).isNotNull() for c in rows.columns if c not in self.parts]
         return rows.where(reduce(lambda a, b: a | b, filled))
@@ -84,11 +91,8 @@ class RollupStore:
 
     def _finish_swap(self, table: str) -> None:
         """Redo the last swap if it was noted as begun but not as done: its staged dates are complete."""
-        try:
-            notes = self.spark.read.schema(SWAP_SCHEMA).json(f"{self.root}/_swaps/{table}").collect()
-        except AnalysisException:
-            notes = []
-        for note in notes:
+        notes = if_there(lambda: self.spark.read.schema(SWAP_SCHEMA).json(f"{self.root}/_swaps/{table}"))
+        for note in notes.collect() if notes is not None else []:
             if not note.done:
                 self._publish(table, note.staging)
         self._settled.add(table)

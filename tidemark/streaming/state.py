@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,7 +12,7 @@ from pyspark.sql.types import StructType
 from tidemark.functions.timecols import col
 from tidemark.operators.downsample import drop_incomplete_bins
 from tidemark.operators.thinning import last_per_minute
-from tidemark.sinks.store import PARTITION_COL, RollupStore
+from tidemark.sinks.store import PARTITION_COL, RollupStore, if_there
 
 
 class ThinnedLog:
@@ -44,16 +43,12 @@ class ThinnedLog:
         )
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.root)
-        except AnalysisException:
-            return None
+        return if_there(lambda: self.spark.read.parquet(self.root))
 
     def _base(self) -> tuple[DataFrame | None, int]:
         """The newest compacted base and the last batch it covers (-1 when there is none)."""
-        try:
-            bases = self.spark.read.parquet(f"{self.root}_base")
-        except AnalysisException:
+        bases = if_there(lambda: self.spark.read.parquet(f"{self.root}_base"))
+        if bases is None:
             return None, -1
         upto = bases.agg(F.max("upto")).first()[0]
         return bases.where(F.col("upto") == upto), int(upto)
