@@ -37,6 +37,15 @@ def refresh_rollup(store: RollupStore, table: str, rows: DataFrame, new: Column,
     store.merge(table, bins, redo_bins(rows, bins, s.now, s.interval, s.retention, s.agg, s.keys, s.time_col), s.keys, s.time_col)
 
 
+def add_to_rollup(store: RollupStore, table: str, rows: DataFrame, s: RunSettings) -> None:
+    """Upsert the rollup of ``rows`` into the stored one, which gains the fields it doesn't have yet.
+
+    Bins from before a field was reported stay without it: a fresh rollup lacks its mean there, so it
+    leaves those bins out and replaces none of them.
+    """
+    store.upsert(table, rollup(rows, s.now, s.interval, s.retention, s.agg, s.keys, s.time_col), s.keys, s.time_col)
+
+
 def refresh_late_bins(spark: SparkSession, bucket_dir: str, since: datetime = SECOND_RUN) -> DataFrame:
     """The stored rollup of the cpu feed after a run over what had arrived by ``since`` and one over the rest."""
     s = RunSettings.from_session(spark)

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.functions.timecols import col
+from tidemark.functions.timecols import col, ntz_literal
 
 PARTITION_COL = "bin_date"
 SWAP_SCHEMA = "staging string, done boolean"
@@ -190,6 +190,23 @@ class RollupStore:
         """Remove the stored rows whose (keys, time) appear in ``doomed``."""
         self.merge(table, doomed, None, keys, time_col)
 
+    def append(self, table: str, rows: DataFrame, keys: Sequence[str] = ("host",), time_col: str = "time") -> None:
+        """Add ``rows``, read from files, beside all that is stored; a table that is missing is made.
+
+        They come in all at once, so after a stop either all or none of them are there.
+        """
+        self.merge(table, rows.limit(0), rows, keys, time_col, stored=True)
+
+    def expire(self, table: str, cutoff: datetime, time_col: str = "time") -> None:
+        """Remove all rows with a time at or before ``cutoff``; only dates that hold such rows are rewritten."""
+        held = self._raw(table)
+        if held is None:
+            return
+        past = held.where((F.col(PARTITION_COL) <= F.lit(cutoff.date())) & (col(time_col) <= ntz_literal(cutoff)))
+        if dates := self.touched(past):
+            left = self._in(held, dates).where(col(time_col) > ntz_literal(cutoff))
+            self.swap_in(table, left, dates, f"{self._run(table)}/left")
+
     def merge(
         self,
         table: str,
@@ -233,6 +250,7 @@ class RollupStore:
         if not parts:
             return
         kept = self._in(held, parts).join(remove_p.drop(*self.parts), on=on, how="left_anti")
+        kept = kept.select(*[col(c) for c in held.columns])
         merged = kept if add_p is None else kept.unionByName(add_p, allowMissingColumns=True)
         self.swap_in(table, merged, parts, f"{run}/merged")
 
