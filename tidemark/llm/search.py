@@ -2,10 +2,11 @@
 
 Each shard of documents has its own index: for every word the documents that
 hold it and how often, and for every block of documents the most that the word
-can add there. A query visits a shard's blocks from the highest bound down and
-stops at the first that cannot reach its k-th best score any more. The shards'
-results are merged; as all use statistics of the whole corpus, the outcome is
-that of one large index.
+can add there. The few words that very many documents hold are kept as rows of a
+matrix, so that one product scores them for many queries at once. All other words are
+read only in blocks whose bound reaches the query's k-th best score so far,
+which is carried from shard to shard. The shards' results are merged; as all use
+statistics of the whole corpus, the outcome is that of one large index.
 """
 
 from __future__ import annotations
@@ -22,10 +23,14 @@ from tidemark.llm.common import saved
 from tidemark.llm.near_duplicates import word_hashes
 
 K1, B = 1.2, 0.75
-#: Documents in a shard and in a block, queries in a group.
-SHARD, BLOCK, GROUP = 8192, 64, 4096
-#: Blocks scored at first; each further step takes four times as many.
-FIRST_BLOCKS = 8
+#: The most documents in a shard and in a block, and queries in a group.
+SHARD, BLOCK, GROUP = 8192, 16, 4096
+#: Postings from which a shard takes no further document, and the mean of words in a group of queries.
+SHARD_POSTINGS, GROUP_WORDS = 8_000_000, 2_000_000
+#: The most words kept as rows of the matrix, and the share of a shard's documents that must hold them.
+FREQUENT, FREQUENT_SHARE = 512, 1 / 64
+#: Blocks read first to raise the k-th best score, queries scored by one product, and shards that one task searches in turn.
+FIRST_BLOCKS, AT_ONCE, SHARDS_IN_TURN = 8, 64, 4
 
 
 def _packed(**arrays: np.ndarray) -> bytes:
@@ -35,7 +40,13 @@ def _packed(**arrays: np.ndarray) -> bytes:
 
 
 def _index(ids: list, counted: list[tuple[np.ndarray, np.ndarray]], lengths: list[int]) -> bytes:
-    """A shard's index; ``counted`` has each document's distinct words and their counts."""
+    """A shard's index; ``counted`` has each document's distinct words and their counts.
+
+    Documents with the same most frequent word, so mostly of one language, lie side by side, the
+    short before the long: like documents in a block keep its bounds low.
+    """
+    order = np.lexsort((lengths, [w[np.argmax(c)] for w, c in counted]))
+    ids, counted, lengths = ([column[i] for i in order] for column in (ids, counted, lengths))
     words = np.concatenate([w for w, _ in counted])
     doc = np.repeat(np.arange(len(ids), dtype=np.int32), [len(w) for w, _ in counted])
     order = np.argsort(words, kind="stable")
@@ -51,7 +62,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     """Shards of ``docs`` (doc_id, text): n_docs, n_words and the packed index. Rows without doc_id or words are left out."""
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, counted, lengths = [], [], []
+        ids, counted, lengths, postings = [], [], [], 0
         shard = lambda: pd.DataFrame({"n_docs": [len(ids)], "n_words": [sum(lengths)], "index": [_index(ids, counted, lengths)]})
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -60,9 +71,10 @@ def build_index(docs: DataFrame) -> DataFrame:
                     ids.append(doc_id)
                     lengths.append(len(words))
                     counted.append(np.unique(words, return_counts=True))
-                if len(ids) == SHARD:
+                    postings += len(counted[-1][0])
+                if len(ids) == SHARD or postings >= SHARD_POSTINGS:
                     yield shard()
-                    ids, counted, lengths = [], [], []
+                    ids, counted, lengths, postings = [], [], [], 0
         if ids:
             yield shard()
 
@@ -70,50 +82,91 @@ def build_index(docs: DataFrame) -> DataFrame:
 
 
 def opened(packed: bytes, mean_length: float) -> dict[str, np.ndarray]:
-    """A shard's index with what every posting adds to a score, and the most that each word adds in each block."""
+    """A shard's index with what its postings add to a score: by document, as the most per word and block, and as a matrix for frequent words."""
     index = dict(np.load(io.BytesIO(packed)))
-    count, length = index["count"].astype(np.float64), index["lengths"][index["doc"]]
-    index["worth"] = count * (K1 + 1) / (count + K1 * (1 - B + B * length / mean_length))
-    block = index["doc"] // BLOCK
+    doc, first, n_docs = index["doc"], index["first"], len(index["ids"])
+    count, length = index["count"].astype(np.float64), index["lengths"][doc]
+    worth = index["worth"] = count * (K1 + 1) / (count + K1 * (1 - B + B * length / mean_length))
+    block = doc // BLOCK
     begins = np.diff(block, prepend=0) != 0
-    begins[index["first"][:-1]] = True
+    begins[first[:-1]] = True
     begins = np.flatnonzero(begins)
-    index["block"], index["most"] = block[begins], np.maximum.reduceat(index["worth"], begins)
-    index["first_block"] = np.searchsorted(begins, index["first"])
+    index["block"], index["most"] = block[begins], np.maximum.reduceat(worth, begins)
+    index["first_block"], index["begins"] = np.searchsorted(begins, first), np.append(begins, len(doc))
+    held = np.diff(first)
+    frequent = np.argsort(-held, kind="stable")[:FREQUENT]
+    frequent = frequent[held[frequent] > n_docs * FREQUENT_SHARE]
+    index["row"] = np.full(len(held), -1)
+    index["row"][frequent] = np.arange(len(frequent))
+    index["matrix"] = np.zeros((len(frequent), -(-n_docs // BLOCK) * BLOCK))
+    for row, word in enumerate(frequent):
+        here = slice(first[word], first[word + 1])
+        index["matrix"][row, doc[here]] = worth[here]
+    index["by_doc"] = np.argsort(doc, kind="stable")
+    index["first_of_doc"] = np.append(0, np.cumsum(np.bincount(doc, minlength=n_docs)))
+    index["word"] = np.repeat(np.arange(len(held)), held)[index["by_doc"]]
     return index
 
 
-def _postings(first: np.ndarray, places: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the entries of the words at ``places`` are, word by word, and the word's weight for each."""
+def _ranges(first: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions of the ranges that begin at ``first[places]``, one range after the other, and the size of each."""
     sizes = first[places + 1] - first[places]
-    ends = np.cumsum(sizes)
-    return np.repeat(first[places] - ends + sizes, sizes) + np.arange(sizes.sum()), np.repeat(weights, sizes)
-
-
-def search_shard(index: dict[str, np.ndarray], terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The k best (doc_id, score) of an ``opened`` shard for one query, ties by smaller doc_id; only documents with a query word."""
-    found = np.searchsorted(index["terms"], terms)
-    held = index["terms"][np.minimum(found, len(index["terms"]) - 1)] == terms
-    places, weights = found[held], weights[held]
-    at, weight = _postings(index["first_block"], places, weights)
-    bounds = np.bincount(index["block"][at], weight * index["most"][at], -(-len(index["ids"]) // BLOCK))
-    at, weight = _postings(index["first"], places, weights)
-    doc, worth = index["doc"][at], weight * index["worth"][at]
-    ids, scores = np.empty(0, dtype=np.int64), np.empty(0)
-    order = np.argsort(-bounds, kind="stable")
-    order = order[bounds[order] > 0]
-    start, size = 0, FIRST_BLOCKS
-    while start < len(order) and (len(ids) < k or bounds[order[start]] >= scores[-1] * (1 - 1e-12)):
-        chosen = np.zeros(len(bounds), dtype=bool)
-        chosen[order[start : start + size]] = True
-        here = chosen[doc // BLOCK]
-        total = np.bincount(doc[here], worth[here])
-        hit = np.flatnonzero(total)
-        ids, scores = np.append(ids, index["ids"][hit]), np.append(scores, total[hit])
-        best = np.lexsort((ids, -scores))[:k]
-        ids, scores = ids[best], scores[best]
-        start, size = start + size, 4 * size
-    return ids, scores
+    return np.repeat(first[places] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), sizes
+
+
+def _kth(scores: np.ndarray, k: int) -> float:
+    return np.partition(scores, -k)[-k] if len(scores) >= k else 0.0
+
+
+def search_shard(
+    index: dict[str, np.ndarray], queries: list[tuple[np.ndarray, np.ndarray]], k: int, floors: np.ndarray | None = None
+) -> list[tuple[np.ndarray, np.ndarray, int]]:
+    """For each query (its distinct words and their weights) the k best doc_ids of an ``opened`` shard, their scores, and how many blocks were read.
+
+    Ties go to the smaller doc_id. Documents without a query word, or surely below the query's floor, are left out.
+    """
+    floors = np.zeros(len(queries)) if floors is None else floors
+    known, row, found = np.zeros((len(queries), len(index["matrix"]))), index["row"], []
+    for i, (terms, weights) in enumerate(queries):
+        places = np.searchsorted(index["terms"], terms)
+        held = index["terms"][np.minimum(places, len(row) - 1)] == terms
+        places, weights = places[held], weights[held]
+        order = np.argsort(places)
+        found.append((places[order], weights[order]))
+        frequent = row[places] >= 0
+        known[i, row[places[frequent]]] = weights[frequent]
+    return [_best(index, scores, *words, k, floor) for scores, words, floor in zip(known @ index["matrix"], found, floors)]
+
+
+def _best(
+    index: dict[str, np.ndarray], scores: np.ndarray, places: np.ndarray, weights: np.ndarray, k: int, floor: float
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """One query's result; ``scores`` has what its frequent words add to each document."""
+    rare = index["row"][places] < 0
+    entries, sizes = _ranges(index["first_block"], places[rare])
+    weight, block = np.repeat(weights[rare], sizes), index["block"][entries]
+    bounds = scores.reshape(-1, BLOCK).max(axis=1) + np.bincount(block, weight * index["most"][entries], len(scores) // BLOCK)
+    limit, read = max(floor, _kth(scores, k)), np.zeros(len(bounds), dtype=bool)
+    highest = np.zeros(len(bounds), dtype=bool)
+    highest[np.argpartition(-bounds, min(FIRST_BLOCKS, len(bounds)) - 1)[:FIRST_BLOCKS]] = True
+    for wanted in (highest, True):
+        chosen = wanted & ~read & (bounds >= limit * (1 - 1e-12)) & (bounds > 0)
+        here = chosen[block]
+        at, sizes = _ranges(index["begins"], entries[here])
+        scores = scores + np.bincount(index["doc"][at], np.repeat(weight[here], sizes) * index["worth"][at], len(scores))
+        limit, read = max(limit, _kth(scores, k)), read | chosen
+    near = np.flatnonzero((scores >= limit * (1 - 1e-12)) & (scores > 0))
+    # Summed up anew word by word, equal texts have equal scores in whichever shard they are.
+    at, sizes = _ranges(index["first_of_doc"], near)
+    place = np.minimum(np.searchsorted(places, index["word"][at]), max(len(places) - 1, 0))
+    hit = places[place] == index["word"][at] if len(places) else np.zeros(0, dtype=bool)
+    exact = np.bincount(np.repeat(np.arange(len(near)), sizes)[hit], weights[place[hit]] * index["worth"][index["by_doc"][at[hit]]], len(near))
+    return *_first(index["ids"][near], exact, k), int(read.sum())
+
+
+def _first(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    best = np.lexsort((ids, -scores))[:k]
+    return ids[best], scores[best]
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -124,7 +177,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     doc_id. Queries without a word that any document holds, or null, have no result.
     """
     shards = saved(build_index(docs), "search-index")
-    n_docs, n_words = shards.agg(F.sum("n_docs"), F.sum("n_words")).first()
+    n_docs, n_words, n_shards = shards.agg(F.sum("n_docs"), F.sum("n_words"), F.count("*")).first()
     mean_length = (n_words or 1) / (n_docs or 1)
 
     def asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -149,7 +202,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("term", idf.alias("weight")))).alias("words")),
         "query-words",
     )
-    groups = max(1, -(-chosen.count() // GROUP))
+    n_queries, n_asked = chosen.agg(F.count("*"), F.coalesce(F.sum(F.size("words")), F.lit(0))).first()
+    groups = max(1, -(-n_queries // GROUP), -(-n_asked // GROUP_WORDS))
     grouped = saved(
         chosen.groupBy(F.pmod(F.xxhash64("query_id"), F.lit(groups)).alias("group"))
         .agg(F.collect_list(F.struct("query_id", "words")).alias("queries"))
@@ -163,19 +217,25 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     )
 
     def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = {}
         for batch in batches:
             for packed, query_ids, sizes, terms, weights in batch.itertuples(index=False):
-                index = opened(packed, mean_length)
-                ends = np.cumsum(sizes)
-                terms = terms.view(np.uint64)
-                found = [search_shard(index, terms[e - n : e], weights[e - n : e], k) for e, n in zip(ends, sizes)]
-                yield pd.DataFrame({
-                    "query_id": np.repeat(query_ids, [len(ids) for ids, _ in found]),
-                    "doc_id": np.concatenate([ids for ids, _ in found]), "score": np.concatenate([scores for _, scores in found]),
-                })
+                index, ends, terms = opened(packed, mean_length), np.cumsum(sizes), terms.view(np.uint64)
+                asked = [(terms[e - n : e], weights[e - n : e]) for e, n in zip(ends, sizes)]
+                none = (np.empty(0, dtype=np.int64), np.empty(0))
+                so_far = [best.get(q, none) for q in query_ids]
+                floors = np.array([scores[-1] if len(scores) == k else 0.0 for _, scores in so_far])
+                for start in range(0, len(asked), AT_ONCE):
+                    part = slice(start, start + AT_ONCE)
+                    for q, (ids, scores), (more, theirs, _) in zip(
+                        query_ids[part], so_far[part], search_shard(index, asked[part], k, floors[part])
+                    ):
+                        best[q] = _first(np.append(ids, more), np.append(scores, theirs), k)
+        for q, (ids, scores) in best.items():
+            yield pd.DataFrame({"query_id": q, "doc_id": ids, "score": scores})
 
     # Every shard answers every group of queries. Both are stored, so pairing them up copies neither to disk again.
-    tasks = shards.select("index").hint("shuffle_replicate_nl").crossJoin(grouped)
+    tasks = shards.select("index").coalesce(-(-n_shards // SHARDS_IN_TURN) or 1).hint("shuffle_replicate_nl").crossJoin(grouped.repartition(groups))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return (
         tasks.mapInPandas(answer, "query_id long, doc_id long, score double")
