@@ -24,9 +24,9 @@ from tidemark.llm.near_duplicates import word_hashes
 
 K1, B = 1.2, 0.75
 #: The most documents in a shard and in a block, and queries in a group.
-SHARD, BLOCK, GROUP = 8192, 16, 4096
+SHARD, BLOCK, GROUP = 8192, 16, 512
 #: Postings from which a shard takes no further document, and the mean of words in a group of queries.
-SHARD_POSTINGS, GROUP_WORDS = 8_000_000, 2_000_000
+SHARD_POSTINGS, GROUP_WORDS = 8_000_000, 200_000
 #: The most words kept as rows of the matrix, and the share of a shard's documents that must hold them.
 FREQUENT, FREQUENT_SHARE = 512, 1 / 64
 #: Blocks read first to raise the k-th best score, queries scored by one product, and shards that one task searches in turn.
@@ -231,8 +231,10 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                         query_ids[part], so_far[part], search_shard(index, asked[part], k, floors[part])
                     ):
                         best[q] = _first(np.append(ids, more), np.append(scores, theirs), k)
-        for q, (ids, scores) in best.items():
-            yield pd.DataFrame({"query_id": q, "doc_id": ids, "score": scores})
+        if best:
+            ids, scores = zip(*best.values())
+            yield pd.DataFrame({
+                "query_id": np.repeat(list(best), [len(i) for i in ids]), "doc_id": np.concatenate(ids), "score": np.concatenate(scores)})
 
     # Every shard answers every group of queries. Both are stored, so pairing them up copies neither to disk again.
     tasks = shards.select("index").coalesce(-(-n_shards // SHARDS_IN_TURN) or 1).hint("shuffle_replicate_nl").crossJoin(grouped.repartition(groups))
