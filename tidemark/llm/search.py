@@ -28,9 +28,9 @@ SHARD, BLOCK, GROUP = 8192, 16, 512
 #: Postings from which a shard takes no further document, and the mean of words in a group of queries.
 SHARD_POSTINGS, GROUP_WORDS = 8_000_000, 200_000
 #: The most words kept as rows of the matrix, and the share of a shard's documents that must hold them.
-FREQUENT, FREQUENT_SHARE = 512, 1 / 64
+FREQUENT, FREQUENT_SHARE = 256, 1 / 32
 #: Blocks read first to raise the k-th best score, queries scored by one product, and shards that one task searches in turn.
-FIRST_BLOCKS, AT_ONCE, SHARDS_IN_TURN = 8, 64, 4
+FIRST_BLOCKS, AT_ONCE, SHARDS_IN_TURN = 8, 64, 2
 
 
 def _packed(**arrays: np.ndarray) -> bytes:
