@@ -17,6 +17,7 @@ from tidemark.operators.thinning import last_per_minute
 from tidemark.plans.measurement import downsample_measurement
 from tidemark.plans.settings import RunSettings
 from tidemark.sinks.store import RollupStore
+from tidemark.streaming import jobs
 from tidemark.streaming.jobs import run_stream_rollup, run_stream_thinning
 
 NOW = datetime(2024, 1, 31, 12, 0, 0)
@@ -169,3 +170,16 @@ def test_bins_wider_than_an_hour(spark, tmp_path, rows):
     want = as_multiset(norm_rows(downsample_measurement(batch, NOW, interval=timedelta(minutes=90)).collect()))
     got = as_multiset(norm_rows(sink.read().select("host", "time", "u", "s").collect()))
     assert got == want
+
+
+@pytest.mark.parametrize(
+    "job",
+    [jobs.stream_last_per_minute, jobs.stream_downsample_measurement, jobs.stream_rollup_upsert, jobs.stream_downsample_watermark],
+)
+def test_small_files_share_a_batch(spark, tmp_path, rows, monkeypatch, job):
+    write_files(str(tmp_path / "bucket" / "cpu.parquet"), rows, 3)
+    monkeypatch.setattr(jobs, "run_dir", lambda spark, job: str(tmp_path / "work"))
+    monkeypatch.setattr(RunSettings, "from_session", lambda spark: RunSettings(now=NOW))
+    job(spark, str(tmp_path / "bucket"))
+    taken = [name for name in os.listdir(tmp_path / "work" / "checkpoint" / "sources" / "0") if name.isdigit()]
+    assert taken == ["0"]

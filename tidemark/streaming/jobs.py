@@ -1,8 +1,8 @@
 """Streaming jobs, each taking ``(spark, bucket_dir)``.
 
-The bucket's ``cpu`` table is read as a stream of files (each file one or more
-micro-batches, in file order) and processed until no input is left
-(``availableNow``). State and checkpoints go to a fresh run folder below the
+The bucket's ``cpu`` table is read as a stream of files, in file order, and
+processed until no input is left (``availableNow``). A micro-batch has a fixed
+cost, whatever its size, so files are taken together up to ``BATCH_BYTES``. State and checkpoints go to a fresh run folder below the
 shared checkpoint folder; a job started again on the same folders resumes from
 its checkpoint.
 """
@@ -26,6 +26,8 @@ from tidemark.streaming.watermark import watermarked_rollup
 
 #: The cpu table, whether it is one file or a folder of files.
 CPU_FILES = "cpu.parque[t]"
+#: Size of the files that one micro-batch takes.
+BATCH_BYTES = 256 << 20
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -41,10 +43,11 @@ def run_stream_thinning(
     work: str,
     settings: RunSettings,
     max_files_per_trigger: int | None = 1,
+    batch_bytes: int | None = None,
 ) -> ThinnedLog:
     """Run (or resume) streaming thinning until the source has no new files."""
     sink = ThinningSink(f"{work}/thinned", spark, settings.keys, settings.time_col)
-    stream = measurement_stream(spark, source_folder, schema, pattern, max_files_per_trigger)
+    stream = measurement_stream(spark, source_folder, schema, pattern, max_files_per_trigger, batch_bytes)
     _run(stream.writeStream.foreachBatch(sink), f"{work}/checkpoint")
     return sink.log
 
@@ -61,6 +64,7 @@ def run_stream_rollup(
     base_table: str | None = None,
     lateness: timedelta | None = None,
     max_files_per_trigger: int | None = 1,
+    batch_bytes: int | None = None,
 ) -> BinSink:
     """Run (or resume) a streaming rollup until the source has no new files.
 
@@ -73,7 +77,7 @@ def run_stream_rollup(
         RollupStore(spark, f"{work}/state"), numeric, settings.keys, settings.time_col,
         publish, publish_table, base_table,
     )
-    stream = measurement_stream(spark, source_folder, schema, pattern, max_files_per_trigger)
+    stream = measurement_stream(spark, source_folder, schema, pattern, max_files_per_trigger, batch_bytes)
     changed = stateful_bin_means(
         stream, numeric, settings.now, settings.retention, settings.interval, lateness,
         settings.keys, settings.time_col,
@@ -92,14 +96,14 @@ def _cpu_stream_setup(spark: SparkSession, bucket_dir: str, job: str):
 def stream_last_per_minute(spark: SparkSession, bucket_dir: str) -> DataFrame:
     """cpu thinned as it arrives; the thinned rows after all input."""
     s, b, schema, work = _cpu_stream_setup(spark, bucket_dir, "stream-thin")
-    log = run_stream_thinning(spark, b.root, CPU_FILES, schema, work, s)
+    log = run_stream_thinning(spark, b.root, CPU_FILES, schema, work, s, batch_bytes=BATCH_BYTES)
     return log.read(schema)
 
 
 def stream_downsample_measurement(spark: SparkSession, bucket_dir: str) -> DataFrame:
     """Ten-minute cpu means maintained from a stream; the complete bins after all input."""
     s, b, schema, work = _cpu_stream_setup(spark, bucket_dir, "stream-rollup")
-    sink = run_stream_rollup(spark, b.root, CPU_FILES, schema, work, s)
+    sink = run_stream_rollup(spark, b.root, CPU_FILES, schema, work, s, batch_bytes=BATCH_BYTES)
     return sink.read().select(*s.keys, s.time_col, *sink.numeric)
 
 
@@ -113,7 +117,7 @@ def stream_rollup_upsert(spark: SparkSession, bucket_dir: str) -> DataFrame:
         stored = b.read(table)
         store.replace(table, stored)
         store.replace(base, stored)
-    run_stream_rollup(spark, b.root, CPU_FILES, schema, work, s, store, table, base)
+    run_stream_rollup(spark, b.root, CPU_FILES, schema, work, s, store, table, base, batch_bytes=BATCH_BYTES)
     return store.read(table)
 
 
@@ -122,7 +126,7 @@ def stream_downsample_watermark(
 ) -> DataFrame:
     """Ten-minute cpu means, each bin emitted once when the watermark passes it."""
     s, b, schema, work = _cpu_stream_setup(spark, bucket_dir, "stream-watermark")
-    stream = measurement_stream(spark, b.root, schema, CPU_FILES, 1)
+    stream = measurement_stream(spark, b.root, schema, CPU_FILES, batch_bytes=BATCH_BYTES)
     out = watermarked_rollup(stream, delay, s.interval, s.keys, s.time_col)
     query = (
         out.writeStream.format("parquet")
