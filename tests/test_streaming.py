@@ -183,3 +183,14 @@ def test_small_files_share_a_batch(spark, tmp_path, rows, monkeypatch, job):
     job(spark, str(tmp_path / "bucket"))
     taken = [name for name in os.listdir(tmp_path / "work" / "checkpoint" / "sources" / "0") if name.isdigit()]
     assert taken == ["0"]
+
+
+def test_later_batch_leaves_logged_bins_alone(spark, tmp_path, rows):
+    folder, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    write_files(folder, rows[:200], 1, "a")
+    run_stream_rollup(spark, folder, "*.parquet", SCHEMA, work, RunSettings(now=NOW))
+    bins = lambda: {(path, path.stat().st_mtime_ns) for path in (tmp_path / "work" / "state" / "bins").rglob("*.parquet")}
+    first = bins()
+    write_files(folder, rows[200:], 1, "b")
+    run_stream_rollup(spark, folder, "*.parquet", SCHEMA, work, RunSettings(now=NOW))
+    assert first and first < bins()

@@ -3,11 +3,11 @@
 Samples arrive as files; late rows (up to days) revise minutes and bins that
 were already output.
 
-- Rollups keep per-bin state in Spark's state store
+- Rollups keep the minutes of each series and day in Spark's state store
   (:func:`~tidemark.streaming.bin_state.stateful_bin_means`): a micro-batch
-  touches only the bins its rows fall in and emits the bins it changed, which
-  are upserted by key into the bins table and, optionally, the published
-  rollup.
+  touches only the state of the days its rows fall in and emits the bins it
+  changed, which are appended to a log of bins and, optionally, upserted by key
+  into the published rollup.
 - Thinned rows themselves (the full rows, not aggregates) are appended per
   micro-batch, thinned within the batch, to a log
   (:class:`~tidemark.streaming.state.ThinnedLog`) that readers thin once more.

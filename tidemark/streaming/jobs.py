@@ -68,9 +68,9 @@ def run_stream_rollup(
 ) -> BinSink:
     """Run (or resume) a streaming rollup until the source has no new files.
 
-    Bins live in the state store; every micro-batch upserts the bins it
-    changed into ``<work>/state/bins`` and, with ``publish``, into the
-    published rollup table.
+    Minutes live in the state store; every micro-batch adds the bins it
+    changed to the log ``<work>/state/bins`` and, with ``publish``, upserts
+    them into the published rollup table.
     """
     numeric = field_plan(schema, settings.time_col, settings.keys).numeric
     sink = BinSink(

@@ -1,4 +1,4 @@
-"""What streaming jobs keep between micro-batches: a log of thinned rows, and the bins table."""
+"""What streaming jobs keep between micro-batches: a log of thinned rows, and one of changed bins."""
 
 from __future__ import annotations
 
@@ -14,6 +14,9 @@ from tidemark.operators.downsample import drop_incomplete_bins
 from tidemark.operators.thinning import last_per_minute
 from tidemark.sinks.store import PARTITION_COL, RollupStore, if_there
 
+#: The partition column of the log of bins.
+BATCH_COL = "_batch"
+
 
 class ThinnedLog:
     """Thinned rows of a stream, kept as an append-only log of per-batch results.
@@ -99,12 +102,14 @@ class ThinningSink:
 class BinSink:
     """``foreachBatch`` handler for the bins a stateful rollup changed in a micro-batch.
 
-    Every changed bin is upserted into the ``bins`` table (incomplete ones
-    included). With ``publish`` set, the rollup table ``publish_table`` is
-    kept current too: complete bins replace stored rows; a bin that became
-    incomplete is taken out again, or, if the store held a row for it before
-    the stream started (kept in ``base_table``), that row returns. Both writes
-    replace rows by key, so a replayed batch changes nothing.
+    Every changed bin is added to the log ``bins`` (incomplete ones included),
+    in a folder per batch; of a bin in several batches, the last one counts. So
+    a batch costs in proportion to its own size. With ``publish`` set, the
+    rollup table ``publish_table`` is kept current too: complete bins replace
+    stored rows; a bin that became incomplete is taken out again, or, if the
+    store held a row for it before the stream started (kept in
+    ``base_table``), that row returns. A replayed batch overwrites its own
+    folder and replaces rows by key, so it changes nothing.
     """
 
     def __init__(
@@ -118,6 +123,7 @@ class BinSink:
         base_table: str | None = None,
     ):
         self.state = state
+        self.bins = f"{state.root}/bins"
         self.numeric = tuple(numeric)
         self.keys = tuple(keys)
         self.time_col = time_col
@@ -127,14 +133,13 @@ class BinSink:
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         on = [*self.keys, self.time_col]
-        staged = f"{self.state.root}/_changed/{batch_id}"
-        changed.write.mode("overwrite").parquet(staged)
-        fresh = self.state.spark.read.schema(changed.schema).parquet(staged)
-        if fresh.isEmpty():
-            return
-        self.state.upsert("bins", fresh, self.keys, self.time_col)
+        logged = f"{self.bins}/{BATCH_COL}={batch_id}"
+        changed.write.mode("overwrite").parquet(logged)
         if self.publish is None:
             return
+        fresh = self.state.spark.read.schema(changed.schema).parquet(logged)
+        if fresh.isEmpty():
+            return
         complete = drop_incomplete_bins(fresh, self.numeric)
         incomplete = fresh.select(*[col(c) for c in on]).join(
             complete.select(*[col(c) for c in on]), on=on, how="left_anti"
@@ -146,5 +151,12 @@ class BinSink:
         self.publish.merge(self.publish_table, fresh.select(*[col(c) for c in on]), add, self.keys, self.time_col)
 
     def read(self, complete_only: bool = True) -> DataFrame:
-        out = self.state.read("bins")
+        on = [*self.keys, self.time_col]
+        logged = self.state.spark.read.parquet(self.bins)
+        # By position, as names may differ in case only.
+        means = F.struct(*[col(f).alias(f"c{i}") for i, f in enumerate(self.numeric)])
+        out = (
+            logged.groupBy(*[col(c) for c in on]).agg(F.max_by(means, BATCH_COL).alias("_means"))
+            .select(*[col(c) for c in on], *[F.col(f"_means.c{i}").alias(f) for i, f in enumerate(self.numeric)])
+        )
         return drop_incomplete_bins(out, self.numeric) if complete_only else out
