@@ -148,7 +148,7 @@ class BinSink:
         if self.base_table is not None and self.publish.exists(self.base_table):
             restore = self.publish.read(self.base_table).join(incomplete, on=on, how="left_semi")
             add = complete.unionByName(restore, allowMissingColumns=True)
-        self.publish.merge(self.publish_table, fresh.select(*[col(c) for c in on]), add, self.keys, self.time_col)
+        self.publish.merge(self.publish_table, fresh.select(*[col(c) for c in on]), add, self.keys, self.time_col, stored=True)
 
     def read(self, complete_only: bool = True) -> DataFrame:
         on = [*self.keys, self.time_col]
