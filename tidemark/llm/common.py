@@ -27,13 +27,14 @@ def bound(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
+def saved(df: DataFrame, job: str, rows_per_file: int = 0) -> DataFrame:
     """``df`` written to a new folder below the shared checkpoint folder and read back.
 
     This cuts the lineage: a lost executor costs a re-read, not a recomputation.
+    Large rows need few ``rows_per_file`` (0: any number), as a reader holds the rows of a file together.
     """
     path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ K1, B = 1.2, 0.75
 #: The most documents in a shard and in a block, and queries in a group.
 SHARD, BLOCK, GROUP = 8192, 16, 512
 #: Postings from which a shard takes no further document, and the mean of words in a group of queries.
-SHARD_POSTINGS, GROUP_WORDS = 8_000_000, 200_000
+SHARD_POSTINGS, GROUP_WORDS = 3_000_000, 200_000
 #: The most words kept as rows of the matrix, and the share of a shard's documents that must hold them.
 FREQUENT, FREQUENT_SHARE = 256, 1 / 32
 #: Blocks read first to raise the k-th best score, queries scored by one product, and shards that one task searches in turn.
@@ -49,12 +50,13 @@ def _index(ids: list, counted: list[tuple[np.ndarray, np.ndarray]], lengths: lis
     ids, counted, lengths = ([column[i] for i in order] for column in (ids, counted, lengths))
     words = np.concatenate([w for w, _ in counted])
     doc = np.repeat(np.arange(len(ids), dtype=np.int32), [len(w) for w, _ in counted])
+    count = np.concatenate([c for _, c in counted])
     order = np.argsort(words, kind="stable")
-    terms, first = np.unique(words[order], return_index=True)
+    words = words[order]
+    first = np.append(np.flatnonzero(np.append(True, words[1:] != words[:-1])), len(words))
     return _packed(
-        ids=np.array(ids, dtype=np.int64), lengths=np.array(lengths, dtype=np.int32), terms=terms,
-        first=np.append(first, len(words)).astype(np.int64), doc=doc[order].astype(np.uint16),
-        count=np.concatenate([c for _, c in counted])[order].astype(np.uint16 if max(lengths) < 65536 else np.uint32),
+        ids=np.array(ids, dtype=np.int64), lengths=np.array(lengths, dtype=np.int32), terms=words[first[:-1]],
+        first=first.astype(np.int32), doc=doc[order].astype(np.uint16), count=count[order].astype(np.min_scalar_type(count.max())),
     )
 
 
@@ -81,18 +83,23 @@ def build_index(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(build, "n_docs long, n_words long, index binary")
 
 
-def opened(packed: bytes, mean_length: float) -> dict[str, np.ndarray]:
+def opened(packed: bytes | pa.Buffer, mean_length: float) -> dict[str, np.ndarray]:
     """A shard's index with what its postings add to a score: by document, as the most per word and block, and as a matrix for frequent words."""
-    index = dict(np.load(io.BytesIO(packed)))
+    index = dict(np.load(pa.BufferReader(packed)))
     doc, first, n_docs = index["doc"], index["first"], len(index["ids"])
-    count, length = index["count"].astype(np.float64), index["lengths"][doc]
-    worth = index["worth"] = count * (K1 + 1) / (count + K1 * (1 - B + B * length / mean_length))
+    # In place, as each array of all postings counts when several tasks share a machine's memory.
+    worth = index["worth"] = index.pop("count").astype(np.float64)
+    below = (K1 * (1 - B + B * index["lengths"] / mean_length))[doc]
+    below += worth
+    worth *= K1 + 1
+    worth /= below
+    del below
     block = doc // BLOCK
     begins = np.diff(block, prepend=0) != 0
     begins[first[:-1]] = True
     begins = np.flatnonzero(begins)
     index["block"], index["most"] = block[begins], np.maximum.reduceat(worth, begins)
-    index["first_block"], index["begins"] = np.searchsorted(begins, first), np.append(begins, len(doc))
+    index["first_block"], index["begins"] = np.searchsorted(begins, first), np.append(begins, len(doc)).astype(np.int32)
     held = np.diff(first)
     frequent = np.argsort(-held, kind="stable")[:FREQUENT]
     frequent = frequent[held[frequent] > n_docs * FREQUENT_SHARE]
@@ -102,9 +109,9 @@ def opened(packed: bytes, mean_length: float) -> dict[str, np.ndarray]:
     for row, word in enumerate(frequent):
         here = slice(first[word], first[word + 1])
         index["matrix"][row, doc[here]] = worth[here]
-    index["by_doc"] = np.argsort(doc, kind="stable")
+    index["by_doc"] = np.argsort(doc, kind="stable").astype(np.int32)
     index["first_of_doc"] = np.append(0, np.cumsum(np.bincount(doc, minlength=n_docs)))
-    index["word"] = np.repeat(np.arange(len(held)), held)[index["by_doc"]]
+    index["word"] = np.repeat(np.arange(len(held), dtype=np.int32), held)[index["by_doc"]]
     return index
 
 
@@ -176,7 +183,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     text counts, weighted by inverse document frequency. Ties go to the smaller
     doc_id. Queries without a word that any document holds, or null, have no result.
     """
-    shards = saved(build_index(docs), "search-index")
+    shards = saved(build_index(docs), "search-index", rows_per_file=1)
     n_docs, n_words, n_shards = shards.agg(F.sum("n_docs"), F.sum("n_words"), F.count("*")).first()
     mean_length = (n_words or 1) / (n_docs or 1)
 
@@ -208,21 +215,24 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         chosen.groupBy(F.pmod(F.xxhash64("query_id"), F.lit(groups)).alias("group"))
         .agg(F.collect_list(F.struct("query_id", "words")).alias("queries"))
         .select(
+            "group",
             F.col("queries.query_id").alias("query_ids"),
             F.transform("queries", lambda q: F.size(q["words"])).alias("sizes"),
             F.flatten(F.transform("queries", lambda q: q["words"]["term"])).alias("terms"),
             F.flatten(F.transform("queries", lambda q: q["words"]["weight"])).alias("weights"),
         ),
-        "query-groups",
+        "query-groups", rows_per_file=1,
     )
 
-    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best = {}
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best, none = {}, (np.empty(0, dtype=np.int64), np.empty(0))
         for batch in batches:
-            for packed, query_ids, sizes, terms, weights in batch.itertuples(index=False):
-                index, ends, terms = opened(packed, mean_length), np.cumsum(sizes), terms.view(np.uint64)
+            for row in range(batch.num_rows):
+                query_ids, sizes, terms, weights = (
+                    batch[name][row].values.to_numpy() for name in ("query_ids", "sizes", "terms", "weights")
+                )
+                index, ends, terms = opened(batch["index"][row].as_buffer(), mean_length), np.cumsum(sizes), terms.view(np.uint64)
                 asked = [(terms[e - n : e], weights[e - n : e]) for e, n in zip(ends, sizes)]
-                none = (np.empty(0, dtype=np.int64), np.empty(0))
                 so_far = [best.get(q, none) for q in query_ids]
                 floors = np.array([scores[-1] if len(scores) == k else 0.0 for _, scores in so_far])
                 for start in range(0, len(asked), AT_ONCE):
@@ -231,16 +241,19 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                         query_ids[part], so_far[part], search_shard(index, asked[part], k, floors[part])
                     ):
                         best[q] = _first(np.append(ids, more), np.append(scores, theirs), k)
+                del index  # Before the next one is opened.
         if best:
             ids, scores = zip(*best.values())
-            yield pd.DataFrame({
+            yield pa.RecordBatch.from_pydict({
                 "query_id": np.repeat(list(best), [len(i) for i in ids]), "doc_id": np.concatenate(ids), "score": np.concatenate(scores)})
 
     # Every shard answers every group of queries. Both are stored, so pairing them up copies neither to disk again.
-    tasks = shards.select("index").coalesce(-(-n_shards // SHARDS_IN_TURN) or 1).hint("shuffle_replicate_nl").crossJoin(grouped.repartition(groups))
+    # With one group in each partition, a task holds few indexes at once.
+    tasks = shards.select("index").coalesce(-(-n_shards // SHARDS_IN_TURN) or 1).hint("shuffle_replicate_nl").crossJoin(
+        grouped.repartitionByRange(groups, "group"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return (
-        tasks.mapInPandas(answer, "query_id long, doc_id long, score double")
+        tasks.mapInArrow(answer, "query_id long, doc_id long, score double")
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
         .select("query_id", "doc_id", "rank", "score")
     )
