@@ -1,17 +1,16 @@
 """Exact top-k search by BM25 over an inverted index in shards.
 
 Each shard of documents has its own index: for every word the documents that
-hold it and how often, and for every block of documents the most that the word
-can add there. The few words that very many documents hold are kept as rows of a
-matrix, so that one product scores them for many queries at once. All other words are
-read only in blocks whose bound reaches the query's k-th best score so far,
-which is carried from shard to shard. The shards' results are merged; as all use
-statistics of the whole corpus, the outcome is that of one large index.
+hold it and how often. The few words that very many documents hold are kept as rows of a
+matrix, so that one product scores them for many queries at once. For each other word
+of a query, the documents that hold it are read. Results are then looked for only in
+blocks of documents whose best one reaches the query's k-th best score so far, which is
+carried from shard to shard. The shards' results are merged; as all use statistics of
+the whole corpus, the outcome is that of one large index.
 """
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,34 +29,46 @@ SHARD, BLOCK, GROUP = 8192, 16, 512
 SHARD_POSTINGS, GROUP_WORDS = 3_000_000, 200_000
 #: The most words kept as rows of the matrix, and the share of a shard's documents that must hold them.
 FREQUENT, FREQUENT_SHARE = 256, 1 / 32
-#: Blocks read first to raise the k-th best score, queries scored by one product, and shards that one task searches in turn.
-FIRST_BLOCKS, AT_ONCE, SHARDS_IN_TURN = 8, 64, 2
+#: Queries scored by one product, and shards that one task searches in turn.
+AT_ONCE, SHARDS_IN_TURN = 64, 2
 
 
 def _packed(**arrays: np.ndarray) -> bytes:
-    out = io.BytesIO()
-    np.savez(out, **arrays)
-    return out.getvalue()
+    """The arrays compressed, as Spark holds several copies of a row on its way to a task."""
+    out = pa.BufferOutputStream()
+    table = pa.record_batch([pa.array([a]) for a in arrays.values()], names=list(arrays))
+    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(table)
+    return out.getvalue().to_pybytes()
+
+
+def _unpacked(packed: bytes | pa.Buffer) -> dict[str, np.ndarray]:
+    batch = pa.ipc.open_stream(packed).read_next_batch()
+    return {name: batch[name][0].values.to_numpy() for name in batch.schema.names}
+
+
+def _small(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max()))
 
 
 def _index(ids: list, counted: list[tuple[np.ndarray, np.ndarray]], lengths: list[int]) -> bytes:
     """A shard's index; ``counted`` has each document's distinct words and their counts.
 
     Documents with the same most frequent word, so mostly of one language, lie side by side, the
-    short before the long: like documents in a block keep its bounds low.
+    short before the long: like documents share blocks, so that few blocks hold a query's best.
     """
     order = np.lexsort((lengths, [w[np.argmax(c)] for w, c in counted]))
     ids, counted, lengths = ([column[i] for i in order] for column in (ids, counted, lengths))
     words = np.concatenate([w for w, _ in counted])
-    doc = np.repeat(np.arange(len(ids), dtype=np.int32), [len(w) for w, _ in counted])
-    count = np.concatenate([c for _, c in counted])
     order = np.argsort(words, kind="stable")
     words = words[order]
     first = np.append(np.flatnonzero(np.append(True, words[1:] != words[:-1])), len(words))
-    return _packed(
-        ids=np.array(ids, dtype=np.int64), lengths=np.array(lengths, dtype=np.int32), terms=words[first[:-1]],
-        first=first.astype(np.int32), doc=doc[order].astype(np.uint16), count=count[order].astype(np.min_scalar_type(count.max())),
-    )
+    terms, held = words[first[:-1]], np.diff(first).astype(np.uint16)
+    del words  # As below in ``opened``, few arrays of all postings at a time.
+    doc = np.repeat(np.arange(len(ids), dtype=np.uint16), [len(w) for w, _ in counted])[order]
+    count = np.concatenate([_small(c) for _, c in counted])[order]
+    del order
+    return _packed(ids=np.array(ids, dtype=np.int64), lengths=np.array(lengths, dtype=np.int32), terms=terms, held=held, doc=doc, count=count)
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -72,8 +83,9 @@ def build_index(docs: DataFrame) -> DataFrame:
                 if len(words):
                     ids.append(doc_id)
                     lengths.append(len(words))
-                    counted.append(np.unique(words, return_counts=True))
-                    postings += len(counted[-1][0])
+                    words, counts = np.unique(words, return_counts=True)
+                    counted.append((words, _small(counts)))
+                    postings += len(words)
                 if len(ids) == SHARD or postings >= SHARD_POSTINGS:
                     yield shard()
                     ids, counted, lengths, postings = [], [], [], 0
@@ -84,43 +96,27 @@ def build_index(docs: DataFrame) -> DataFrame:
 
 
 def opened(packed: bytes | pa.Buffer, mean_length: float) -> dict[str, np.ndarray]:
-    """A shard's index with what its postings add to a score: by document, as the most per word and block, and as a matrix for frequent words."""
-    index = dict(np.load(pa.BufferReader(packed)))
-    doc, first, n_docs = index["doc"], index["first"], len(index["ids"])
+    """A shard's index with what its postings add to a score, and the same as a matrix for frequent words."""
+    index = _unpacked(packed)
+    doc, held, n_docs = index["doc"], index.pop("held").astype(np.int32), len(index["ids"])
+    first = index["first"] = np.append(0, np.cumsum(held)).astype(np.int32)
     # In place, as each array of all postings counts when several tasks share a machine's memory.
     worth = index["worth"] = index.pop("count").astype(np.float64)
     below = (K1 * (1 - B + B * index["lengths"] / mean_length))[doc]
     below += worth
     worth *= K1 + 1
     worth /= below
-    del below
-    block = doc // BLOCK
-    begins = np.diff(block, prepend=0) != 0
-    begins[first[:-1]] = True
-    begins = np.flatnonzero(begins)
-    index["block"], index["most"] = block[begins], np.maximum.reduceat(worth, begins)
-    index["first_block"], index["begins"] = np.searchsorted(begins, first), np.append(begins, len(doc)).astype(np.int32)
-    held = np.diff(first)
-    frequent = np.argsort(-held, kind="stable")[:FREQUENT]
-    frequent = frequent[held[frequent] > n_docs * FREQUENT_SHARE]
-    index["row"] = np.full(len(held), -1)
+    frequent = np.flatnonzero(held > n_docs * FREQUENT_SHARE)
+    frequent = frequent[np.argsort(-held[frequent], kind="stable")[:FREQUENT]]
+    index["row"] = np.full(len(held), -1, dtype=np.int32)
     index["row"][frequent] = np.arange(len(frequent))
     index["matrix"] = np.zeros((len(frequent), -(-n_docs // BLOCK) * BLOCK))
     for row, word in enumerate(frequent):
         here = slice(first[word], first[word + 1])
         index["matrix"][row, doc[here]] = worth[here]
-    index["by_doc"] = np.argsort(doc, kind="stable").astype(np.int32)
-    index["first_of_doc"] = np.append(0, np.cumsum(np.bincount(doc, minlength=n_docs)))
-    index["word"] = np.repeat(np.arange(len(held), dtype=np.int32), held)[index["by_doc"]]
     return index
 
 
-def _ranges(first: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All positions of the ranges that begin at ``first[places]``, one range after the other, and the size of each."""
-    sizes = first[places + 1] - first[places]
-    return np.repeat(first[places] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), sizes
-
-
 def _kth(scores: np.ndarray, k: int) -> float:
     return np.partition(scores, -k)[-k] if len(scores) >= k else 0.0
 
@@ -128,7 +124,7 @@ def _kth(scores: np.ndarray, k: int) -> float:
 def search_shard(
     index: dict[str, np.ndarray], queries: list[tuple[np.ndarray, np.ndarray]], k: int, floors: np.ndarray | None = None
 ) -> list[tuple[np.ndarray, np.ndarray, int]]:
-    """For each query (its distinct words and their weights) the k best doc_ids of an ``opened`` shard, their scores, and how many blocks were read.
+    """For each query (its distinct words and their weights) the k best doc_ids of an ``opened`` shard, their scores, and how many blocks were looked into.
 
     Ties go to the smaller doc_id. Documents without a query word, or surely below the query's floor, are left out.
     """
@@ -149,26 +145,29 @@ def _best(
     index: dict[str, np.ndarray], scores: np.ndarray, places: np.ndarray, weights: np.ndarray, k: int, floor: float
 ) -> tuple[np.ndarray, np.ndarray, int]:
     """One query's result; ``scores`` has what its frequent words add to each document."""
-    rare = index["row"][places] < 0
-    entries, sizes = _ranges(index["first_block"], places[rare])
-    weight, block = np.repeat(weights[rare], sizes), index["block"][entries]
-    bounds = scores.reshape(-1, BLOCK).max(axis=1) + np.bincount(block, weight * index["most"][entries], len(scores) // BLOCK)
-    limit, read = max(floor, _kth(scores, k)), np.zeros(len(bounds), dtype=bool)
-    highest = np.zeros(len(bounds), dtype=bool)
-    highest[np.argpartition(-bounds, min(FIRST_BLOCKS, len(bounds)) - 1)[:FIRST_BLOCKS]] = True
-    for wanted in (highest, True):
-        chosen = wanted & ~read & (bounds >= limit * (1 - 1e-12)) & (bounds > 0)
-        here = chosen[block]
-        at, sizes = _ranges(index["begins"], entries[here])
-        scores = scores + np.bincount(index["doc"][at], np.repeat(weight[here], sizes) * index["worth"][at], len(scores))
-        limit, read = max(limit, _kth(scores, k)), read | chosen
-    near = np.flatnonzero((scores >= limit * (1 - 1e-12)) & (scores > 0))
+    row = index["row"][places]
+    rare = np.flatnonzero(row < 0)
+    begins = index["first"][places[rare]]
+    sizes = index["first"][places[rare] + 1] - begins
+    at = np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    doc, added = index["doc"][at], np.repeat(weights[rare], sizes) * index["worth"][at]
+    scores = scores + np.bincount(doc, added, len(scores))
+    # The k-th best block's best document is no better than the k-th best document.
+    highest = scores.reshape(-1, BLOCK).max(axis=1)
+    blocks = np.flatnonzero((highest >= max(floor, _kth(highest, k)) * (1 - 1e-12)) & (highest > 0))
+    near = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+    limit = max(floor, _kth(scores[near], k)) * (1 - 1e-12)
+    near = near[(scores[near] >= limit) & (scores[near] > 0)]
     # Summed up anew word by word, equal texts have equal scores in whichever shard they are.
-    at, sizes = _ranges(index["first_of_doc"], near)
-    place = np.minimum(np.searchsorted(places, index["word"][at]), max(len(places) - 1, 0))
-    hit = places[place] == index["word"][at] if len(places) else np.zeros(0, dtype=bool)
-    exact = np.bincount(np.repeat(np.arange(len(near)), sizes)[hit], weights[place[hit]] * index["worth"][index["by_doc"][at[hit]]], len(near))
-    return *_first(index["ids"][near], exact, k), int(read.sum())
+    column = np.full(len(scores), -1)
+    column[near] = np.arange(len(near))
+    hit, often = np.flatnonzero(column[doc] >= 0), np.flatnonzero(row >= 0)
+    word = np.append(np.repeat(rare, sizes)[hit], np.repeat(often, len(near)))
+    to = np.append(column[doc[hit]], np.tile(column[near], len(often)))
+    added = np.append(added[hit], index["matrix"][row[often][:, None], near] * weights[often, None])
+    order = np.argsort(word, kind="stable")
+    exact = np.bincount(to[order], added[order], len(near))
+    return *_first(index["ids"][near], exact, k), len(blocks)
 
 
 def _first(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -198,8 +197,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for packed in batch["index"]:
-                index = np.load(io.BytesIO(packed))
-                yield pd.DataFrame({"term": index["terms"].view(np.int64), "held": np.diff(index["first"])})
+                index = _unpacked(packed)
+                yield pd.DataFrame({"term": index["terms"].view(np.int64), "held": index["held"].astype(np.int64)})
 
     wanted = queries.where("query_id is not null").select("query_id", "text").mapInPandas(asked, "query_id long, term long")
     held = shards.select("index").mapInPandas(frequencies, "term long, held long").groupBy("term").agg(F.sum("held").alias("held"))
